@@ -297,3 +297,103 @@ def party_unity_votes(spark: SparkSession, folder: str) -> DataFrame:
 
 def headcount_check(spark: SparkSession, folder: str) -> DataFrame:
     return _plan(spark, folder).headcount
+
+
+# --- page store and validation ------------------------------------------------------
+
+def page_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the whole fetch log into a fresh keyed page store, apply it again, read it back."""
+    from quorum.session import new_work_dir
+    from quorum.sources.store import PageStore
+
+    fetches = load_tables(spark, folder).pages
+    store = PageStore(spark, new_work_dir(spark, "page-store"))
+    store.upsert(fetches)
+    store.upsert(fetches)
+    return store.read()
+
+
+def page_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify every fetch; fetches with an issue also go to a quarantine table."""
+    from quorum.session import new_work_dir
+    from quorum.sources.validation import page_validation as validate, quarantine_pages
+
+    result = validate(load_tables(spark, folder).pages)
+    quarantine_pages(result, new_work_dir(spark, "quarantine"))
+    return result
+
+
+# --- jobs and exports -------------------------------------------------------------------
+
+def _rebase_under(root: str):
+    """Map a target URI (file://..., s3a://bucket/...) to a folder under ``root``."""
+    def rebase(uri: str) -> str:
+        scheme, _, rest = uri.partition("://")
+        return f"{root}/{scheme}/{rest.lstrip('/')}"
+    return rebase
+
+
+def house_rollcall_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The House job: its files go under a fresh work folder standing in for the targets."""
+    from quorum.plans import jobs
+    from quorum.session import new_work_dir
+
+    out = jobs.run_chamber_job(spark, load_tables(spark, folder), "house",
+                               rebase=_rebase_under(new_work_dir(spark, "house-job")))
+    return out.roll_call
+
+
+def senate_rollcall_job(spark: SparkSession, folder: str) -> DataFrame:
+    from quorum.plans import jobs
+    from quorum.session import new_work_dir
+
+    out = jobs.run_chamber_job(spark, load_tables(spark, folder), "senate",
+                               rebase=_rebase_under(new_work_dir(spark, "senate-job")))
+    return out.roll_call.select("vote_key", "ballot_pos", "roster_pos", "match_tier",
+                                *jobs.SENATE_ROLL_CALL_COLUMNS)
+
+
+def congress_rollcall_job(spark: SparkSession, folder: str) -> DataFrame:
+    from quorum.plans import jobs
+    from quorum.session import new_work_dir
+
+    rows = jobs.congress_rollcall(load_tables(spark, folder))
+    jobs.write_congress_files(rows, f"{new_work_dir(spark, 'congress-job')}/votes")
+    return rows.select(*jobs.CONGRESS_COLUMNS)
+
+
+def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """House roll calls written as one CSV per vote, then read back."""
+    from quorum.plans import jobs
+    from quorum.session import new_work_dir
+    from quorum.sinks import files
+
+    out = jobs.run_chamber_job(spark, load_tables(spark, folder), "house", write=False)
+    target = f"{new_work_dir(spark, 'export-csv')}/house"
+    files.write_csv_per_stem(out.roll_call, "vote_key", ["ballot_pos"], jobs.HOUSE_ROLL_CALL_COLUMNS, target)
+    return files.read_csv_per_stem(spark, target, jobs.HOUSE_ROLL_CALL_COLUMNS)
+
+
+def export_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Senate roll calls written as one JSON array per vote, then read back."""
+    from pyspark.sql import types as T
+
+    from quorum.plans import jobs
+    from quorum.session import new_work_dir
+    from quorum.sinks import files
+
+    out = jobs.run_chamber_job(spark, load_tables(spark, folder), "senate", write=False)
+    target = f"{new_work_dir(spark, 'export-json')}/senate"
+    files.write_json_per_stem(out.roll_call, "vote_key", ["ballot_pos", "roster_pos"],
+                              jobs.SENATE_ROLL_CALL_COLUMNS, target)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in jobs.SENATE_ROLL_CALL_COLUMNS])
+    return files.read_json_per_stem(spark, target, schema)
+
+
+def rollcall_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish both chambers to every enabled target (rebased under a fresh work folder)."""
+    from quorum.plans import publish
+    from quorum.session import new_work_dir
+
+    return publish.rollcall_publish(spark, load_tables(spark, folder),
+                                    rebase=_rebase_under(new_work_dir(spark, "publish")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     for key, value in (extra or {}).items():
@@ -51,11 +53,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None) -> str | No
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises if the session has none."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. A single-machine (``local``) session
+    without one gets a fresh folder under the system temp directory, set as its
+    checkpoint folder, since there the local disk is the only storage there is.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at storage shared by the cluster")
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="quorum-checkpoints-"))
     return root.rstrip("/")
 
 
