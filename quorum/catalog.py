@@ -397,3 +397,114 @@ def rollcall_publish(spark: SparkSession, folder: str) -> DataFrame:
 
     return publish.rollcall_publish(spark, load_tables(spark, folder),
                                     rebase=_rebase_under(new_work_dir(spark, "publish")))
+
+
+# --- members ----------------------------------------------------------------------------
+
+def member_vote_record(spark: SparkSession, folder: str) -> DataFrame:
+    from quorum.operators import members as mb
+    return mb.member_vote_record(_plan(spark, folder).positions)
+
+
+def attendance_by_congress(spark: SparkSession, folder: str) -> DataFrame:
+    from quorum.operators import members as mb
+    return mb.attendance_by_congress(_plan(spark, folder).positions)
+
+
+def approx_members_per_congress(spark: SparkSession, folder: str) -> DataFrame:
+    from quorum.operators import members as mb
+    return mb.approx_members_per_congress(_plan(spark, folder).positions)
+
+
+def member_party_loyalty(spark: SparkSession, folder: str) -> DataFrame:
+    from quorum.operators import members as mb
+    return mb.member_party_loyalty(_plan(spark, folder).positions)
+
+
+def member_pair_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    from quorum.operators import members as mb
+    return mb.member_pair_agreement(_plan(spark, folder).positions)
+
+
+def member_similarity_components(spark: SparkSession, folder: str, threshold: float = 0.95) -> DataFrame:
+    from quorum.operators import members as mb
+    pos = _plan(spark, folder).positions
+    pairs = mb.member_pair_agreement(pos).filter(F.col("agreement") >= threshold)
+    nodes = mb.member_vote_record(pos).select("chamber", "id")
+    return mb.similarity_components(nodes, pairs)
+
+
+def member_ideal_points(spark: SparkSession, folder: str) -> DataFrame:
+    from quorum.operators import members as mb
+    return mb.member_ideal_points(_plan(spark, folder).positions)
+
+
+# --- crawl history -----------------------------------------------------------------------
+
+def _usable_fetches(pages: DataFrame, kind: str) -> DataFrame:
+    """Distinct usable fetches of one page kind (narrow columns; copies dropped)."""
+    return (pg.only_kind(pages, kind).filter(pg.is_usable())
+            .select("fetch_id", "url", "fetched_at").dropDuplicates(["fetch_id"]))
+
+
+def crawl_run_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vote page fetch, the latest roster snapshot of its chamber not after it."""
+    from quorum.operators.temporal import asof_latest
+
+    pages = load_tables(spark, folder).pages
+    probes = (_usable_fetches(pages, pg.HOUSE_VOTE).withColumn("chamber", F.lit("house"))
+              .unionByName(_usable_fetches(pages, pg.SENATE_VOTE).withColumn("chamber", F.lit("senate"))))
+    snaps = (_usable_fetches(pages, pg.HOUSE_ROSTER).withColumn("chamber", F.lit("house"))
+             .unionByName(_usable_fetches(pages, pg.SENATE_ROSTER).withColumn("chamber", F.lit("senate"))))
+    matched = asof_latest(probes, snaps, ["chamber"], "fetched_at", "fetch_id", ["fetch_id", "fetched_at"])
+    lag = F.floor((F.unix_micros("fetched_at") - F.unix_micros("snap_fetched_at")) / 1_000_000)
+    return matched.select("fetch_id", "url", F.col("snap_fetch_id").alias("roster_fetch_id"),
+                          lag.cast("bigint").alias("lag_seconds"))
+
+
+def roster_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Members added to or removed from each chamber roster between consecutive snapshots."""
+    from quorum.operators.temporal import previous_row
+    from quorum.sources import senate as ss
+
+    pages = load_tables(spark, folder).pages
+    snaps = {}
+    members = []
+    for chamber, kind in (("house", pg.HOUSE_ROSTER), ("senate", pg.SENATE_ROSTER)):
+        usable = pg.only_kind(pages, kind).filter(pg.is_usable()).dropDuplicates(["fetch_id"])
+        snaps[chamber] = usable.select("fetch_id", "fetched_at", F.lit(chamber).alias("chamber"))
+        parsed = (hs.house_roster(usable, carry=("fetch_id",)) if chamber == "house"
+                  else ss.senate_roster(usable, carry=("fetch_id",)))
+        members.append(parsed.filter(F.col("id").isNotNull()).select("fetch_id", "id").distinct())
+    snapshots = snaps["house"].unionByName(snaps["senate"])
+    ids = members[0].unionByName(members[1])
+    pairs = previous_row(snapshots, ["chamber"], "fetched_at", "fetch_id", ["fetch_id"]).filter(
+        F.col("prev_fetch_id").isNotNull())
+    now = ids.join(pairs, "fetch_id")
+    before = ids.withColumnRenamed("fetch_id", "prev_fetch_id").join(pairs, "prev_fetch_id")
+    added = now.join(ids.withColumnRenamed("fetch_id", "prev_fetch_id"), ["prev_fetch_id", "id"], "left_anti")
+    removed = before.join(ids, ["fetch_id", "id"], "left_anti")
+    cols = ["chamber", "fetch_id", "fetched_at", "id"]
+    return (added.select(*cols, F.lit("added").alias("change"))
+            .unionByName(removed.select(*cols, F.lit("removed").alias("change"))))
+
+
+def refetch_ballot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """House ballots whose vote changed between consecutive fetches of the same page."""
+    from quorum.operators.temporal import previous_row
+
+    pages = load_tables(spark, folder).pages
+    usable = (pg.only_kind(pages, pg.HOUSE_VOTE).filter(pg.is_usable()).dropDuplicates(["fetch_id"])
+              .withColumn("vote_key", pg.vote_key_from_url(F.col("url"))))
+    ballots = (hs.house_ballots(usable, carry=("fetch_id",)).filter(F.col("id").isNotNull())
+               .groupBy("fetch_id", "vote_key", "id")
+               .agg(F.min_by("vote", F.col("ballot_pos")).alias("vote")))
+    order = usable.select("url", "fetch_id", "fetched_at")
+    pairs = previous_row(order, ["url"], "fetched_at", "fetch_id", ["fetch_id"]).filter(
+        F.col("prev_fetch_id").isNotNull()).select("fetch_id", "prev_fetch_id")
+    later = ballots.join(pairs, "fetch_id")
+    earlier = ballots.select(F.col("fetch_id").alias("prev_fetch_id"), "id", F.col("vote").alias("old_vote"))
+    both = later.join(earlier, ["prev_fetch_id", "id"])
+    return both.filter(F.col("vote") != F.col("old_vote")).select(
+        "vote_key", "id", F.col("prev_fetch_id").alias("earlier_fetch_id"),
+        F.col("fetch_id").alias("later_fetch_id"), "old_vote", F.col("vote").alias("new_vote"))

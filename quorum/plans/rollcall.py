@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quorum.operators import house as ho
+from quorum.operators import members as mb
 from quorum.operators import outcome as oc
 from quorum.operators import senate as so
 from quorum.sources import house as hs
@@ -157,6 +158,11 @@ class Rollcall:
     def marks(self) -> DataFrame:
         return self.house_marks.unionByName(self.senate_marks)
 
+    @cached_property
+    def positions(self) -> DataFrame:
+        """One row per chamber, vote and member: the member's position and party."""
+        return mb.positions(self.house_ballots, self.senate_deduped)
+
     @cached_property
     def headcount(self) -> DataFrame:
         return oc.headcount_check(self.house_pages, self.house_roll_call,

@@ -57,14 +57,14 @@ def ballot_cells(html: Column) -> Column:
     return F.filter(cells, lambda c: F.size(c) >= 6)
 
 
-def house_ballots(current_vote_pages: DataFrame) -> DataFrame:
+def house_ballots(current_vote_pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per ballot row of every House vote page.
 
-    Input: current House vote pages (url, vote_key, html, ...). Output columns:
-    vote_key, ballot_pos, name, id, party, state, vote.
+    Input: House vote pages (url, vote_key, html, ...). Output columns: vote_key,
+    ballot_pos, name, id, party, state, vote, plus any ``carry`` columns.
     """
     exploded = current_vote_pages.select(
-        "vote_key", F.posexplode(ballot_cells(F.col("html"))).alias("ballot_pos", "cells"))
+        "vote_key", *carry, F.posexplode(ballot_cells(F.col("html"))).alias("ballot_pos", "cells"))
     def cell(i: int) -> Column:
         return F.get(F.col("cells"), i)
 
@@ -74,6 +74,7 @@ def house_ballots(current_vote_pages: DataFrame) -> DataFrame:
     return exploded.select(
         "vote_key",
         F.col("ballot_pos").cast("int").alias("ballot_pos"),
+        *carry,
         text(0).alias("name"),
         tx.member_id_from_link(first_href(cell(0)), BALLOT_LINK_PREFIX).alias("id"),
         text(2).alias("party"),
@@ -125,13 +126,13 @@ def house_party_totals(current_vote_pages: DataFrame) -> DataFrame:
     )
 
 
-def house_roster_rows(current_roster_page: DataFrame) -> DataFrame:
+def house_roster_rows(current_roster_page: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw roster rows: roster_pos, the row HTML and its <td> cells."""
     table = F.regexp_extract(tx.remove_comments(F.col("html")), LIBRARY_TABLE_RE, 0)
     return current_roster_page.select(
-        F.posexplode(rows_after_first(table)).alias("roster_pos", "row")
+        *carry, F.posexplode(rows_after_first(table)).alias("roster_pos", "row")
     ).select(
-        F.col("roster_pos").cast("int").alias("roster_pos"), "row",
+        *carry, F.col("roster_pos").cast("int").alias("roster_pos"), "row",
         F.regexp_extract_all(F.col("row"), F.lit(TD_RE), F.lit(1)).alias("cells"))
 
 
@@ -140,18 +141,18 @@ def _span_text(row: Column, pattern: str) -> Column:
                   tx.strip(tx.element_text(F.regexp_extract(row, pattern, 1))))
 
 
-def house_roster(current_roster_page: DataFrame) -> DataFrame:
+def house_roster(current_roster_page: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Members of the House roster page.
 
     Output: roster_pos, representative, party, state, district, profile_link, id,
-    last_name, first_name, abbreviation.
+    last_name, first_name, abbreviation (after any ``carry`` columns).
     """
-    raw = house_roster_rows(current_roster_page)
+    raw = house_roster_rows(current_roster_page, carry)
     def piece_text(i: int) -> Column:
         return tx.element_text_pieces_stripped(F.get(F.col("cells"), i))
 
     base = raw.select(
-        "roster_pos",
+        *carry, "roster_pos",
         F.coalesce(_span_text(F.col("row"), DATA_NAME_SPAN_RE),
                    _span_text(F.col("row"), CLASS_NAME_SPAN_RE)).alias("representative"),
         piece_text(1).alias("party"),
@@ -161,7 +162,7 @@ def house_roster(current_roster_page: DataFrame) -> DataFrame:
     )
     last, first = tx.split_member_name(F.col("representative"))
     return base.select(
-        "roster_pos", "representative", "party", "state", "district", "profile_link",
+        *carry, "roster_pos", "representative", "party", "state", "district", "profile_link",
         tx.member_id_from_link(F.col("profile_link"), ROSTER_LINK_PREFIX).alias("id"),
         last.alias("last_name"), first.alias("first_name"),
         state_abbreviation(F.col("state")).alias("abbreviation"),

@@ -40,16 +40,17 @@ def xml_field(member_xml: Column, element: str) -> Column:
     return F.when(value != "", value)
 
 
-def senate_roster(current_roster_page: DataFrame) -> DataFrame:
+def senate_roster(current_roster_page: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per <member> of the roster XML, in document order.
 
-    Output: roster_pos, id, full_name, last_name, first_name, party, state.
+    Output: roster_pos, id, full_name, last_name, first_name, party, state (after
+    any ``carry`` columns).
     """
     members = current_roster_page.select(
-        F.posexplode(F.regexp_extract_all(tx.remove_comments(F.col("html")),
+        *carry, F.posexplode(F.regexp_extract_all(tx.remove_comments(F.col("html")),
                                           F.lit(MEMBER_RE), F.lit(1))).alias("roster_pos", "m"))
     return members.select(
-        F.col("roster_pos").cast("int").alias("roster_pos"),
+        *carry, F.col("roster_pos").cast("int").alias("roster_pos"),
         *[xml_field(F.col("m"), element).alias(name) for name, element in ROSTER_FIELDS])
 
 
