@@ -326,11 +326,8 @@ def page_validation(spark: SparkSession, folder: str) -> DataFrame:
 # --- jobs and exports -------------------------------------------------------------------
 
 def _rebase_under(root: str):
-    """Map a target URI (file://..., s3a://bucket/...) to a folder under ``root``."""
-    def rebase(uri: str) -> str:
-        scheme, _, rest = uri.partition("://")
-        return f"{root}/{scheme}/{rest.lstrip('/')}"
-    return rebase
+    from quorum.plans.publish import rebase_under
+    return rebase_under(root)
 
 
 def house_rollcall_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -508,3 +505,25 @@ def refetch_ballot_changes(spark: SparkSession, folder: str) -> DataFrame:
     return both.filter(F.col("vote") != F.col("old_vote")).select(
         "vote_key", "id", F.col("prev_fetch_id").alias("earlier_fetch_id"),
         F.col("fetch_id").alias("later_fetch_id"), "old_vote", F.col("vote").alias("new_vote"))
+
+
+# --- streaming ---------------------------------------------------------------------------
+
+def page_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The page log read as a stream into a fresh page store; returns the final store."""
+    from quorum.session import new_work_dir
+    from quorum.streaming.pages import run_page_stream
+
+    work = new_work_dir(spark, "page-stream")
+    store = run_page_stream(spark, folder, f"{work}/store", f"{work}/checkpoint")
+    return store.read()
+
+
+def partisan_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Both chambers' partisan summaries kept current from the page log read as a stream."""
+    from quorum.session import new_work_dir
+    from quorum.streaming.pages import SummaryStream
+
+    work = new_work_dir(spark, "summary-stream")
+    stream = SummaryStream(spark, f"{work}/state", load_tables(spark, folder).manifest)
+    return stream.run(folder, f"{work}/checkpoint")

@@ -1,0 +1,54 @@
+"""Versioned tables on any Hadoop file system, for upserts without a table format.
+
+A table is a folder of versions ``v=<n>``; each version holds one or more named
+Parquet datasets and counts only once its ``_COMMITTED`` marker exists. Writers
+always produce a whole new version from the previous one plus their changes, so
+readers see either the old or the new state, and a writer that dies mid-way
+leaves the last committed version in force (its partial folder is overwritten
+by the next attempt).
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from quorum.sources import fs
+
+_VERSION = re.compile(r"^v=(\d+)$")
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = schemas
+
+    def _dir(self, version: int) -> str:
+        return f"{self.root}/v={version:08d}"
+
+    def latest_version(self) -> int | None:
+        versions = []
+        for name in fs.list_dirs(self.spark, self.root):
+            m = _VERSION.match(name)
+            if m and fs.exists(self.spark, f"{self.root}/{name}/_COMMITTED"):
+                versions.append(int(m.group(1)))
+        return max(versions) if versions else None
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """A dataset of the given (default: latest) version; empty before the first commit."""
+        version = self.latest_version() if version is None else version
+        if version is None:
+            return self.spark.createDataFrame([], self.schemas[name])
+        return self.spark.read.schema(self.schemas[name]).parquet(f"{self._dir(version)}/{name}")
+
+    def commit(self, frames: dict[str, DataFrame], base_version: int | None) -> int:
+        """Write ``frames`` as version ``base_version + 1`` and mark it committed."""
+        version = (base_version or 0) + 1
+        target = self._dir(version)
+        for name, df in frames.items():
+            df.select(*self.schemas[name].fieldNames()).write.mode("overwrite").parquet(f"{target}/{name}")
+        fs.write_marker(self.spark, f"{target}/_COMMITTED", str(version))
+        return version

@@ -172,7 +172,7 @@ def house_roster(current_roster_page: DataFrame, carry: tuple[str, ...] = ()) ->
 def roster_state_labels(current_roster_page: DataFrame) -> DataFrame:
     """roster_pos, the trimmed state label of cell 2, and the state name taken from it."""
     raw = house_roster_rows(current_roster_page)
-    label = tx.element_text_pieces_stripped(F.get(F.col("cells"), 2))
+    label = tx.strip(tx.element_text(F.get(F.col("cells"), 2)))
     return raw.select("roster_pos", label.alias("label"), tx.state_from_label(label).alias("state"))
 
 

@@ -206,7 +206,7 @@ FROM requests WHERE reason IS NOT NULL"""
 
 ROLLCALL_MANIFEST_SQL = with_ctes(VALID_REQUESTS_CTE) + "SELECT * FROM votes"
 
-PAGE_STORE_SQL = with_ctes(CURRENT_PAGES_CTE) + """
+PAGE_STORE_UPSERT_SQL = with_ctes(CURRENT_PAGES_CTE) + """
 SELECT c.url, c.fetch_id, c.fetched_at, c.http_status, c.html, f.fetches
 FROM current_pages c
 JOIN (SELECT url, count(DISTINCT fetch_id) AS fetches FROM fetched_pages GROUP BY url) f USING (url)"""

@@ -1,27 +1,32 @@
 """A keyed page table: one current page per URL, maintained by idempotent upserts.
 
-Layout under ``root``: one directory per committed version, ``v=<n>/pages`` (the
-current page of each URL with its fetch count) and ``v=<n>/fetch_ids`` (the
-distinct fetch ids seen per URL, needed to keep the count exact when fetches are
-re-delivered). A version counts only once its ``_COMMITTED`` marker exists, so a
-run that dies mid-write leaves the previous version in force. Because the merge
-keeps the maximum (fetched_at, fetch_id) per URL and a set of fetch ids, applying
-the same fetches twice, late, or split into any batches gives the same table.
+The store is a ``VersionedTable`` with two datasets per version: ``pages`` (the
+current page of each URL with its fetch count) and ``fetch_ids`` (the distinct
+fetch ids seen per URL, which keeps the count exact when fetches are delivered
+again). The merge keeps the maximum (fetched_at, fetch_id) among usable fetches
+per URL and a set of fetch ids, so applying the same fetches twice, late, out of
+order or split into any batches gives the same table.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quorum.sources import fs
+from quorum.sinks.versioned import VersionedTable
 from quorum.sources import pages as pg
-from quorum.sources.tables import FETCHED_PAGES_SCHEMA
 
 STORE_COLUMNS = ["url", "fetch_id", "fetched_at", "http_status", "html", "fetches"]
-_VERSION = re.compile(r"^v=(\d+)$")
+PAGES_SCHEMA = T.StructType([
+    T.StructField("url", T.StringType()),
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("html", T.StringType()),
+    T.StructField("fetches", T.LongType()),
+])
+IDS_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("fetch_id", T.LongType())])
 
 
 class PageStore:
@@ -29,47 +34,30 @@ class PageStore:
 
     def __init__(self, spark: SparkSession, root: str, salt: int = 16):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.table = VersionedTable(spark, root, {"pages": PAGES_SCHEMA, "fetch_ids": IDS_SCHEMA})
         self.salt = salt
 
-    def _dir(self, version: int) -> str:
-        return f"{self.root}/v={version:08d}"
-
     def latest_version(self) -> int | None:
-        versions = []
-        for name in fs.list_dirs(self.spark, self.root):
-            m = _VERSION.match(name)
-            if m and fs.exists(self.spark, f"{self.root}/{name}/_COMMITTED"):
-                versions.append(int(m.group(1)))
-        return max(versions) if versions else None
-
-    def read(self) -> DataFrame:
-        """The current table; empty with the store schema before the first upsert."""
-        version = self.latest_version()
-        if version is None:
-            empty = self.spark.createDataFrame([], FETCHED_PAGES_SCHEMA)
-            return empty.select(*STORE_COLUMNS[:-1], F.lit(0).cast("bigint").alias("fetches"))
-        return self.spark.read.parquet(f"{self._dir(version)}/pages")
+        return self.table.latest_version()
 
-    def _read_ids(self, version: int | None) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], "url string, fetch_id bigint")
-        return self.spark.read.parquet(f"{self._dir(version)}/fetch_ids")
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current table (url, fetch_id, fetched_at, http_status, html, fetches)."""
+        return self.table.read("pages", version)
 
-    def upsert(self, fetches: DataFrame) -> int:
-        """Merge a batch of fetches (the ``fetched_pages`` schema) and commit a new version."""
-        version = self.latest_version()
-        old_pages = self.read().select(*pg.PAGE_COLUMNS)
-        old_ids = self._read_ids(version)
-        ids = (old_ids.unionByName(fetches.select("url", "fetch_id"))
+    def merged(self, fetches: DataFrame, version: int | None) -> tuple[DataFrame, DataFrame]:
+        """The (pages, fetch_ids) that result from applying ``fetches`` to ``version``."""
+        old_pages = self.table.read("pages", version).select(*pg.PAGE_COLUMNS)
+        ids = (self.table.read("fetch_ids", version)
+               .unionByName(fetches.select("url", "fetch_id"))
                .filter(F.col("url").isNotNull() & F.col("fetch_id").isNotNull())
                .distinct())
         candidates = old_pages.unionByName(fetches.select(*pg.PAGE_COLUMNS))
         current = pg.latest_usable(candidates, ["url"], pg.PAGE_COLUMNS, salt=self.salt)
         counts = ids.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))
-        merged = current.join(counts, "url", "inner").select(*STORE_COLUMNS)
-        target = self._dir((version or 0) + 1)
-        ids.write.mode("overwrite").parquet(f"{target}/fetch_ids")
-        merged.write.mode("overwrite").parquet(f"{target}/pages")
-        fs.write_marker(self.spark, f"{target}/_COMMITTED", str((version or 0) + 1))
-        return (version or 0) + 1
+        return current.join(counts, "url", "inner").select(*STORE_COLUMNS), ids
+
+    def upsert(self, fetches: DataFrame) -> int:
+        """Merge a batch of fetches (the ``fetched_pages`` schema) and commit a new version."""
+        version = self.latest_version()
+        pages, ids = self.merged(fetches, version)
+        return self.table.commit({"fetch_ids": ids, "pages": pages}, version)
