@@ -527,3 +527,8 @@ def partisan_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "summary-stream")
     stream = SummaryStream(spark, f"{work}/state", load_tables(spark, folder).manifest)
     return stream.run(folder, f"{work}/checkpoint")
+
+
+def voting_bloc_clusters(spark: SparkSession, folder: str, blocs: int = 2) -> DataFrame:
+    from quorum.operators import members as mb
+    return mb.voting_bloc_clusters(mb.member_ideal_points(_plan(spark, folder).positions), blocs)

@@ -14,9 +14,11 @@ step enumerates ballot pairs vote by vote.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,10 @@ from pyspark.sql import types as T
 from quorum.functions import text as tx
 from quorum.operators.outcome import vote_congress
 
+# The grouped pandas functions below travel to the executors by value, so Python
+# workers need numpy and pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def house_positions(house_ballots: DataFrame) -> DataFrame:
     """First ballot per vote and member id, position recoded by ``normalize_vote``."""
@@ -262,3 +268,61 @@ def member_ideal_points(pos: DataFrame, target_rows: int = 2_000_000) -> DataFra
                     F.when(F.col("r_mean") < 0, F.lit(-1.0)).otherwise(F.lit(1.0)).alias("sign")))
     return (scored.join(sign, ["chamber", "congress"])
             .select("chamber", "congress", "id", (F.col("score") * F.col("sign")).alias("score")))
+
+
+# --- voting blocs --------------------------------------------------------------------
+
+BLOC_SCHEMA = T.StructType([
+    T.StructField("chamber", T.StringType()), T.StructField("congress", T.IntegerType()),
+    T.StructField("id", T.StringType()), T.StructField("score", T.DoubleType()),
+    T.StructField("bloc", T.IntegerType())])
+
+
+def _optimal_1d_clusters(values: np.ndarray, k: int) -> np.ndarray:
+    """Exact 1-D k-means (minimum within-cluster squared error) by dynamic programming.
+
+    Returns the cluster of each value, clusters numbered from the lowest values up.
+    """
+    n = len(values)
+    order = np.argsort(values, kind="stable")
+    v = values[order]
+    k = max(1, min(k, n))
+    s1 = np.concatenate([[0.0], np.cumsum(v)])
+    s2 = np.concatenate([[0.0], np.cumsum(v * v)])
+
+    best = np.full((k + 1, n + 1), np.inf)
+    cut = np.zeros((k + 1, n + 1), dtype=np.int64)
+    best[0, 0] = 0.0
+    for c in range(1, k + 1):
+        for j in range(c, n + 1):
+            i = np.arange(c - 1, j)
+            m = j - i
+            total = s1[j] - s1[i]
+            candidates = best[c - 1, i] + (s2[j] - s2[i]) - total * total / m
+            pick = int(np.argmin(candidates))
+            best[c, j], cut[c, j] = candidates[pick], i[pick]
+    labels = np.zeros(n, dtype=np.int32)
+    j = n
+    for c in range(k, 0, -1):
+        i = cut[c, j]
+        labels[i:j] = c - 1
+        j = i
+    out = np.empty(n, dtype=np.int32)
+    out[order] = labels
+    return out
+
+
+def voting_bloc_clusters(ideal_points: DataFrame, blocs: int = 2) -> DataFrame:
+    """Split each chamber and congress into ``blocs`` voting blocs along the ideal-point scale.
+
+    Members are clustered by their one-dimensional ideal point (the leading
+    singular direction of their Yes/No record) with exact 1-D k-means; bloc 0 is
+    the lowest-scoring group. Each group holds one chamber's members of one
+    congress, so it is bounded by the chamber's size.
+    """
+    def cluster(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("id", kind="stable").reset_index(drop=True)
+        pdf["bloc"] = _optimal_1d_clusters(pdf["score"].to_numpy(dtype=np.float64), blocs)
+        return pdf[["chamber", "congress", "id", "score", "bloc"]]
+
+    return ideal_points.groupBy("chamber", "congress").applyInPandas(cluster, BLOC_SCHEMA)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +61,9 @@ class Rollcall:
 
     @cached_property
     def house_roster(self) -> DataFrame:
-        return hs.house_roster(self.house_roster_page)
+        """Members of the current House roster; one page, so small, and kept in memory
+        because every House vote joins it."""
+        return hs.house_roster(self.house_roster_page).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def house_enriched(self) -> DataFrame:
@@ -127,7 +130,9 @@ class Rollcall:
 
     @cached_property
     def senate_roster(self) -> DataFrame:
-        return ss.senate_roster(self.senate_roster_page)
+        """Members of the current Senate roster; one page, kept in memory (both match
+        tiers join it)."""
+        return ss.senate_roster(self.senate_roster_page).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def senate_enriched(self) -> DataFrame:
