@@ -182,3 +182,187 @@ SELECT vote_key, chamber, counted, expected, counted = expected AS ok FROM (
   FROM senate_pages p LEFT JOIN (SELECT vote_key, count(*) AS n FROM senate_dedup GROUP BY vote_key) c
     USING (vote_key)
   WHERE NOT p.unavailable) t"""
+
+
+# --- recodes and keys ------------------------------------------------------------------
+
+HOUSE_BALLOTS_ALL = with_ctes(CURRENT_PAGES_CTE, HOUSE_PAGES_CTE, HOUSE_BALLOTS_CTE)
+HOUSE_ROSTER_ALL = with_ctes(CURRENT_PAGES_CTE, HOUSE_ROSTER_CTE)
+
+NORMALIZE_VOTE_SQL = HOUSE_BALLOTS_ALL + """
+SELECT vote_key, ballot_pos, vote,
+       CASE WHEN vote IN ('Yea', 'Aye') THEN 'Yes' WHEN vote = 'Nay' THEN 'No' ELSE vote END AS vote_clean
+FROM house_ballots"""
+PARTY_LETTER_SQL = HOUSE_BALLOTS_ALL + \
+    "SELECT vote_key, ballot_pos, party, substr(party, 1, 1) AS party_letter FROM house_ballots"
+STRIP_NAME_SUFFIX_SQL = HOUSE_BALLOTS_ALL + """
+SELECT vote_key, ballot_pos, name,
+       CASE WHEN strpos(name, ' (') > 0 THEN substr(name, 1, strpos(name, ' (') - 1) ELSE name END AS name_clean
+FROM house_ballots"""
+MEMBER_ID_FROM_LINK_SQL = with_ctes(CURRENT_PAGES_CTE, HOUSE_PAGES_CTE, HOUSE_BALLOTS_CTE, HOUSE_ROSTER_CTE) + r"""
+SELECT 'ballot' AS source, vote_key, CAST(pos AS INTEGER) AS pos, href, replace(href, '/Members/', '') AS member_id
+FROM (SELECT vote_key, pos,
+             CASE WHEN regexp_matches(cells[1], '(?is)<a\b[^>]*?\bhref\s*=\s*"')
+                  THEN regexp_extract(cells[1], '(?is)<a\b[^>]*?\bhref\s*=\s*"([^"]*)"', 1) END AS href
+      FROM house_ballot_cells) b
+UNION ALL
+SELECT 'roster', NULL, roster_pos, profile_link, replace(profile_link, '/members/', '') FROM house_roster"""
+STATE_FROM_LABEL_SQL = HOUSE_ROSTER_ALL + r"""
+SELECT CAST(pos AS INTEGER) AS roster_pos, label,
+       CASE WHEN strpos(label, ' (') > 0 THEN substr(label, 1, strpos(label, ' (') - 1) ELSE label END AS state
+FROM (SELECT pos, regexp_replace(regexp_replace(cells[3], '<[^>]*>', '', 'g'), '^\s+|\s+$', '', 'g') AS label
+      FROM house_roster_cells) t"""
+SPLIT_MEMBER_NAME_SQL = HOUSE_ROSTER_ALL + \
+    "SELECT roster_pos, representative, last_name, first_name FROM house_roster"
+STATE_ABBREVIATION_SQL = HOUSE_ROSTER_ALL + """
+SELECT r.roster_pos, r.state, coalesce(s.abbreviation, '') AS abbreviation
+FROM house_roster r LEFT JOIN states s ON upper(r.state) = s.state_name"""
+
+BALLOT_NAME_KEY_SQL = SENATE_ALL + "SELECT vote_key, ballot_pos, name, cleaned_name FROM senate_keyed"
+ROSTER_NAME_KEYS_SQL = SENATE_ALL + \
+    "SELECT roster_pos, full_name, last_name, full_key, surname_key FROM senate_roster_keys"
+MATCH_FULL_NAME_SQL = SENATE_ALL + """
+SELECT b.vote_key, b.ballot_pos, r.roster_pos, b.cleaned_name, r.id
+FROM senate_keyed b LEFT JOIN senate_roster_keys r ON b.cleaned_name = r.full_key"""
+MATCH_SURNAME_FALLBACK_SQL = SENATE_ALL + \
+    "SELECT vote_key, ballot_pos, roster_pos, cleaned_name, id FROM senate_tier2"
+SENATE_SUMMARY_ORDER_SQL = SENATE_ALL + """
+SELECT vote_key, vote, CAST(row_number() OVER (PARTITION BY vote_key ORDER BY vote DESC) AS INTEGER) AS row_order
+FROM senate_pivot"""
+
+# --- House summary steps ---------------------------------------------------------------
+
+HOUSE_ABSENT_FOLD_SQL = HOUSE_ALL + """
+SELECT vote_key, CAST(row_pos AS INTEGER) AS row_pos, party, yes, no, present, not_voting,
+       present + not_voting AS not_voting_present
+FROM house_harmonized"""
+MAJOR_PARTY_TOTAL_SQL = HOUSE_ALL + \
+    "SELECT vote_key, Vote, Democratic, Republican, Democratic + Republican AS total FROM house_transposed"
+HOUSE_SUMMARY_ORDER_SQL = HOUSE_ALL + """
+SELECT vote_key, Vote, total,
+       CAST(row_number() OVER (PARTITION BY vote_key ORDER BY total DESC NULLS LAST, Vote) AS INTEGER) AS row_order
+FROM (SELECT t.vote_key, CASE WHEN t.Vote || ' ✓' = m.marked THEN t.Vote || ' ✓' ELSE t.Vote END AS Vote,
+             t.Democratic + t.Republican AS total
+      FROM house_transposed t LEFT JOIN house_marks m USING (vote_key)) s"""
+ROSTER_MISS_RATE_SQL = HOUSE_ALL + """
+SELECT vote_key, count(*) AS ballots, count(*) FILTER (WHERE NOT matched) AS missed,
+       count(*) FILTER (WHERE external) AS external,
+       CAST(count(*) FILTER (WHERE NOT matched) AS DOUBLE) / count(*) AS miss_share
+FROM (SELECT vote_key, ballot_pos, bool_or(matched) AS matched, coalesce(bool_or(contains(id, '://')), false) AS external
+      FROM house_enrich GROUP BY vote_key, ballot_pos) t
+GROUP BY vote_key"""
+HOUSE_TOTALS_VS_BALLOTS_SQL = HOUSE_ALL + """
+, counted AS (
+  SELECT h.vote_key, h.party, h.yes, h.no, h.present, h.not_voting,
+         count(b.vote) FILTER (WHERE b.v = 'Yes') AS counted_yes,
+         count(b.vote) FILTER (WHERE b.v = 'No') AS counted_no,
+         count(b.vote) FILTER (WHERE b.v = 'Present') AS counted_present,
+         count(b.vote) FILTER (WHERE b.v = 'Not Voting') AS counted_not_voting
+  FROM house_harmonized h
+  LEFT JOIN (SELECT vote_key, vote, substr(party, 1, 1) AS letter,
+                    CASE WHEN vote IN ('Yea', 'Aye') THEN 'Yes' WHEN vote = 'Nay' THEN 'No' ELSE vote END AS v
+             FROM house_ballots) b
+    ON b.vote_key = h.vote_key AND (h.party = 'Totals' OR b.letter = substr(h.party, 1, 1))
+  GROUP BY h.vote_key, h.row_pos, h.party, h.yes, h.no, h.present, h.not_voting)
+SELECT vote_key, party, yes, no, present, not_voting, counted_yes, counted_no, counted_present, counted_not_voting,
+       coalesce(yes = counted_yes AND no = counted_no AND present = counted_present
+                AND not_voting = counted_not_voting, false) AS ok
+FROM counted"""
+
+# --- Senate reports ---------------------------------------------------------------------
+
+SENATE_MATCH_TIER_STATS_SQL = SENATE_ALL + """
+SELECT vote_key, count(*) AS ballots, count(*) FILTER (WHERE t1) AS tier1, count(*) FILTER (WHERE t2) AS tier2,
+       count(*) FILTER (WHERE n = 1 AND with_id = 0) AS unmatched, count(*) FILTER (WHERE n >= 2) AS fanned_out,
+       CAST(sum(n) AS BIGINT) AS rows
+FROM (SELECT vote_key, ballot_pos, count(*) AS n, bool_or(match_tier = 1) AS t1,
+             bool_or(match_tier = 2 AND id IS NOT NULL) AS t2, count(id) AS with_id
+      FROM senate_enrich GROUP BY vote_key, ballot_pos) t
+GROUP BY vote_key"""
+SHARED_SURNAME_EXPOSURE_SQL = SENATE_ALL + """
+SELECT vote_key, ballot_pos, count(*) AS members, list_sort(list(id)) AS ids
+FROM senate_dedup WHERE id IS NOT NULL GROUP BY vote_key, ballot_pos HAVING count(*) >= 2"""
+SENATE_STATE_DELEGATION_SPLIT_SQL = SENATE_ALL + """
+SELECT vote_key, state, count(*) FILTER (WHERE vote = 'Yea') AS yea, count(*) FILTER (WHERE vote = 'Nay') AS nay
+FROM senate_dedup WHERE id IS NOT NULL AND state IS NOT NULL GROUP BY vote_key, state
+HAVING count(*) FILTER (WHERE vote = 'Yea') >= 1 AND count(*) FILTER (WHERE vote = 'Nay') >= 1"""
+
+# --- outcomes --------------------------------------------------------------------------------
+
+MARKS_CTE = """
+, marks AS (SELECT * FROM house_marks UNION ALL SELECT * FROM senate_marks)"""
+
+CLOSE_VOTES_SQL = BOTH_ALL + MARKS_CTE + """
+SELECT vote_key, chamber, yes_votes, no_votes, abs(yes_votes - no_votes) AS margin
+FROM marks WHERE yes_votes + no_votes > 0 AND abs(yes_votes - no_votes) <= 5"""
+VOTE_OUTCOME_HISTORY_SQL = BOTH_ALL + MARKS_CTE + r"""
+SELECT chamber, year, count(*) AS votes,
+       count(*) FILTER (WHERE marked IN ('Yes ✓', 'Yea ✓')) AS yes_won,
+       count(*) FILTER (WHERE marked IN ('No ✓', 'Nay ✓')) AS no_won,
+       count(*) FILTER (WHERE marked IS NULL) AS unmarked
+FROM (SELECT *, CASE WHEN chamber = 'house'
+                     THEN CAST(regexp_extract(vote_key, '^house_vote_(\d+)_', 1) AS INTEGER)
+                     ELSE 1787 + 2 * CAST(regexp_extract(vote_key, '^senate_vote_(\d+)_(\d+)_', 1) AS INTEGER)
+                          + CAST(regexp_extract(vote_key, '^senate_vote_(\d+)_(\d+)_', 2) AS INTEGER) - 1 END AS year
+      FROM marks) t
+GROUP BY chamber, year"""
+PARTY_UNITY_VOTES_SQL = BOTH_ALL + """
+, sides AS (
+  SELECT vote_key, 'house' AS chamber,
+         max(CASE WHEN Vote = 'Yes' THEN Democratic END) AS dy, max(CASE WHEN Vote = 'No' THEN Democratic END) AS dn,
+         max(CASE WHEN Vote = 'Yes' THEN Republican END) AS ry, max(CASE WHEN Vote = 'No' THEN Republican END) AS rn
+  FROM house_transposed GROUP BY vote_key
+  UNION ALL
+  SELECT vote_key, 'senate',
+         sum(CASE WHEN vote = 'Yea' THEN Democratic ELSE 0 END), sum(CASE WHEN vote = 'Nay' THEN Democratic ELSE 0 END),
+         sum(CASE WHEN vote = 'Yea' THEN Republican ELSE 0 END), sum(CASE WHEN vote = 'Nay' THEN Republican ELSE 0 END)
+  FROM senate_pivot GROUP BY vote_key)
+SELECT vote_key, chamber, dem_side, rep_side,
+       coalesce(dem_side IS NOT NULL AND rep_side IS NOT NULL AND dem_side <> rep_side, false) AS party_unity
+FROM (SELECT vote_key, chamber,
+             CASE WHEN dy > dn THEN 'yes' WHEN dy < dn THEN 'no' END AS dem_side,
+             CASE WHEN ry > rn THEN 'yes' WHEN ry < rn THEN 'no' END AS rep_side
+      FROM sides) t"""
+
+# --- members ----------------------------------------------------------------------------------
+
+POSITIONS_CTE = r"""
+, positions AS (
+  SELECT 'house' AS chamber, vote_key, id,
+         CASE WHEN vote IN ('Yea', 'Aye') THEN 'Yes' WHEN vote = 'Nay' THEN 'No' ELSE vote END AS position,
+         substr(party, 1, 1) AS party,
+         CAST(floor((CAST(regexp_extract(vote_key, '^house_vote_(\d+)_', 1) AS INTEGER) - 1789) / 2) AS INTEGER) + 1
+           AS congress
+  FROM (SELECT *, row_number() OVER (PARTITION BY vote_key, id ORDER BY ballot_pos) AS rn
+        FROM house_ballots WHERE id IS NOT NULL) t WHERE rn = 1
+  UNION ALL
+  SELECT 'senate', vote_key, id,
+         CASE WHEN vote = 'Yea' THEN 'Yes' WHEN vote = 'Nay' THEN 'No' ELSE vote END, party,
+         CAST(regexp_extract(vote_key, '^senate_vote_(\d+)_', 1) AS INTEGER)
+  FROM senate_dedup WHERE id IS NOT NULL)"""
+
+MEMBER_VOTE_RECORD_SQL = BOTH_ALL + POSITIONS_CTE + """
+SELECT chamber, id, count(*) AS votes, count(*) FILTER (WHERE position = 'Yes') AS yes,
+       count(*) FILTER (WHERE position = 'No') AS no, count(*) FILTER (WHERE position = 'Present') AS present,
+       count(*) FILTER (WHERE position = 'Not Voting') AS not_voting
+FROM positions GROUP BY chamber, id"""
+ATTENDANCE_BY_CONGRESS_SQL = BOTH_ALL + POSITIONS_CTE + """
+SELECT chamber, congress, id, count(*) AS votes, count(*) FILTER (WHERE position = 'Not Voting') AS not_voting,
+       1 - CAST(count(*) FILTER (WHERE position = 'Not Voting') AS DOUBLE) / count(*) AS attendance
+FROM positions GROUP BY chamber, congress, id"""
+MEMBER_PARTY_LOYALTY_SQL = BOTH_ALL + POSITIONS_CTE + """
+, sides AS (
+  SELECT chamber, vote_key, party,
+         CASE WHEN count(*) FILTER (WHERE position = 'Yes') > count(*) FILTER (WHERE position = 'No') THEN 'Yes'
+              WHEN count(*) FILTER (WHERE position = 'Yes') < count(*) FILTER (WHERE position = 'No') THEN 'No'
+         END AS side
+  FROM positions WHERE party IS NOT NULL GROUP BY chamber, vote_key, party)
+SELECT p.chamber, p.id, count(*) AS counted, count(*) FILTER (WHERE p.position = s.side) AS with_party,
+       CAST(count(*) FILTER (WHERE p.position = s.side) AS DOUBLE) / count(*) AS loyalty
+FROM positions p JOIN sides s ON s.chamber = p.chamber AND s.vote_key = p.vote_key AND s.party = p.party
+WHERE p.position IN ('Yes', 'No') AND s.side IS NOT NULL
+GROUP BY p.chamber, p.id"""
+PARTY_SWITCHERS_SQL = HOUSE_BALLOTS_ALL + """
+SELECT id, list_sort(list(DISTINCT substr(party, 1, 1))) AS parties, count(DISTINCT vote_key) AS votes
+FROM house_ballots WHERE id IS NOT NULL AND party IS NOT NULL
+GROUP BY id HAVING count(DISTINCT substr(party, 1, 1)) >= 2"""

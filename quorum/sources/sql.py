@@ -22,8 +22,8 @@ HOUSE_PAGES_CTE = r"""
 house_pages AS (
   SELECT url, fetch_id, fetched_at, html,
          printf('house_vote_%d_vote_%03d',
-                CAST(regexp_extract(url, '/Votes/(\d{4})(\d{3,})\?Page=2$', 1) AS INTEGER),
-                CAST(regexp_extract(url, '/Votes/(\d{4})(\d{3,})\?Page=2$', 2) AS INTEGER)) AS vote_key,
+                TRY_CAST(regexp_extract(url, '/Votes/(\d{4})(\d{3,})\?Page=2$', 1) AS INTEGER),
+                TRY_CAST(regexp_extract(url, '/Votes/(\d{4})(\d{3,})\?Page=2$', 2) AS INTEGER)) AS vote_key,
          regexp_extract_all(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)<table\b.*?</table>') AS tabs
   FROM current_pages
   WHERE regexp_matches(url, '^https://clerk\.house\.example/Votes/\d{4}\d{3,}\?Page=2$'))"""
@@ -111,9 +111,9 @@ SENATE_VOTE_PAGES_CTE = r"""
 senate_pages AS (
   SELECT url, fetch_id, fetched_at, html,
          printf('senate_vote_%d_%d_vote_%05d',
-                CAST(regexp_extract(url, 'vote_(\d+)_(\d+)_(\d+)\.htm$', 1) AS INTEGER),
-                CAST(regexp_extract(url, 'vote_(\d+)_(\d+)_(\d+)\.htm$', 2) AS INTEGER),
-                CAST(regexp_extract(url, 'vote_(\d+)_(\d+)_(\d+)\.htm$', 3) AS INTEGER)) AS vote_key,
+                TRY_CAST(regexp_extract(url, 'vote_(\d+)_(\d+)_(\d+)\.htm$', 1) AS INTEGER),
+                TRY_CAST(regexp_extract(url, 'vote_(\d+)_(\d+)_(\d+)\.htm$', 2) AS INTEGER),
+                TRY_CAST(regexp_extract(url, 'vote_(\d+)_(\d+)_(\d+)\.htm$', 3) AS INTEGER)) AS vote_key,
          coalesce(contains(regexp_extract(html, '(?is)<title\b[^>]*>(.*?)</title>', 1), 'Unavailable'), false)
            AS unavailable
   FROM current_pages
