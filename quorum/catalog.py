@@ -367,7 +367,8 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
 
     out = jobs.run_chamber_job(spark, load_tables(spark, folder), "house", write=False)
     target = f"{new_work_dir(spark, 'export-csv')}/house"
-    files.write_csv_per_stem(out.roll_call, "vote_key", ["ballot_pos"], jobs.HOUSE_ROLL_CALL_COLUMNS, target)
+    files.write_csv_per_stem(out.roll_call, "vote_key", ["ballot_pos", "Representative", "District"],
+                             jobs.HOUSE_ROLL_CALL_COLUMNS, target)
     return files.read_csv_per_stem(spark, target, jobs.HOUSE_ROLL_CALL_COLUMNS)
 
 

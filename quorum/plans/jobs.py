@@ -89,23 +89,28 @@ def write_chamber_files(out: ChamberOutputs, chamber: str, targets: list[Target]
                         rebase: Callable[[str], str] | None = None) -> None:
     """Write roll call and summary, as CSV and JSON, for every vote to every target."""
     if chamber == "house":
-        rc_cols, rc_order = HOUSE_ROLL_CALL_COLUMNS, ["ballot_pos"]
+        rc_cols, rc_order = HOUSE_ROLL_CALL_COLUMNS, ["ballot_pos", "Representative", "District"]
         sm_cols = HOUSE_SUMMARY_COLUMNS
     else:
         rc_cols, rc_order = SENATE_ROLL_CALL_COLUMNS, ["ballot_pos", "roster_pos"]
         sm_cols = SENATE_SUMMARY_COLUMNS
-    roll_call = out.roll_call.withColumn("_stem", F.col("vote_key"))
-    summary = out.summary.withColumn("_stem", summary_stem(F.col("vote_key")))
-    for t in targets:
-        for fmt in t.formats:
-            rc_dir = physical_folder(t.base_uri, "roll_call", fmt, rebase)
-            sm_dir = physical_folder(t.base_uri, "summary", fmt, rebase)
-            if fmt == "csv":
-                files.write_csv_per_stem(roll_call, "_stem", rc_order, rc_cols, rc_dir)
-                files.write_csv_per_stem(summary, "_stem", ["row_order"], sm_cols, sm_dir)
-            else:
-                files.write_json_per_stem(roll_call, "_stem", rc_order, rc_cols, rc_dir)
-                files.write_json_per_stem(summary, "_stem", ["row_order"], sm_cols, sm_dir)
+    # Both tables feed several writes; keep them so pages are parsed once per job.
+    roll_call = out.roll_call.withColumn("_stem", F.col("vote_key")).persist(StorageLevel.MEMORY_AND_DISK)
+    summary = out.summary.withColumn("_stem", summary_stem(F.col("vote_key"))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for t in targets:
+            for fmt in t.formats:
+                rc_dir = physical_folder(t.base_uri, "roll_call", fmt, rebase)
+                sm_dir = physical_folder(t.base_uri, "summary", fmt, rebase)
+                if fmt == "csv":
+                    files.write_csv_per_stem(roll_call, "_stem", rc_order, rc_cols, rc_dir)
+                    files.write_csv_per_stem(summary, "_stem", ["row_order"], sm_cols, sm_dir)
+                else:
+                    files.write_json_per_stem(roll_call, "_stem", rc_order, rc_cols, rc_dir)
+                    files.write_json_per_stem(summary, "_stem", ["row_order"], sm_cols, sm_dir)
+    finally:
+        roll_call.unpersist()
+        summary.unpersist()
 
 
 def run_chamber_job(spark: SparkSession, tables: Tables, chamber: str,
@@ -114,11 +119,7 @@ def run_chamber_job(spark: SparkSession, tables: Tables, chamber: str,
     plan = Rollcall(tables, requested_only=True)
     out = house_outputs(plan) if chamber == "house" else senate_outputs(plan)
     if write:
-        out.roll_call.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_chamber_files(out, chamber, enabled_targets(tables.targets, chamber), rebase)
-        finally:
-            out.roll_call.unpersist()
+        write_chamber_files(out, chamber, enabled_targets(tables.targets, chamber), rebase)
     return out
 
 
