@@ -57,7 +57,8 @@ class Rollcall:
 
     @cached_property
     def house_ballots(self) -> DataFrame:
-        return hs.house_ballots(self.house_pages)
+        """Ballots hashed by vote once; every later per-vote step reuses this partitioning."""
+        return hs.house_ballots(self.house_pages).repartition("vote_key")
 
     @cached_property
     def house_roster(self) -> DataFrame:
@@ -126,7 +127,9 @@ class Rollcall:
 
     @cached_property
     def senate_ballots(self) -> DataFrame:
-        return ss.senate_ballots(self.senate_available)
+        """Ballots hashed by vote once; dedup, tallies, pivot, order and the winner join
+        all reuse this partitioning instead of shuffling again."""
+        return ss.senate_ballots(self.senate_available).repartition("vote_key")
 
     @cached_property
     def senate_roster(self) -> DataFrame:
