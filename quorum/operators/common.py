@@ -15,3 +15,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the session's shared checkpoint folder and read it back.
+
+    Cuts the lineage of iterative or reused results, like ``checkpoint()``, but as a
+    plain written table: the read-back plan is a file scan with no inherited
+    constraints, and the files survive the loss of any executor.
+    """
+    from quorum.session import new_work_dir
+
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quorum.functions import text as tx
+from quorum.operators.common import stored
 from quorum.operators.outcome import vote_congress
 
 # The grouped pandas functions below travel to the executors by value, so Python
@@ -171,13 +172,14 @@ def similarity_components(nodes: DataFrame, edges: DataFrame, max_iterations: in
 
     Min-label propagation over both edge directions, with a pointer-jumping step
     (a node adopts its label's label) that shortens long chains. The edge list and
-    each round's labels are written with ``checkpoint()`` to the session's shared
-    checkpoint folder, so every round starts from stored data with a short plan.
+    each round's labels are written as tables in the session's shared checkpoint
+    folder, so every round starts from stored data with a short plan.
     """
-    both = (edges.select("chamber", F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
-            .unionByName(edges.select("chamber", F.col("id_b").alias("src"), F.col("id_a").alias("dst")))
-            .checkpoint())
-    labels = nodes.select("chamber", "id", F.col("id").alias("label")).distinct().checkpoint()
+    kept = stored(edges.select("chamber", "id_a", "id_b"), "bloc-edges")
+    both = stored(kept.select("chamber", F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
+                  .unionByName(kept.select("chamber", F.col("id_b").alias("src"), F.col("id_a").alias("dst"))),
+                  "bloc-edges-both")
+    labels = stored(nodes.select("chamber", "id", F.col("id").alias("label")).distinct(), "bloc-labels")
     for _ in range(max_iterations):
         proposals = (both.join(labels.withColumnRenamed("id", "src"), ["chamber", "src"])
                      .select("chamber", F.col("dst").alias("id"), "label"))
@@ -186,8 +188,8 @@ def similarity_components(nodes: DataFrame, edges: DataFrame, max_iterations: in
         hop = merged.join(
             merged.select("chamber", F.col("id").alias("label"), F.col("label").alias("label2")),
             ["chamber", "label"], "left")
-        new = hop.select("chamber", "id", F.least("label", F.coalesce("label2", "label")).alias("label")) \
-            .checkpoint()
+        new = stored(hop.select("chamber", "id", F.least("label", F.coalesce("label2", "label")).alias("label")),
+                     "bloc-labels")
         changed = (new.alias("n").join(labels.alias("o"), ["chamber", "id"])
                    .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = new

@@ -366,3 +366,135 @@ PARTY_SWITCHERS_SQL = HOUSE_BALLOTS_ALL + """
 SELECT id, list_sort(list(DISTINCT substr(party, 1, 1))) AS parties, count(DISTINCT vote_key) AS votes
 FROM house_ballots WHERE id IS NOT NULL AND party IS NOT NULL
 GROUP BY id HAVING count(DISTINCT substr(party, 1, 1)) >= 2"""
+
+# --- crawl history and state-aware matching ------------------------------------------
+
+KINDED_FETCHES_CTE = r"""
+kinded_fetches AS (
+  SELECT DISTINCT fetch_id, url, fetched_at, html,
+         CASE WHEN url = 'https://clerk.house.example/Members/ViewMemberList' THEN 'house_roster'
+              WHEN url = 'https://www.senate.example/general/contact_information/senators_cfm.xml' THEN 'senate_roster'
+              WHEN regexp_matches(url, '^https://clerk\.house\.example/Votes/\d{4}\d{3,}\?Page=2$') THEN 'house_vote'
+              WHEN regexp_matches(url, '^https://www\.senate\.example/legislative/LIS/roll_call_votes/vote\d+/vote_\d+_\d+_\d{5,}\.htm$')
+                THEN 'senate_vote'
+              ELSE 'other' END AS kind
+  FROM fetched_pages WHERE html IS NOT NULL AND (http_status IS NULL OR http_status = 200))"""
+
+CRAWL_RUN_FRESHNESS_SQL = with_ctes(KINDED_FETCHES_CTE) + """
+, probes AS (
+  SELECT fetch_id, url, fetched_at, CASE kind WHEN 'house_vote' THEN 'house' ELSE 'senate' END AS chamber
+  FROM kinded_fetches WHERE kind IN ('house_vote', 'senate_vote')),
+snaps AS (
+  SELECT fetch_id, fetched_at, CASE kind WHEN 'house_roster' THEN 'house' ELSE 'senate' END AS chamber
+  FROM kinded_fetches WHERE kind IN ('house_roster', 'senate_roster'))
+SELECT fetch_id, url, roster_fetch_id, lag_seconds FROM (
+  SELECT p.fetch_id, p.url, s.fetch_id AS roster_fetch_id,
+         CAST(floor((epoch_us(p.fetched_at) - epoch_us(s.fetched_at)) / 1000000) AS BIGINT) AS lag_seconds,
+         row_number() OVER (PARTITION BY p.fetch_id ORDER BY s.fetched_at DESC NULLS LAST, s.fetch_id DESC NULLS LAST) AS rn
+  FROM probes p LEFT JOIN snaps s ON s.chamber = p.chamber AND s.fetched_at <= p.fetched_at) t
+WHERE rn = 1"""
+
+REFETCH_BALLOT_CHANGES_SQL = with_ctes(KINDED_FETCHES_CTE) + r"""
+, vote_fetches AS (
+  SELECT fetch_id, url, fetched_at,
+         printf('house_vote_%d_vote_%03d',
+                TRY_CAST(regexp_extract(url, '/Votes/(\d{4})(\d{3,})\?Page=2$', 1) AS INTEGER),
+                TRY_CAST(regexp_extract(url, '/Votes/(\d{4})(\d{3,})\?Page=2$', 2) AS INTEGER)) AS vote_key,
+         regexp_extract_all(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)<table\b.*?</table>') AS tabs,
+         lag(fetch_id) OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS prev_fetch_id
+  FROM kinded_fetches WHERE kind = 'house_vote'),
+rws AS (
+  SELECT fetch_id, vote_key,
+         list_filter(list_transform(
+             list_filter(regexp_extract_all(tabs[2], '(?is)<tr\b.*?</tr>'), lambda r, i: i > 1),
+             lambda r: regexp_extract_all(r, '(?is)<td\b[^>]*>(.*?)</td>', 1)), lambda c: len(c) >= 6) AS rows_
+  FROM vote_fetches WHERE len(tabs) >= 2),
+cells AS (SELECT fetch_id, vote_key, unnest(rows_) AS c, unnest(generate_series(0, len(rows_) - 1)) AS pos FROM rws),
+ballots AS (
+  SELECT fetch_id, vote_key, id, arg_min(vote, pos) AS vote FROM (
+    SELECT fetch_id, vote_key, pos,
+           CASE WHEN regexp_matches(c[1], '(?is)<a\b[^>]*?\bhref\s*=\s*"')
+                THEN replace(regexp_extract(c[1], '(?is)<a\b[^>]*?\bhref\s*=\s*"([^"]*)"', 1), '/Members/', '') END AS id,
+           regexp_replace(regexp_replace(c[6], '<[^>]*>', '', 'g'), '^\s+|\s+$', '', 'g') AS vote
+    FROM cells) t
+  WHERE id IS NOT NULL GROUP BY fetch_id, vote_key, id)
+SELECT n.vote_key, n.id, f.prev_fetch_id AS earlier_fetch_id, n.fetch_id AS later_fetch_id,
+       o.vote AS old_vote, n.vote AS new_vote
+FROM ballots n JOIN vote_fetches f ON f.fetch_id = n.fetch_id
+JOIN ballots o ON o.fetch_id = f.prev_fetch_id AND o.id = n.id
+WHERE o.vote <> n.vote"""
+
+ROSTER_CHANGES_SQL = with_ctes(KINDED_FETCHES_CTE) + r"""
+, snapshots AS (
+  SELECT fetch_id, fetched_at, html, kind, CASE kind WHEN 'house_roster' THEN 'house' ELSE 'senate' END AS chamber,
+         lag(fetch_id) OVER (PARTITION BY kind ORDER BY fetched_at, fetch_id) AS prev_fetch_id
+  FROM kinded_fetches WHERE kind IN ('house_roster', 'senate_roster')),
+house_rows AS (
+  SELECT fetch_id, list_filter(regexp_extract_all(
+           regexp_extract(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'),
+                          '(?is)<table\b[^>]*class="[^"]*\blibrary-table\b[^"]*"[^>]*>.*?</table>'),
+           '(?is)<tr\b.*?</tr>'), lambda r, i: i > 1) AS rws
+  FROM snapshots WHERE kind = 'house_roster'),
+members AS (
+  SELECT DISTINCT fetch_id, id FROM (
+    SELECT fetch_id,
+           CASE WHEN regexp_matches(rw, '(?is)<a\b[^>]*?\bhref\s*=\s*"')
+                THEN replace(regexp_extract(rw, '(?is)<a\b[^>]*?\bhref\s*=\s*"([^"]*)"', 1), '/members/', '') END AS id
+    FROM (SELECT fetch_id, unnest(rws) AS rw FROM house_rows) a
+    UNION ALL
+    SELECT fetch_id, nullif(regexp_extract(m, '(?s)<bioguide_id(?:\s[^>]*)?>(.*?)</bioguide_id>', 1), '')
+    FROM (SELECT fetch_id, unnest(regexp_extract_all(html, '(?s)<member(?:\s[^>]*)?>(.*?)</member>', 1)) AS m
+          FROM snapshots WHERE kind = 'senate_roster') b) t
+  WHERE id IS NOT NULL)
+SELECT s.chamber, s.fetch_id, s.fetched_at, m.id, 'added' AS change
+FROM snapshots s JOIN members m ON m.fetch_id = s.fetch_id
+WHERE s.prev_fetch_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM members p WHERE p.fetch_id = s.prev_fetch_id AND p.id = m.id)
+UNION ALL
+SELECT s.chamber, s.fetch_id, s.fetched_at, m.id, 'removed'
+FROM snapshots s JOIN members m ON m.fetch_id = s.prev_fetch_id
+WHERE NOT EXISTS (SELECT 1 FROM members n WHERE n.fetch_id = s.fetch_id AND n.id = m.id)"""
+
+SENATE_STATE_AWARE_MATCH_SQL = SENATE_ALL + r"""
+, labelled AS (
+  SELECT *, regexp_extract(name, '\(([^)]*)\)', 1) AS inner_label FROM senate_keyed),
+states_of AS (
+  SELECT *, CASE WHEN contains(inner_label, '-')
+                      AND upper(regexp_replace(regexp_extract(inner_label, '-([^-]*)$', 1), '^\s+|\s+$', '', 'g')) <> ''
+                 THEN upper(regexp_replace(regexp_extract(inner_label, '-([^-]*)$', 1), '^\s+|\s+$', '', 'g')) END AS st
+  FROM labelled),
+aware_tier2 AS (
+  SELECT b.vote_key, b.ballot_pos, r.roster_pos, 2 AS match_tier, b.vote, r.id, r.party
+  FROM states_of b LEFT JOIN senate_roster_keys r
+    ON b.cleaned_name = r.surname_key AND (b.st IS NULL OR r.state = b.st)
+  WHERE NOT EXISTS (SELECT 1 FROM senate_tier1 t WHERE t.vote_key = b.vote_key AND t.ballot_pos = b.ballot_pos)),
+aware AS (
+  SELECT vote_key, ballot_pos, roster_pos, match_tier, vote, id, party FROM senate_tier1
+  UNION ALL SELECT * FROM aware_tier2)
+SELECT vote_key, id, ballot_pos, vote, party FROM (
+  SELECT *, row_number() OVER (PARTITION BY vote_key, id ORDER BY match_tier, ballot_pos, roster_pos NULLS FIRST) AS rn
+  FROM aware) t WHERE rn = 1"""
+
+MEMBER_PAIRS_CTE = """
+, yes_no AS (SELECT chamber, vote_key, id, position FROM positions WHERE position IN ('Yes', 'No')),
+pairs AS (
+  SELECT a.chamber, a.id AS id_a, b.id AS id_b, count(*) AS common,
+         count(*) FILTER (WHERE a.position = b.position) AS agree
+  FROM yes_no a JOIN yes_no b ON a.chamber = b.chamber AND a.vote_key = b.vote_key AND a.id < b.id
+  GROUP BY a.chamber, a.id, b.id HAVING count(*) >= 10)"""
+
+MEMBER_PAIR_AGREEMENT_SQL = BOTH_ALL + POSITIONS_CTE + MEMBER_PAIRS_CTE + """
+SELECT chamber, id_a, id_b, common, agree, CAST(agree AS DOUBLE) / common AS agreement FROM pairs"""
+
+MEMBER_SIMILARITY_COMPONENTS_SQL = "WITH RECURSIVE " + BOTH_ALL[len("WITH "):] + POSITIONS_CTE + MEMBER_PAIRS_CTE + """
+, edges AS (
+  SELECT chamber, id_a AS src, id_b AS dst FROM pairs WHERE CAST(agree AS DOUBLE) / common >= 0.95
+  UNION ALL SELECT chamber, id_b, id_a FROM pairs WHERE CAST(agree AS DOUBLE) / common >= 0.95),
+nodes AS (SELECT DISTINCT chamber, id FROM positions),
+reach(chamber, id, other) AS (
+  SELECT chamber, id, id FROM nodes
+  UNION
+  SELECT r.chamber, r.id, e.dst FROM reach r JOIN edges e ON e.chamber = r.chamber AND e.src = r.other),
+labels AS (SELECT chamber, id, min(other) AS component FROM reach GROUP BY chamber, id)
+SELECT l.chamber, l.id, l.component, s.size
+FROM labels l JOIN (SELECT chamber, component, count(*) AS size FROM labels GROUP BY ALL) s USING (chamber, component)"""

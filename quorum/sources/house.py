@@ -188,7 +188,12 @@ def page_table_count(html: Column) -> Column:
 
 def short_ballot_rows(html: Column) -> Column:
     """Rows after the first of the second table having fewer than 6 cells."""
-    second = F.get(tables(html), 1)
+    return short_rows_of_tables(tables(html))
+
+
+def short_rows_of_tables(page_tables: Column) -> Column:
+    """``short_ballot_rows`` from a page's already extracted tables."""
+    second = F.get(page_tables, 1)
     counts = F.transform(rows_after_first(second),
                          lambda r: F.size(F.regexp_extract_all(r, F.lit(TD_RE), F.lit(1))))
     return F.coalesce(F.size(F.filter(counts, lambda n: n < 6)), F.lit(0)).cast("int")

@@ -238,3 +238,34 @@ FROM votes v
 JOIN targets t ON t.tc = v.chamber OR t.tc = 'any'
 CROSS JOIN (VALUES ('roll_call'), ('summary')) k(kind)
 WHERE t.format IN ('csv', 'json')"""
+
+PAGE_VALIDATION_SQL = with_ctes(CURRENT_PAGES_CTE) + r"""
+, fetches AS (
+  SELECT fetch_id, url, http_status, html FROM (
+    SELECT *, row_number() OVER (PARTITION BY fetch_id ORDER BY url) AS rn FROM fetched_pages) t WHERE rn = 1),
+kinded AS (
+  SELECT *,
+         CASE WHEN url = 'https://clerk.house.example/Members/ViewMemberList' THEN 'house_roster'
+              WHEN url = 'https://www.senate.example/general/contact_information/senators_cfm.xml' THEN 'senate_roster'
+              WHEN regexp_matches(url, '^https://clerk\.house\.example/Votes/\d{4}\d{3,}\?Page=2$') THEN 'house_vote'
+              WHEN regexp_matches(url, '^https://www\.senate\.example/legislative/LIS/roll_call_votes/vote\d+/vote_\d+_\d+_\d{5,}\.htm$')
+                THEN 'senate_vote'
+              ELSE 'other' END AS kind,
+         regexp_extract_all(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)<table\b.*?</table>') AS tabs
+  FROM fetches)
+SELECT k.fetch_id, k.url, k.kind,
+       CASE WHEN k.html IS NULL OR (k.http_status IS NOT NULL AND k.http_status <> 200) THEN 'failed'
+            WHEN k.kind = 'senate_vote'
+                 AND coalesce(contains(regexp_extract(k.html, '(?is)<title\b[^>]*>(.*?)</title>', 1), 'Unavailable'), false)
+              THEN 'unavailable'
+            WHEN k.kind = 'house_vote' AND len(k.tabs) < 2 THEN 'no_ballot_table'
+            WHEN k.kind = 'senate_vote'
+                 AND NOT regexp_matches(k.html, '(?is)<div\b[^>]*\bclass\s*=\s*"(?:[^"]*\s)?newspaperDisplay_3column(?:\s[^"]*)?"')
+              THEN 'no_ballots'
+       END AS issue,
+       CAST(CASE WHEN k.kind = 'house_vote' AND k.html IS NOT NULL AND len(k.tabs) >= 2
+                 THEN len(list_filter(list_filter(regexp_extract_all(k.tabs[2], '(?is)<tr\b.*?</tr>'), lambda r, i: i > 1),
+                                      lambda r: len(regexp_extract_all(r, '(?is)<td\b[^>]*>(.*?)</td>', 1)) < 6))
+                 ELSE 0 END AS INTEGER) AS short_rows,
+       c.fetch_id IS NOT NULL AS is_current
+FROM kinded k LEFT JOIN current_pages c ON c.fetch_id = k.fetch_id"""

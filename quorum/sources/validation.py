@@ -29,10 +29,12 @@ def page_validation(pages: DataFrame, scheme: pg.UrlScheme = pg.DEFAULT_SCHEME)
     is_senate = F.col("kind") == pg.SENATE_VOTE
     issue = (F.when(failed, F.lit("failed"))
              .when(is_senate & pg.is_unavailable(html), F.lit("unavailable"))
-             .when(is_house & (hs.page_table_count(html) < 2), F.lit("no_ballot_table"))
+             .when(is_house & (F.size("_tables") < 2), F.lit("no_ballot_table"))
              .when(is_senate & ~html.rlike(ss.BALLOT_DIV_RE), F.lit("no_ballots")))
-    short = F.when(is_house & html.isNotNull(), hs.short_ballot_rows(html)).otherwise(F.lit(0))
+    short = F.when(is_house & html.isNotNull(), hs.short_rows_of_tables(F.col("_tables"))).otherwise(F.lit(0))
+    # Tables are extracted once per House page and shared by both checks.
     labelled = (pages.withColumn("kind", kind)
+                .withColumn("_tables", F.when(F.col("kind") == pg.HOUSE_VOTE, hs.tables(html)))
                 .select("fetch_id", "url", "kind", issue.alias("issue"), short.cast("int").alias("short_rows"))
                 .dropDuplicates(["fetch_id"]))
     current = pg.latest_usable(pages, ["url"], ["fetch_id"], salt=16).select(

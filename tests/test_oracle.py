@@ -5,12 +5,13 @@ import pytest
 from oracle import compare
 from quorum import catalog
 from quorum.operators import sql as operator_sql
+from quorum.plans import sql as plan_sql
 from quorum.sources import sql as source_sql
 
 
 def reference_statements():
     out = {}
-    for module in (source_sql, operator_sql):
+    for module in (source_sql, operator_sql, plan_sql):
         for name, value in vars(module).items():
             if name.endswith("_SQL"):
                 out[name[:-4].lower()] = value
