@@ -469,8 +469,11 @@ def roster_changes(spark: SparkSession, folder: str) -> DataFrame:
     snaps = {}
     members = []
     for chamber, kind in (("house", pg.HOUSE_ROSTER), ("senate", pg.SENATE_ROSTER)):
-        usable = pg.only_kind(pages, kind).filter(pg.is_usable()).dropDuplicates(["fetch_id"])
-        snaps[chamber] = usable.select("fetch_id", "fetched_at", F.lit(chamber).alias("chamber"))
+        # Every stored copy is parsed where it lies; copies yield identical members and
+        # collapse in the narrow (fetch_id, id) result, so page bodies never shuffle.
+        usable = pg.only_kind(pages, kind).filter(pg.is_usable())
+        snaps[chamber] = usable.select("fetch_id", "fetched_at", F.lit(chamber).alias("chamber")).dropDuplicates(
+            ["fetch_id"])
         parsed = (hs.house_roster(usable, carry=("fetch_id",)) if chamber == "house"
                   else ss.senate_roster(usable, carry=("fetch_id",)))
         members.append(parsed.filter(F.col("id").isNotNull()).select("fetch_id", "id").distinct())
@@ -492,12 +495,14 @@ def refetch_ballot_changes(spark: SparkSession, folder: str) -> DataFrame:
     from quorum.operators.temporal import previous_row
 
     pages = load_tables(spark, folder).pages
-    usable = (pg.only_kind(pages, pg.HOUSE_VOTE).filter(pg.is_usable()).dropDuplicates(["fetch_id"])
+    # Copies of a fetch parse to the same ballots and collapse in the per-fetch grouping
+    # below, so page bodies are parsed where they lie and never shuffled.
+    usable = (pg.only_kind(pages, pg.HOUSE_VOTE).filter(pg.is_usable())
               .withColumn("vote_key", pg.vote_key_from_url(F.col("url"))))
     ballots = (hs.house_ballots(usable, carry=("fetch_id",)).filter(F.col("id").isNotNull())
                .groupBy("fetch_id", "vote_key", "id")
                .agg(F.min_by("vote", F.col("ballot_pos")).alias("vote")))
-    order = usable.select("url", "fetch_id", "fetched_at")
+    order = usable.select("url", "fetch_id", "fetched_at").dropDuplicates(["fetch_id"])
     pairs = previous_row(order, ["url"], "fetched_at", "fetch_id", ["fetch_id"]).filter(
         F.col("prev_fetch_id").isNotNull()).select("fetch_id", "prev_fetch_id")
     later = ballots.join(pairs, "fetch_id")
