@@ -21,10 +21,12 @@ _VERSION = re.compile(r"^v=(\d+)$")
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType]):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType],
+                 partition_by: dict[str, list[str]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas
+        self.partition_by = partition_by or {}
 
     def _dir(self, version: int) -> str:
         return f"{self.root}/v={version:08d}"
@@ -49,6 +51,9 @@ class VersionedTable:
         version = (base_version or 0) + 1
         target = self._dir(version)
         for name, df in frames.items():
-            df.select(*self.schemas[name].fieldNames()).write.mode("overwrite").parquet(f"{target}/{name}")
+            writer = df.select(*self.schemas[name].fieldNames()).write.mode("overwrite")
+            if self.partition_by.get(name):
+                writer = writer.partitionBy(*self.partition_by[name])
+            writer.parquet(f"{target}/{name}")
         fs.write_marker(self.spark, f"{target}/_COMMITTED", str(version))
         return version

@@ -109,7 +109,12 @@ def is_usable(pages: DataFrame | None = None) -> Column:
 
 
 def only_kind(pages: DataFrame, kind: str, scheme: UrlScheme = DEFAULT_SCHEME) -> DataFrame:
-    """Restrict the page log to one kind of URL; the prefix test reaches the Parquet scan."""
+    """Restrict the page log to one kind of URL; the prefix test reaches the Parquet scan.
+
+    A page store partitioned by ``kind`` is pruned to that kind's files first.
+    """
+    if "kind" in pages.columns:
+        pages = pages.filter(F.col("kind") == kind)
     if kind == HOUSE_ROSTER:
         return pages.filter(F.col("url") == scheme.house_roster_url)
     if kind == SENATE_ROSTER:

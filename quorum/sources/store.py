@@ -1,7 +1,8 @@
 """A keyed page table: one current page per URL, maintained by idempotent upserts.
 
 The store is a ``VersionedTable`` with two datasets per version: ``pages`` (the
-current page of each URL with its fetch count) and ``fetch_ids`` (the distinct
+current page of each URL with its fetch count, partitioned by page kind so a job
+reads only the kind it parses) and ``fetch_ids`` (the distinct
 fetch ids seen per URL, which keeps the count exact when fetches are delivered
 again). The merge keeps the maximum (fetched_at, fetch_id) among usable fetches
 per URL and a set of fetch ids, so applying the same fetches twice, late, out of
@@ -25,6 +26,7 @@ PAGES_SCHEMA = T.StructType([
     T.StructField("http_status", T.IntegerType()),
     T.StructField("html", T.StringType()),
     T.StructField("fetches", T.LongType()),
+    T.StructField("kind", T.StringType()),
 ])
 IDS_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("fetch_id", T.LongType())])
 
@@ -34,7 +36,8 @@ class PageStore:
 
     def __init__(self, spark: SparkSession, root: str, salt: int = 16):
         self.spark = spark
-        self.table = VersionedTable(spark, root, {"pages": PAGES_SCHEMA, "fetch_ids": IDS_SCHEMA})
+        self.table = VersionedTable(spark, root, {"pages": PAGES_SCHEMA, "fetch_ids": IDS_SCHEMA},
+                                    partition_by={"pages": ["kind"]})
         self.salt = salt
 
     def latest_version(self) -> int | None:
@@ -42,6 +45,14 @@ class PageStore:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current table (url, fetch_id, fetched_at, http_status, html, fetches)."""
+        return self.table.read("pages", version).select(*STORE_COLUMNS)
+
+    def pages(self, version: int | None = None) -> DataFrame:
+        """The current pages with their ``kind`` partition column, for use as a page log.
+
+        Jobs that read one kind of page (``quorum.sources.pages.only_kind``) filter on
+        the partition column, so they read only that kind's files.
+        """
         return self.table.read("pages", version)
 
     def merged(self, fetches: DataFrame, version: int | None) -> tuple[DataFrame, DataFrame]:
@@ -54,7 +65,8 @@ class PageStore:
         candidates = old_pages.unionByName(fetches.select(*pg.PAGE_COLUMNS))
         current = pg.latest_usable(candidates, ["url"], pg.PAGE_COLUMNS, salt=self.salt)
         counts = ids.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))
-        return current.join(counts, "url", "inner").select(*STORE_COLUMNS), ids
+        merged = current.join(counts, "url", "inner").withColumn("kind", pg.page_kind(F.col("url")))
+        return merged.select(*STORE_COLUMNS, "kind"), ids
 
     def upsert(self, fetches: DataFrame) -> int:
         """Merge a batch of fetches (the ``fetched_pages`` schema) and commit a new version."""

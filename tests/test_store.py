@@ -40,3 +40,18 @@ def test_uncommitted_version_is_ignored(spark, sf001, work_dir):
     pages.limit(1).write.parquet(f"{work_dir}/store/v=00000002/pages")
     assert not fs.exists(spark, f"{work_dir}/store/v=00000002/_COMMITTED")
     assert store.latest_version() == 1
+
+
+def test_reports_over_the_store_equal_reports_over_the_log(spark, sf001, work_dir):
+    from quorum.plans.rollcall import Rollcall
+    from quorum.sources.tables import Tables, load_tables
+
+    tables = load_tables(spark, sf001)
+    store = PageStore(spark, f"{work_dir}/store")
+    store.upsert(tables.pages)
+    over_store = Rollcall(Tables(store.pages(), tables.manifest, tables.targets))
+    over_log = Rollcall(tables)
+    assert rows(over_store.house_summary) == rows(over_log.house_summary)
+    assert rows(over_store.senate_enriched) == rows(over_log.senate_enriched)
+    plan = over_store.house_roster_page._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(kind" in plan and "house_roster" in plan
