@@ -135,19 +135,36 @@ def _pair_block(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def vote_blocks_for(pos: DataFrame, target_rows: int) -> int:
     """Vote blocks per (chamber, congress) so one block holds about ``target_rows`` ballots."""
-    biggest = pos.groupBy("chamber", "congress").count().agg(F.max("count")).first()[0] or 0
-    return max(1, math.ceil(biggest / target_rows))
+    return block_shape(pos, target_rows, 1 << 30)[0]
 
 
-def member_pair_agreement(pos: DataFrame, min_common: int = 10, tiles: int = 4,
-                          target_rows: int = 2_000_000) -> DataFrame:
+def block_shape(pos: DataFrame, target_rows: int, target_members: int) -> tuple[int, int]:
+    """(vote blocks, member tiles) for the blocked products, from one small aggregate.
+
+    Vote blocks keep a (chamber, congress, block) group near ``target_rows``
+    ballots; member tiles keep a tile near ``target_members`` members, so a tile
+    pair's matrices stay small however large a chamber's membership grows.
+    """
+    sizes = pos.groupBy("chamber", "congress").agg(
+        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("id", 0.05).alias("m"))
+    row = sizes.agg(F.max("n").alias("n"), F.max("m").alias("m")).first()
+    biggest, members = (row["n"] or 0), (row["m"] or 0)
+    return max(1, math.ceil(biggest / target_rows)), max(1, math.ceil(members / target_members))
+
+
+def member_pair_agreement(pos: DataFrame, min_common: int = 10, tiles: int | None = None,
+                          target_rows: int = 2_000_000, target_members: int = 2_000,
+                          min_tiles: int = 4) -> DataFrame:
     """Agreement of every member pair of a chamber over votes where both voted Yes or No.
 
     Ballots are keyed by (chamber, congress, vote block) and replicated to the
-    ``tiles`` tile pairs their member belongs to; each group multiplies two
-    member-by-vote matrices. Partial counts are then summed per pair.
+    tile pairs their member belongs to; each group multiplies two member-by-vote
+    matrices. Partial counts are then summed per pair. ``tiles`` defaults to the
+    number that keeps each tile near ``target_members`` members, and at least
+    ``min_tiles`` so that even small chambers spread over several tasks.
     """
-    blocks = vote_blocks_for(pos, target_rows)
+    blocks, auto_tiles = block_shape(pos, target_rows, target_members)
+    tiles = tiles or max(min_tiles, auto_tiles)
     yn = pos.filter(F.col("position").isin("Yes", "No")).select(
         "chamber", "congress", "vote_key", "id",
         F.when(F.col("position") == "Yes", 1.0).otherwise(-1.0).alias("x"),
