@@ -498,3 +498,17 @@ reach(chamber, id, other) AS (
 labels AS (SELECT chamber, id, min(other) AS component FROM reach GROUP BY chamber, id)
 SELECT l.chamber, l.id, l.component, s.size
 FROM labels l JOIN (SELECT chamber, component, count(*) AS size FROM labels GROUP BY ALL) s USING (chamber, component)"""
+
+HOUSE_PARTY_TOTALS_CTE = """
+, totals_as_maps AS (
+  SELECT vote_key, CAST(row_pos AS INTEGER) AS row_pos, party,
+         map_from_entries(list_transform(
+             list_filter(list_transform(headers, lambda h, i: {'k': h, 'i': i}),
+                         lambda e: e.i > 1 AND e.k IS NOT NULL AND list_position(headers, e.k) = e.i
+                                   AND e.i <= len(cells)),
+             lambda e: {'k': e.k, 'v': TRY_CAST(cells[e.i] AS BIGINT)})) AS cells
+  FROM house_totals)"""
+
+HOUSE_PARTY_TOTALS_SQL = HOUSE_ALL + HOUSE_PARTY_TOTALS_CTE + "SELECT * FROM totals_as_maps"
+HOUSE_MAJOR_PARTY_ROWS_SQL = HOUSE_ALL + HOUSE_PARTY_TOTALS_CTE + \
+    "SELECT * FROM totals_as_maps WHERE row_pos NOT IN (2, 3)"
