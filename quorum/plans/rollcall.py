@@ -171,6 +171,12 @@ class Rollcall:
         """One row per chamber, vote and member: the member's position and party."""
         return mb.positions(self.house_ballots, self.senate_deduped)
 
+    def release(self) -> None:
+        """Drop the cached roster tables (call when a long-lived process is done with a plan)."""
+        for name in ("house_roster", "senate_roster"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     @cached_property
     def headcount(self) -> DataFrame:
         return oc.headcount_check(self.house_pages, self.house_roll_call,
