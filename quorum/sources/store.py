@@ -1,21 +1,33 @@
 """A keyed page table: one current page per URL, maintained by idempotent upserts.
 
-The store is a ``VersionedTable`` with two datasets per version: ``pages`` (the
-current page of each URL with its fetch count, partitioned by page kind so a job
-reads only the kind it parses) and ``fetch_ids`` (the distinct
-fetch ids seen per URL, which keeps the count exact when fetches are delivered
-again). The merge keeps the maximum (fetched_at, fetch_id) among usable fetches
+Layout under ``root``:
+
+* ``data/v=<n>/kind=<kind>/period=<period>/`` holds the current pages (with their
+  fetch counts) of one partition, as written by version ``n``;
+* ``ids/v=<n>/kind=<kind>/period=<period>/`` holds the distinct fetch ids seen for
+  that partition's URLs, which keeps counts exact when fetches are delivered again;
+* ``manifest/v=<n>/`` lists, for every partition, the version whose files hold it,
+  and counts only once its ``_COMMITTED`` marker exists.
+
+A partition is a page kind plus a period (the year of a House vote, the Congress
+of a Senate vote, one period for each roster), so a batch of new fetches touches
+the few partitions of recent votes and the rosters. An upsert reads and rewrites
+only the partitions its batch touches and carries the others over by reference,
+and a run that dies before its manifest is committed leaves the previous version
+in force. The merge keeps the maximum (fetched_at, fetch_id) among usable fetches
 per URL and a set of fetch ids, so applying the same fetches twice, late, out of
 order or split into any batches gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quorum.sinks.versioned import VersionedTable
+from quorum.sources import fs
 from quorum.sources import pages as pg
 
 STORE_COLUMNS = ["url", "fetch_id", "fetched_at", "http_status", "html", "fetches"]
@@ -26,50 +38,127 @@ PAGES_SCHEMA = T.StructType([
     T.StructField("http_status", T.IntegerType()),
     T.StructField("html", T.StringType()),
     T.StructField("fetches", T.LongType()),
-    T.StructField("kind", T.StringType()),
 ])
 IDS_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("fetch_id", T.LongType())])
+PART_COLUMNS = ["kind", "period"]
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("period", T.StringType()),
+    T.StructField("version", T.LongType()), T.StructField("has_pages", T.BooleanType())])
+_VERSION = re.compile(r"^v=(\d+)$")
+
+
+def page_period(url: Column, scheme: pg.UrlScheme = pg.DEFAULT_SCHEME) -> Column:
+    """Period of a page: the year of a House vote, the Congress of a Senate vote, else 'all'."""
+    year = F.regexp_extract(url, scheme.house_vote_pattern, 1)
+    congress = F.regexp_extract(url, scheme.senate_vote_pattern, 2)
+    return (F.when(url.rlike(scheme.house_vote_pattern), year)
+            .when(url.rlike(scheme.senate_vote_pattern), congress)
+            .otherwise(F.lit("all")))
 
 
 class PageStore:
-    """Versioned page table rooted at a shared folder (any Hadoop URI)."""
+    """Partitioned, versioned page table rooted at a shared folder (any Hadoop URI)."""
 
-    def __init__(self, spark: SparkSession, root: str, salt: int = 16):
+    def __init__(self, spark: SparkSession, root: str, salt: int = 16,
+                 scheme: pg.UrlScheme = pg.DEFAULT_SCHEME):
         self.spark = spark
-        self.table = VersionedTable(spark, root, {"pages": PAGES_SCHEMA, "fetch_ids": IDS_SCHEMA},
-                                    partition_by={"pages": ["kind"]})
+        self.root = root.rstrip("/")
         self.salt = salt
+        self.scheme = scheme
+
+    # --- versions and manifests --------------------------------------------------
+    def _manifest_dir(self, version: int) -> str:
+        return f"{self.root}/manifest/v={version:08d}"
 
     def latest_version(self) -> int | None:
-        return self.table.latest_version()
+        versions = []
+        for name in fs.list_dirs(self.spark, f"{self.root}/manifest"):
+            m = _VERSION.match(name)
+            if m and fs.exists(self.spark, f"{self.root}/manifest/{name}/_COMMITTED"):
+                versions.append(int(m.group(1)))
+        return max(versions) if versions else None
+
+    def manifest(self, version: int | None) -> list[tuple[str, str, int, bool]]:
+        """(kind, period, version holding it, whether it has usable pages) per partition.
+
+        One row per partition (page kind and period), so the list stays small.
+        """
+        if version is None:
+            return []
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_dir(version)).collect()
+        return [(r["kind"], r["period"], r["version"], r["has_pages"]) for r in rows]
 
+    def _read(self, dataset: str, schema: T.StructType, parts: list[tuple[str, str, int, bool]]) -> DataFrame:
+        full = T.StructType(list(schema.fields) + [T.StructField("v", T.StringType()),
+                                                   T.StructField("kind", T.StringType()),
+                                                   T.StructField("period", T.StringType())])
+        if not parts:
+            return self.spark.createDataFrame([], full)
+        base = f"{self.root}/{dataset}"
+        paths = [f"{base}/v={v:08d}/kind={k}/period={p}" for k, p, v, has_pages in parts
+                 if dataset == "ids" or has_pages]
+        if not paths:
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).option("basePath", base).parquet(*paths)
+
+    # --- reading -----------------------------------------------------------------
     def read(self, version: int | None = None) -> DataFrame:
         """The current table (url, fetch_id, fetched_at, http_status, html, fetches)."""
-        return self.table.read("pages", version).select(*STORE_COLUMNS)
+        return self.pages(version).select(*STORE_COLUMNS)
 
     def pages(self, version: int | None = None) -> DataFrame:
-        """The current pages with their ``kind`` partition column, for use as a page log.
+        """The current pages with ``kind`` and ``period`` partition columns.
 
-        Jobs that read one kind of page (``quorum.sources.pages.only_kind``) filter on
-        the partition column, so they read only that kind's files.
+        Used as a page log, a job that reads one kind of page
+        (``quorum.sources.pages.only_kind``) filters on ``kind`` and reads only that
+        kind's files.
         """
-        return self.table.read("pages", version)
-
-    def merged(self, fetches: DataFrame, version: int | None) -> tuple[DataFrame, DataFrame]:
-        """The (pages, fetch_ids) that result from applying ``fetches`` to ``version``."""
-        old_pages = self.table.read("pages", version).select(*pg.PAGE_COLUMNS)
-        ids = (self.table.read("fetch_ids", version)
-               .unionByName(fetches.select("url", "fetch_id"))
-               .filter(F.col("url").isNotNull() & F.col("fetch_id").isNotNull())
-               .distinct())
-        candidates = old_pages.unionByName(fetches.select(*pg.PAGE_COLUMNS))
-        current = pg.latest_usable(candidates, ["url"], pg.PAGE_COLUMNS, salt=self.salt)
-        counts = ids.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))
-        merged = current.join(counts, "url", "inner").withColumn("kind", pg.page_kind(F.col("url")))
-        return merged.select(*STORE_COLUMNS, "kind"), ids
+        version = self.latest_version() if version is None else version
+        return self._read("data", PAGES_SCHEMA, self.manifest(version)).drop("v")
 
+    # --- writing -----------------------------------------------------------------
     def upsert(self, fetches: DataFrame) -> int:
         """Merge a batch of fetches (the ``fetched_pages`` schema) and commit a new version."""
         version = self.latest_version()
-        pages, ids = self.merged(fetches, version)
-        return self.table.commit({"fetch_ids": ids, "pages": pages}, version)
+        new = (version or 0) + 1
+        old = {(k, p): (v, has) for k, p, v, has in self.manifest(version)}
+        batch = fetches.select(*pg.PAGE_COLUMNS).filter(F.col("url").isNotNull()).select(
+            "*", pg.page_kind(F.col("url"), self.scheme).alias("kind"),
+            page_period(F.col("url"), self.scheme).alias("period"))
+        # The partitions a batch touches are few (kinds x periods), so this list is small.
+        touched = {(r["kind"], r["period"]) for r in batch.select(*PART_COLUMNS).distinct().collect()}
+        carried = [(k, p, v, has) for (k, p), (v, has) in old.items() if (k, p) in touched]
+        old_pages = self._read("data", PAGES_SCHEMA, carried).select(*pg.PAGE_COLUMNS)
+        ids = (self._read("ids", IDS_SCHEMA, carried).select("url", "fetch_id")
+               .unionByName(batch.select("url", "fetch_id"))
+               .filter(F.col("fetch_id").isNotNull()).distinct())
+        candidates = old_pages.unionByName(batch.select(*pg.PAGE_COLUMNS))
+        current = pg.latest_usable(candidates, ["url"], pg.PAGE_COLUMNS, salt=self.salt)
+        counts = ids.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))
+
+        def with_parts(df: DataFrame) -> DataFrame:
+            return df.select("*", pg.page_kind(F.col("url"), self.scheme).alias("kind"),
+                             page_period(F.col("url"), self.scheme).alias("period"))
+
+        merged = with_parts(current.join(counts, "url", "inner").select(*STORE_COLUMNS))
+        (with_parts(ids).write.mode("overwrite").partitionBy(*PART_COLUMNS)
+         .parquet(f"{self.root}/ids/v={new:08d}"))
+        (merged.write.mode("overwrite").partitionBy(*PART_COLUMNS)
+         .parquet(f"{self.root}/data/v={new:08d}"))
+
+        def written(dataset: str, k: str, p: str) -> bool:
+            return fs.exists(self.spark, f"{self.root}/{dataset}/v={new:08d}/kind={k}/period={p}")
+
+        rows = []
+        for (k, p), (v, has) in old.items():
+            if (k, p) not in touched:
+                rows.append((k, p, v, has))
+        for k, p in touched:
+            if written("ids", k, p):
+                rows.append((k, p, new, written("data", k, p)))
+            elif (k, p) in old:
+                rows.append((k, p, *old[(k, p)]))
+        manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
+        manifest.coalesce(1).write.mode("overwrite").json(self._manifest_dir(new))
+        fs.write_marker(self.spark, f"{self._manifest_dir(new)}/_COMMITTED", str(new))
+        return new

@@ -37,9 +37,37 @@ def test_uncommitted_version_is_ignored(spark, sf001, work_dir):
     store = PageStore(spark, f"{work_dir}/store")
     pages = read_fetched_pages(spark, f"{sf001}/fetched_pages.parquet")
     store.upsert(pages.limit(5))
-    pages.limit(1).write.parquet(f"{work_dir}/store/v=00000002/pages")
-    assert not fs.exists(spark, f"{work_dir}/store/v=00000002/_COMMITTED")
+    before = rows(store.read())
+    spark.createDataFrame([("house_vote", "1999", 2, True)], "kind string, period string, version long, "
+                          "has_pages boolean").write.json(f"{work_dir}/store/manifest/v=00000002")
+    assert not fs.exists(spark, f"{work_dir}/store/manifest/v=00000002/_COMMITTED")
     assert store.latest_version() == 1
+    assert rows(store.read()) == before
+
+
+def test_upsert_rewrites_only_touched_partitions(spark, sf001, work_dir):
+    pages = read_fetched_pages(spark, f"{sf001}/fetched_pages.parquet")
+    store = PageStore(spark, f"{work_dir}/store")
+    store.upsert(pages)
+    first = {(k, p): v for k, p, v, _ in store.manifest(1)}
+    roster = pages.filter(F.col("url").endswith("senators_cfm.xml"))
+    store.upsert(roster)
+    second = {(k, p): v for k, p, v, _ in store.manifest(2)}
+    assert set(first) == set(second)
+    assert {key for key, v in second.items() if v == 2} == {("senate_roster", "all")}
+
+
+def test_failed_fetches_count_once_a_page_arrives(spark, work_dir):
+    from pages_fixture import house_url, house_vote_page, fetches
+
+    url = house_url(2024, 9)
+    page = house_vote_page([("Democratic", 1, 0, 0, 0)], [])
+    store = PageStore(spark, f"{work_dir}/store")
+    store.upsert(fetches(spark, [(1, url, 0, 404, None)]))
+    assert store.read().count() == 0
+    store.upsert(fetches(spark, [(2, url, 1, 200, page)]))
+    got = store.read().collect()
+    assert [(r["fetch_id"], r["fetches"]) for r in got] == [(2, 2)]
 
 
 def test_reports_over_the_store_equal_reports_over_the_log(spark, sf001, work_dir):
