@@ -106,15 +106,31 @@ class PageStore:
         """The current table (url, fetch_id, fetched_at, http_status, html, fetches)."""
         return self.pages(version).select(*STORE_COLUMNS)
 
-    def pages(self, version: int | None = None) -> DataFrame:
+    def pages(self, version: int | None = None, parts: set[tuple[str, str]] | None = None) -> DataFrame:
         """The current pages with ``kind`` and ``period`` partition columns.
 
         Used as a page log, a job that reads one kind of page
         (``quorum.sources.pages.only_kind``) filters on ``kind`` and reads only that
-        kind's files.
+        kind's files. ``parts`` limits the read to those (kind, period) partitions.
         """
         version = self.latest_version() if version is None else version
-        return self._read("data", PAGES_SCHEMA, self.manifest(version)).drop("v")
+        entries = [e for e in self.manifest(version) if parts is None or (e[0], e[1]) in parts]
+        return self._read("data", PAGES_SCHEMA, entries).drop("v")
+
+    def changed_parts(self, base: int | None, after: int) -> set[tuple[str, str]]:
+        """Partitions whose files differ between two versions (new ones included)."""
+        before = {(k, p): v for k, p, v, _ in self.manifest(base)}
+        return {(k, p) for k, p, v, _ in self.manifest(after) if before.get((k, p)) != v}
+
+    def changed_urls(self, base: int | None, after: int) -> DataFrame:
+        """URLs whose current page differs between two versions, reading only changed partitions."""
+        parts = self.changed_parts(base, after)
+        new = self.pages(after, parts).select("url", "fetch_id")
+        if base is None:
+            return new.select("url")
+        old = self.pages(base, parts).select("url", F.col("fetch_id").alias("_old"))
+        return (new.join(old, "url", "left")
+                .filter(F.col("_old").isNull() | (F.col("_old") != F.col("fetch_id"))).select("url"))
 
     # --- writing -----------------------------------------------------------------
     def upsert(self, fetches: DataFrame) -> int:
