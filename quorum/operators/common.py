@@ -27,5 +27,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     from quorum.session import new_work_dir
 
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

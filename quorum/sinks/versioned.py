@@ -4,8 +4,8 @@ A table is a folder of versions ``v=<n>``; each version holds one or more named
 Parquet datasets and counts only once its ``_COMMITTED`` marker exists. Writers
 always produce a whole new version from the previous one plus their changes, so
 readers see either the old or the new state, and a writer that dies mid-way
-leaves the last committed version in force (its partial folder is overwritten
-by the next attempt).
+leaves the last committed version in force; its partial folder is left alone
+and the next attempt takes a fresh version number.
 """
 
 from __future__ import annotations
@@ -46,12 +46,21 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(f"{self._dir(version)}/{name}")
 
+    def _next_version(self) -> int:
+        """One past every version folder present, committed or not."""
+        seen = [0] + [int(m.group(1)) for m in map(_VERSION.match, fs.list_dirs(self.spark, self.root)) if m]
+        return max(seen) + 1
+
     def commit(self, frames: dict[str, DataFrame], base_version: int | None) -> int:
-        """Write ``frames`` as version ``base_version + 1`` and mark it committed."""
-        version = (base_version or 0) + 1
+        """Write ``frames`` as a new version after ``base_version`` and mark it committed.
+
+        The new version takes a number no folder has used, so a folder left by a run
+        that died is never written over.
+        """
+        version = max((base_version or 0) + 1, self._next_version())
         target = self._dir(version)
         for name, df in frames.items():
-            writer = df.select(*self.schemas[name].fieldNames()).write.mode("overwrite")
+            writer = df.select(*self.schemas[name].fieldNames()).write
             if self.partition_by.get(name):
                 writer = writer.partitionBy(*self.partition_by[name])
             writer.parquet(f"{target}/{name}")

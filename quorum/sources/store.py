@@ -7,7 +7,8 @@ Layout under ``root``:
 * ``ids/v=<n>/kind=<kind>/period=<period>/`` holds the distinct fetch ids seen for
   that partition's URLs, which keeps counts exact when fetches are delivered again;
 * ``manifest/v=<n>/`` lists, for every partition, the version whose files hold it,
-  and counts only once its ``_COMMITTED`` marker exists.
+  and counts only once its ``_COMMITTED`` marker exists. Version numbers are never
+  reused, so nothing is ever written over.
 
 A partition is a page kind plus a period (the year of a House vote, the Congress
 of a Senate vote, one period for each roster), so a batch of new fetches touches
@@ -78,6 +79,17 @@ class PageStore:
                 versions.append(int(m.group(1)))
         return max(versions) if versions else None
 
+    def _next_version(self) -> int:
+        """One past every version folder present, committed or left by a run that died,
+        so a new version never writes into an existing folder."""
+        seen = [0]
+        for dataset in ("manifest", "data", "ids"):
+            for name in fs.list_dirs(self.spark, f"{self.root}/{dataset}"):
+                m = _VERSION.match(name)
+                if m:
+                    seen.append(int(m.group(1)))
+        return max(seen) + 1
+
     def manifest(self, version: int | None) -> list[tuple[str, str, int, bool]]:
         """(kind, period, version holding it, whether it has usable pages) per partition.
 
@@ -136,7 +148,7 @@ class PageStore:
     def upsert(self, fetches: DataFrame) -> int:
         """Merge a batch of fetches (the ``fetched_pages`` schema) and commit a new version."""
         version = self.latest_version()
-        new = (version or 0) + 1
+        new = self._next_version()
         old = {(k, p): (v, has) for k, p, v, has in self.manifest(version)}
         batch = fetches.select(*pg.PAGE_COLUMNS).filter(F.col("url").isNotNull()).select(
             "*", pg.page_kind(F.col("url"), self.scheme).alias("kind"),
@@ -157,9 +169,9 @@ class PageStore:
                              page_period(F.col("url"), self.scheme).alias("period"))
 
         merged = with_parts(current.join(counts, "url", "inner").select(*STORE_COLUMNS))
-        (with_parts(ids).write.mode("overwrite").partitionBy(*PART_COLUMNS)
+        (with_parts(ids).write.partitionBy(*PART_COLUMNS)
          .parquet(f"{self.root}/ids/v={new:08d}"))
-        (merged.write.mode("overwrite").partitionBy(*PART_COLUMNS)
+        (merged.write.partitionBy(*PART_COLUMNS)
          .parquet(f"{self.root}/data/v={new:08d}"))
 
         def written(dataset: str, k: str, p: str) -> bool:
@@ -175,6 +187,6 @@ class PageStore:
             elif (k, p) in old:
                 rows.append((k, p, *old[(k, p)]))
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
-        manifest.coalesce(1).write.mode("overwrite").json(self._manifest_dir(new))
+        manifest.coalesce(1).write.json(self._manifest_dir(new))
         fs.write_marker(self.spark, f"{self._manifest_dir(new)}/_COMMITTED", str(new))
         return new

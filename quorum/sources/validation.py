@@ -45,5 +45,5 @@ def page_validation(pages: DataFrame, scheme: pg.UrlScheme = pg.DEFAULT_SCHEME)
 
 
 def quarantine_pages(validation: DataFrame, path: str) -> None:
-    """Write the fetches that have an issue to a quarantine table (Parquet)."""
-    validation.filter(F.col("issue").isNotNull()).write.mode("overwrite").parquet(path)
+    """Write the fetches that have an issue to a new quarantine table (Parquet) at ``path``."""
+    validation.filter(F.col("issue").isNotNull()).write.parquet(path)
