@@ -77,19 +77,21 @@ def approx_members_per_congress(pos: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("id", rsd).cast("double").alias("members_est"))
 
 
-def party_sides(pos: DataFrame) -> DataFrame:
-    """Per vote and party: 'Yes' if its Yes ballots outnumber its No ballots, 'No' if fewer."""
-    tallies = pos.filter(F.col("party").isNotNull()).groupBy("chamber", "vote_key", "party").agg(
-        F.count_if(F.col("position") == "Yes").alias("y"),
-        F.count_if(F.col("position") == "No").alias("n"))
-    side = F.when(F.col("y") > F.col("n"), F.lit("Yes")).when(F.col("y") < F.col("n"), F.lit("No"))
-    return tallies.select("chamber", "vote_key", "party", side.alias("side")).filter(F.col("side").isNotNull())
-
-
 def member_party_loyalty(pos: DataFrame) -> DataFrame:
-    voted = pos.filter(F.col("position").isin("Yes", "No"))
-    joined = voted.join(party_sides(pos), ["chamber", "vote_key", "party"], "inner")
-    return (joined.groupBy("chamber", "id").agg(
+    """How often each member votes with the majority side of their own party.
+
+    The party's side is computed with a window over (chamber, vote, party) rather
+    than a join back to a side table, so the ballots are shuffled once for the
+    sides and once for the per-member totals. A window group is one party's
+    ballots on one vote.
+    """
+    w = Window.partitionBy("chamber", "vote_key", "party")
+    y = F.count_if(F.col("position") == "Yes").over(w)
+    n = F.count_if(F.col("position") == "No").over(w)
+    side = F.when(y > n, F.lit("Yes")).when(y < n, F.lit("No"))
+    sided = (pos.filter(F.col("party").isNotNull()).withColumn("side", side)
+             .filter(F.col("position").isin("Yes", "No") & F.col("side").isNotNull()))
+    return (sided.groupBy("chamber", "id").agg(
         F.count(F.lit(1)).alias("counted"),
         F.count_if(F.col("position") == F.col("side")).alias("with_party"))
         .withColumn("loyalty", F.col("with_party") / F.col("counted")))
