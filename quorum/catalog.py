@@ -151,7 +151,7 @@ def house_partisan_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def house_totals_vs_ballots(spark: SparkSession, folder: str) -> DataFrame:
     p = _plan(spark, folder)
-    return ho.house_totals_vs_ballots(p.house_harmonized, p.house_ballots)
+    return ho.house_totals_vs_ballots(p.house_harmonized, p.house_ballots_by_vote)
 
 
 def roster_miss_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,7 +269,7 @@ def senate_state_delegation_split(spark: SparkSession, folder: str) -> DataFrame
 
 def senate_state_aware_match(spark: SparkSession, folder: str) -> DataFrame:
     p = _plan(spark, folder)
-    return so.senate_state_aware_match(p.senate_ballots, p.senate_roster)
+    return so.senate_state_aware_match(p.senate_ballots_by_vote, p.senate_roster)
 
 
 # --- outcomes -----------------------------------------------------------------------------

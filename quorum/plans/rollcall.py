@@ -57,8 +57,13 @@ class Rollcall:
 
     @cached_property
     def house_ballots(self) -> DataFrame:
+        """Ballots as parsed, in page order; row-wise reports use them without a shuffle."""
+        return hs.house_ballots(self.house_pages)
+
+    @cached_property
+    def house_ballots_by_vote(self) -> DataFrame:
         """Ballots hashed by vote once; every later per-vote step reuses this partitioning."""
-        return hs.house_ballots(self.house_pages).repartition("vote_key")
+        return self.house_ballots.repartition("vote_key")
 
     @cached_property
     def house_roster(self) -> DataFrame:
@@ -68,7 +73,7 @@ class Rollcall:
 
     @cached_property
     def house_enriched(self) -> DataFrame:
-        return ho.house_enrich(self.house_ballots, self.house_roster, self.max_roster_rows)
+        return ho.house_enrich(self.house_ballots_by_vote, self.house_roster, self.max_roster_rows)
 
     @cached_property
     def house_roll_call(self) -> DataFrame:
@@ -127,9 +132,14 @@ class Rollcall:
 
     @cached_property
     def senate_ballots(self) -> DataFrame:
+        """Ballot lines as parsed, in page order."""
+        return ss.senate_ballots(self.senate_available)
+
+    @cached_property
+    def senate_ballots_by_vote(self) -> DataFrame:
         """Ballots hashed by vote once; dedup, tallies, pivot, order and the winner join
         all reuse this partitioning instead of shuffling again."""
-        return ss.senate_ballots(self.senate_available).repartition("vote_key")
+        return self.senate_ballots.repartition("vote_key")
 
     @cached_property
     def senate_roster(self) -> DataFrame:
@@ -139,7 +149,7 @@ class Rollcall:
 
     @cached_property
     def senate_enriched(self) -> DataFrame:
-        return so.senate_enrich(self.senate_ballots, self.senate_roster, self.max_roster_rows)
+        return so.senate_enrich(self.senate_ballots_by_vote, self.senate_roster, self.max_roster_rows)
 
     @cached_property
     def senate_deduped(self) -> DataFrame:
@@ -169,7 +179,7 @@ class Rollcall:
     @cached_property
     def positions(self) -> DataFrame:
         """One row per chamber, vote and member: the member's position and party."""
-        return mb.positions(self.house_ballots, self.senate_deduped)
+        return mb.positions(self.house_ballots_by_vote, self.senate_deduped)
 
     def release(self) -> None:
         """Drop the cached roster tables (call when a long-lived process is done with a plan)."""
