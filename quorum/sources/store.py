@@ -169,9 +169,12 @@ class PageStore:
                              page_period(F.col("url"), self.scheme).alias("period"))
 
         merged = with_parts(current.join(counts, "url", "inner").select(*STORE_COLUMNS))
-        (with_parts(ids).write.partitionBy(*PART_COLUMNS)
+        # Range-partitioning by (kind, period, url) gives each task a contiguous slice
+        # of one or two partitions, so a version writes about one file per task rather
+        # than one file per task and partition.
+        (with_parts(ids).repartitionByRange(*PART_COLUMNS, "url").write.partitionBy(*PART_COLUMNS)
          .parquet(f"{self.root}/ids/v={new:08d}"))
-        (merged.write.partitionBy(*PART_COLUMNS)
+        (merged.repartitionByRange(*PART_COLUMNS, "url").write.partitionBy(*PART_COLUMNS)
          .parquet(f"{self.root}/data/v={new:08d}"))
 
         def written(dataset: str, k: str, p: str) -> bool:
