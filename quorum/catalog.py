@@ -335,8 +335,9 @@ def house_rollcall_job(spark: SparkSession, folder: str) -> DataFrame:
     from quorum.plans import jobs
     from quorum.session import new_work_dir
 
-    out = jobs.run_chamber_job(spark, load_tables(spark, folder), "house",
-                               rebase=_rebase_under(new_work_dir(spark, "house-job")))
+    work = new_work_dir(spark, "house-job")
+    out = jobs.run_chamber_job(spark, load_tables(spark, folder), "house", rebase=_rebase_under(work))
+    jobs.write_job_reports(out, f"{work}/reports")
     return out.roll_call
 
 
@@ -344,8 +345,9 @@ def senate_rollcall_job(spark: SparkSession, folder: str) -> DataFrame:
     from quorum.plans import jobs
     from quorum.session import new_work_dir
 
-    out = jobs.run_chamber_job(spark, load_tables(spark, folder), "senate",
-                               rebase=_rebase_under(new_work_dir(spark, "senate-job")))
+    work = new_work_dir(spark, "senate-job")
+    out = jobs.run_chamber_job(spark, load_tables(spark, folder), "senate", rebase=_rebase_under(work))
+    jobs.write_job_reports(out, f"{work}/reports")
     return out.roll_call.select("vote_key", "ballot_pos", "roster_pos", "match_tier",
                                 *jobs.SENATE_ROLL_CALL_COLUMNS)
 
@@ -354,8 +356,10 @@ def congress_rollcall_job(spark: SparkSession, folder: str) -> DataFrame:
     from quorum.plans import jobs
     from quorum.session import new_work_dir
 
+    work = new_work_dir(spark, "congress-job")
     rows = jobs.congress_rollcall(load_tables(spark, folder))
-    jobs.write_congress_files(rows, f"{new_work_dir(spark, 'congress-job')}/votes")
+    jobs.write_congress_files(rows, f"{work}/votes")
+    jobs.congress_size_check(rows).write.parquet(f"{work}/size_check")
     return rows.select(*jobs.CONGRESS_COLUMNS)
 
 

@@ -176,3 +176,12 @@ def write_congress_files(rows: DataFrame, folder: str) -> None:
     staged = rows.withColumn("_stem", congress_file_stem(F.col("vote_key")))
     files.write_csv_per_stem(staged, "_stem", ["ballot_pos", "roster_pos"],
                              ["name", "vote", "cleaned_name", "member_id"], folder)
+
+
+def write_job_reports(out: ChamberOutputs, folder: str) -> None:
+    """Write a chamber job's headline, headcount check and (Senate) unmatched ballots
+    as Parquet tables under ``folder``."""
+    out.headline.write.parquet(f"{folder}/headline")
+    out.headcount.write.parquet(f"{folder}/headcount")
+    if out.unmatched is not None:
+        out.unmatched.write.parquet(f"{folder}/unmatched")
