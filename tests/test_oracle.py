@@ -28,7 +28,10 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["house_ballots", "senate_enrich", "house_partisan_summary",
-                                  "senate_partisan_summary", "headcount_check", "rollcall_manifest"])
+                                  "senate_partisan_summary", "headcount_check", "rollcall_manifest",
+                                  "house_roster", "senate_roster", "missing_pages_backlog", "page_validation",
+                                  "member_vote_record", "member_party_loyalty", "crawl_run_freshness",
+                                  "roster_changes", "refetch_ballot_changes", "congress_rollcall_job"])
 def test_matches_reference_sql_on_odd_tables(spark, data_dir, name):
     folder = f"{data_dir}/odd"
     df = getattr(catalog, name)(spark, folder)
