@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quorum.llm import byte_bpe, exact_dedup, token_counts, toxicity
+from quorum.llm import byte_bpe, exact_dedup, length_buckets, minhash, near_dedup, packed_ids, token_counts, toxicity, warc
 from quorum.llm.common import prepare_workers, read_table, text_or_empty
+from quorum.operators.common import stored
+from quorum.session import new_work_dir
 
 TOKEN_LIMIT = 512
 HELD_OUT = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3) == 1  # these labels are kept for testing
@@ -50,3 +53,37 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(docs, read_table(spark, folder, "labels").filter(~HELD_OUT))
     scores = docs.select("doc_id", HELD_OUT.alias("held_out"), model.score("text").alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives and read the records back."""
+    prepare_workers(spark)
+    records = warc.plan_records(read_table(spark, folder, "pages"))
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    archives = stored(warc.write_archives(records, new_work_dir(spark, "archives"), date), "archive-list")
+    return warc.read_archives(archives)
+
+
+def packed_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids in packed rows, and say where each part lies."""
+    prepare_workers(spark)
+    return packed_ids.pack_documents(read_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.tiktoken"),
+                                     new_work_dir(spark, "packed-ids"))
+
+
+def length_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch every document with others of similar length."""
+    prepare_workers(spark)
+    return length_buckets.bucket_batches(read_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document, and compare it with an edited copy and with the next document."""
+    prepare_workers(spark)
+    return minhash.compare_with_next(read_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of which."""
+    prepare_workers(spark)
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
