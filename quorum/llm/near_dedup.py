@@ -5,11 +5,11 @@ smallest hash as its number of leading zeros and the bits that follow (the manti
 Bands of registers propose candidates, and the registers estimate their Jaccard
 similarity, corrected for chance collisions. Only full shingle sets confirm a link.
 
-Texts with the same shingle set are one class and take part once. The work then goes in
-two steps, so that a large group of near copies doesn't need all its pairs: each band's
-members are first joined by a spanning forest of their likeliest pairs; afterwards only
-pairs between different components are looked at, all of them. A band's members are cut
-into tiles, and each pair of tiles is a group of its own.
+Texts with the same shingle set are one class and take part once. The members of a band
+are cut into tiles, and each pair of tiles is a group of its own, so no group grows with
+the data. Pairs never become rows: a group first names the partners that look similar for
+each member, then gets the full sets of those alone, and gives links that join what isn't
+joined yet. Every likely pair is either joined already or compared on full sets.
 
 With 32 bands of 4 registers, a pair at the threshold shares no band once in 200,000
 times. Null and empty texts have no shingles and are linked with nothing. Rows that share
@@ -26,14 +26,14 @@ from pyspark.sql.functions import arrow_udf
 from xxhash import xxh3_128_digest
 
 from quorum.llm.common import text_or_empty
-from quorum.llm.shingles import components, mixed, shingle_hashes, verified_links
+from quorum.llm.shingles import SIMILAR_PERCENT, components, mixed, shingle_hashes, shingle_sets
 from quorum.operators.common import stored
 
 BUCKET_BITS, BANDS = 7, 32
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 26
 LIKELY = 0.6  # estimates from here on are verified: four standard deviations below the threshold
-TILE = 2_000  # members of a band that are compared at once, about
+TILE, TILE_SHINGLES = 2_000, 2_000_000  # members of a band, and shingles in them, that a tile holds, about
 SKETCH = "struct<n_shingles:long,shingle_set:binary,registers:binary>"
 
 
@@ -97,71 +97,70 @@ def estimated_jaccard(one: np.ndarray, many: np.ndarray, size: int, sizes: np.nd
     return np.maximum(0, equal - chance) / np.maximum(1, used)
 
 
-def likely_pairs(members: DataFrame, forest: bool) -> DataFrame:
-    """Pairs a < b that share a band and look similar: band, a, b, more.
+def likely_partners(members: DataFrame) -> DataFrame:
+    """For each member that looks similar to others of its group, who they are: band, one, other, id, partners.
 
-    ``members``: band, one, other (the pair of tiles), tile, id, component, n_shingles, registers. Pairs within
-    a component are left out. A pair comes from its first common band alone. With
-    ``forest``, a spanning forest of the likeliest pairs stands for each group, and
-    ``more`` tells that it had others.
+    ``members``: band, one, other (the pair of tiles), tile, id, n_shingles, registers. A
+    pair is named once, by its first common band.
     """
     def compare(table: pa.Table) -> pa.Table:
-        ids, component, sizes = (table[c].to_numpy() for c in ("id", "component", "n_shingles"))
-        tile, own = table["tile"].to_numpy(), table["band"][0].as_py()
+        ids, sizes, tile = (table[c].to_numpy() for c in ("id", "n_shingles", "tile"))
         matrix = as_matrix(table["registers"])
         keys = band_hashes(matrix)
-        place = int(np.flatnonzero(keys[0] == own)[0])
+        place = int(np.flatnonzero(keys[0] == table["band"][0].as_py())[0])
         across = table["one"][0].as_py() != table["other"][0].as_py()
-        found = [(np.zeros(0), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        named, partners = np.zeros(len(ids), dtype=bool), [np.zeros(0, dtype=np.int64)] * len(ids)
         for i in range(len(ids) - 1):
-            j = np.arange(i + 1, len(ids))
-            j = j[component[j] != component[i]]
+            fit = 100 * np.minimum(sizes[i], sizes[i + 1:]) >= SIMILAR_PERCENT * np.maximum(sizes[i], sizes[i + 1:])
             if across:
-                j = j[tile[j] != tile[i]]
-            j = j[(100 * np.minimum(sizes[i], sizes[j]) >= 75 * np.maximum(sizes[i], sizes[j]))]
+                fit &= tile[i + 1:] != tile[i]
+            j = i + 1 + np.flatnonzero(fit)
             if place and len(j):
                 j = j[~((keys[j, :place] == keys[i, :place]) & (keys[i, :place] != 0)).any(axis=1)]
             if len(j):
-                likeness = estimated_jaccard(matrix[i], matrix[j], sizes[i], sizes[j])
-                j, likeness = j[likeness >= LIKELY], likeness[likeness >= LIKELY]
-                found.append((likeness, np.full(len(j), i), j))
-        likeness, left, right = map(np.concatenate, zip(*found, strict=True))
-        total = len(left)
-        if forest and total:
-            order = np.argsort(-likeness, kind="stable")
-            chosen = spanning_forest(left[order].tolist(), right[order].tolist(), len(ids))
-            left, right = left[order][chosen], right[order][chosen]
-        a, b = ids[left], ids[right]
-        return pa.table({"band": np.full(len(a), own), "a": np.minimum(a, b), "b": np.maximum(a, b), "more": np.full(len(a), total > len(a))})
-
-    return members.groupBy("band", "one", "other").applyInArrow(compare, "band long, a long, b long, more boolean")
-
-
-def spanning_forest(left: list[int], right: list[int], size: int) -> list[int]:
-    """Which of the pairs join two trees, taken in order."""
-    parent, chosen = [*range(size)], []
-    for k, (a, b) in enumerate(zip(left, right, strict=True)):
-        while parent[a] != a:
-            parent[a] = a = parent[parent[a]]
-        while parent[b] != b:
-            parent[b] = b = parent[parent[b]]
-        if a != b:
-            parent[b] = a
-            chosen.append(k)
-            if len(chosen) == size - 1:
-                break
-    return chosen
-
-
-def tiled(members: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The members (band, id, component) of the groups (band, size), for each pair of tiles they are in, with their sketches."""
-    tiles = F.ceil(F.col("size") / TILE)
-    tile = F.pmod(F.xxhash64("id"), F.col("tiles"))
-    return (members.join(groups, "band").withColumn("tiles", tiles).withColumn("tile", tile)
+                j = j[estimated_jaccard(matrix[i], matrix[j], sizes[i], sizes[j]) >= LIKELY]
+            if len(j):
+                partners[i] = ids[j]
+                named[i] = named[j] = True
+        group = [pa.array([table[c][0].as_py()] * int(named.sum()), pa.int64()) for c in ("band", "one", "other")]
+        return pa.table([*group, pa.array(ids[named]), pa.array([p for p, n in zip(partners, named, strict=True) if n], pa.list_(pa.int64()))],
+                        names=["band", "one", "other", "id", "partners"])
+
+    return members.groupBy("band", "one", "other").applyInArrow(compare, "band long, one long, other long, id long, partners array<long>")
+
+
+def confirmed_links(named: DataFrame) -> DataFrame:
+    """Links a, b of each group that connect all its similar texts. ``named``: band, one, other, id, partners, shingles."""
+    def confirm(table: pa.Table) -> pa.Table:
+        sets = {i: x.values.to_numpy() for i, x in zip(table["id"].to_pylist(), table["shingles"], strict=True)}
+        root, links = {i: i for i in sets}, []
+
+        def find(x: int) -> int:
+            while root[x] != x:
+                root[x] = x = root[root[x]]
+            return x
+
+        for a, partners in zip(table["id"].to_pylist(), table["partners"].to_pylist(), strict=True):
+            for b in partners:
+                if find(a) != find(b):
+                    shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                    if 100 * shared >= SIMILAR_PERCENT * (len(sets[a]) + len(sets[b]) - shared):
+                        root[find(b)] = find(a)
+                        links.append((a, b))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return named.groupBy("band", "one", "other").applyInArrow(confirm, "a long, b long")
+
+
+def tiled(banded: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The members (band, id, n_shingles) of bands that have several, for each pair of tiles they are in, with their registers."""
+    tiles = F.ceil(F.greatest(F.count("*") / TILE, F.sum("n_shingles") / TILE_SHINGLES))
+    groups = banded.groupBy("band").agg(F.count("*").alias("size"), tiles.alias("tiles")).filter("size > 1")
+    return (banded.join(groups, "band").withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")))
             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-            .join(sketches, "id")
+            .join(sketches.select("id", "registers"), "id")
             .select("band", F.least("tile", "with").alias("one"), F.greatest("tile", "with").alias("other"),
-                    "tile", "id", "component", "n_shingles", "registers"))
+                    "tile", "id", "n_shingles", "registers"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -170,21 +169,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = prints.filter("shingle_set IS NOT NULL").groupBy("shingle_set").agg(F.min("doc_id").alias("id"))
     sketches = prints.join(classes.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi").select(
         F.col("doc_id").alias("id"), "n_shingles", "registers")
-    banded = stored(sketches.select("id", F.explode(bands("registers")).alias("band")), "bands")
-    groups = stored(banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1"), "band-groups")
-    alone = banded.withColumn("component", F.col("id"))
-    first = stored(likely_pairs(tiled(alone, groups, sketches), forest=True), "forest")
-    links = verified_links(docs, first.select("a", "b").distinct())
-    found = stored(components(links), "components")
-    open_bands = first.filter("more").select("band").distinct()
-    labelled = banded.join(open_bands, "band", "left_semi").join(found, "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component"))
-    mixed_groups = labelled.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).filter(
-        "low <> high").select("band", "size")
-    rest = stored(likely_pairs(tiled(labelled, mixed_groups, sketches), forest=False).select("a", "b"), "other-pairs")
-    if not rest.isEmpty():
-        more = verified_links(docs, rest.distinct())
-        found = stored(components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)), "components")
+    banded = stored(sketches.select("id", "n_shingles", F.explode(bands("registers")).alias("band")), "bands")
+    named = stored(likely_partners(tiled(banded, sketches)), "partners")
+    sets = shingle_sets(docs, named.select("id").distinct())
+    found = components(confirmed_links(named.join(sets, "id")))
     labels = classes.join(found, "id", "left").select(
         F.col("shingle_set").alias("own_set"), F.coalesce("component", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")

@@ -42,16 +42,20 @@ def shingle_hashes(text: str) -> np.ndarray:
     return mixed(total)
 
 
-def verified_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose full shingle sets are similar enough."""
+def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The full shingle sets, in order, of the documents that ``ids`` (id) names: id, shingles."""
     @arrow_udf("array<long>")
     def sets(texts: pa.Array) -> pa.Array:
         return pa.array([np.unique(shingle_hashes(x.as_py())).view(np.int64) for x in texts], pa.list_(pa.int64()))
 
     docs = docs.select("doc_id", "text")
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    known = stored(docs.join(bounded_broadcast(ids, BROADCAST_IDS), docs["doc_id"] == F.col("id"), "left_semi")
-                   .select(F.col("doc_id").alias("id"), sets(text_or_empty("text")).alias("own")), "shingle-sets")
+    return stored(docs.join(bounded_broadcast(ids, BROADCAST_IDS), docs["doc_id"] == F.col("id"), "left_semi")
+                  .select(F.col("doc_id").alias("id"), sets(text_or_empty("text")).alias("shingles")), "shingle-sets")
+
+
+def verified_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose full shingle sets are similar enough."""
+    known = shingle_sets(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
     both = pairs.join(known.toDF("a", "own_a"), "a").join(known.toDF("b", "own_b"), "b")
     shared = F.size(F.array_intersect("own_a", "own_b"))
     union = F.size("own_a") + F.size("own_b") - shared
