@@ -59,7 +59,7 @@ def verified_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     both = pairs.join(known.toDF("a", "own_a"), "a").join(known.toDF("b", "own_b"), "b")
     shared = F.size(F.array_intersect("own_a", "own_b"))
     union = F.size("own_a") + F.size("own_b") - shared
-    return both.filter(100 * shared >= SIMILAR_PERCENT * union).select("a", "b")
+    return both.filter((union > 0) & (100 * shared >= SIMILAR_PERCENT * union)).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
