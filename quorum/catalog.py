@@ -33,8 +33,11 @@ def rollcall_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def manifest_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests that cannot name a vote, written to a quarantine table."""
+    from quorum.operators.common import stored
+
     _, bad = mf.manifest_validation(load_tables(spark, folder).manifest)
-    return bad
+    return stored(bad, "request-quarantine")
 
 
 def missing_pages_backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,14 +305,13 @@ def headcount_check(spark: SparkSession, folder: str) -> DataFrame:
 # --- page store and validation ------------------------------------------------------
 
 def page_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the whole fetch log into a fresh keyed page store, apply it again, read it back."""
+    """Upsert the whole fetch log into a fresh keyed page store and read it back."""
     from quorum.session import new_work_dir
     from quorum.sources.store import PageStore
 
     fetches = load_tables(spark, folder).pages
     store = PageStore(spark, new_work_dir(spark, "page-store"))
     store.upsert(fetches)
-    store.upsert(fetches)
     return store.read()
 
 

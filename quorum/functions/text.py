@@ -140,8 +140,9 @@ _FOLD_FROM, _FOLD_TO = _fold_table()
 
 
 def fold_diacritics(c: Column) -> Column:
-    """Strip diacritics from Latin letters ('é' -> 'e', 'ñ' -> 'n', 'ß' -> 'ss')."""
-    folded = F.translate(c, _FOLD_FROM, _FOLD_TO)
+    """Strip diacritics from Latin letters ('é' -> 'e', 'ñ' -> 'n', 'ß' -> 'ss'), whether
+    they are part of the character or follow it as combining marks."""
+    folded = F.regexp_replace(F.translate(c, _FOLD_FROM, _FOLD_TO), r"(?<=[A-Za-z])\p{M}+", "")
     return reduce(lambda acc, kv: F.replace(acc, F.lit(kv[0]), F.lit(kv[1])),
                   _MULTI_FOLDS.items(), folded)
 

@@ -186,7 +186,7 @@ def member_pair_agreement(pos: DataFrame, min_common: int = 10, tiles: int | Non
 
 # --- connected groups of strongly agreeing members -----------------------------
 
-def similarity_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def similarity_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every (chamber, id) with the smallest id reachable through ``edges``.
 
     Min-label propagation over both edge directions, with a pointer-jumping step
@@ -199,7 +199,8 @@ def similarity_components(nodes: DataFrame, edges: DataFrame, max_iterations: in
                   .unionByName(kept.select("chamber", F.col("id_b").alias("src"), F.col("id_a").alias("dst"))),
                   "bloc-edges-both")
     labels = stored(nodes.select("chamber", "id", F.col("id").alias("label")).distinct(), "bloc-labels")
-    for _ in range(max_iterations):
+    changed = 1
+    while changed:
         proposals = (both.join(labels.withColumnRenamed("id", "src"), ["chamber", "src"])
                      .select("chamber", F.col("dst").alias("id"), "label"))
         merged = (labels.unionByName(proposals).groupBy("chamber", "id")
@@ -212,8 +213,6 @@ def similarity_components(nodes: DataFrame, edges: DataFrame, max_iterations: in
         changed = (new.alias("n").join(labels.alias("o"), ["chamber", "id"])
                    .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = new
-        if changed == 0:
-            break
     sizes = labels.groupBy("chamber", "label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes, ["chamber", "label"])
             .select("chamber", "id", F.col("label").alias("component"), "size"))

@@ -70,7 +70,7 @@ def enabled_targets(targets: DataFrame, chamber: str) -> list[Target]:
     """The enabled export targets serving ``chamber``; a small configuration table."""
     rows = (targets.filter(F.col("enabled") & F.col("base_uri").isNotNull())
             .select("target_name", mf.clean_chamber(F.col("chamber")).alias("c"), "base_uri", "formats")
-            .filter(F.col("c").isin(chamber, "any")).limit(10_000).collect())
+            .filter(F.col("c").isin(chamber, "any")).collect())
     out = []
     for r in rows:
         formats = tuple(dict.fromkeys(f for f in (r["formats"] or []) if f in ("csv", "json")))

@@ -16,6 +16,8 @@ no single reducer receives every task's copy of a hot URL.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,16 +93,19 @@ def page_kind(url: Column, scheme: UrlScheme = DEFAULT_SCHEME) -> Column:
 
 
 def vote_key_from_url(url: Column, scheme: UrlScheme = DEFAULT_SCHEME) -> Column:
-    """``house_vote_{year}_vote_{n:03}`` or ``senate_vote_{c}_{s}_vote_{n:05}``; null otherwise."""
-    h = scheme.house_vote_pattern
-    s = scheme.senate_vote_pattern
-    house = house_vote_key(F.regexp_extract(url, h, 1).cast("int"),
-                           F.regexp_extract(url, h, 2).cast("int"))
-    senate = senate_vote_key(F.regexp_extract(url, s, 2).cast("int"),
-                             F.regexp_extract(url, s, 3).cast("int"),
-                             F.regexp_extract(url, s, 4).cast("int"))
-    return (F.when(url.rlike(h), house)
-            .when(url.rlike(s), senate))
+    """``house_vote_{year}_vote_{n:03}`` or ``senate_vote_{c}_{s}_vote_{n:05}``; null otherwise,
+    and for numbers too large to name a vote."""
+    h, s = scheme.house_vote_pattern, scheme.senate_vote_pattern
+
+    def numbers(pattern: str, *groups: int) -> list[Column]:
+        return [F.regexp_extract(url, pattern, g).try_cast("int") for g in groups]
+
+    def known(parts: list[Column]) -> Column:
+        return reduce(and_, [p.isNotNull() for p in parts])
+
+    house, senate = numbers(h, 1, 2), numbers(s, 2, 3, 4)
+    return (F.when(url.rlike(h) & known(house), house_vote_key(*house))
+            .when(url.rlike(s) & known(senate), senate_vote_key(*senate)))
 
 
 def is_usable(pages: DataFrame | None = None) -> Column:
@@ -157,28 +162,14 @@ def current_pages(pages: DataFrame, kind: str | None = None,
     """The current page of every URL (of one ``kind`` if given).
 
     Columns: url, fetch_id, fetched_at, http_status, html, plus vote_key for vote kinds.
+    A vote page is fetched a few times only, so its bodies are shuffled once, by URL.
+    Rosters are fetched on every run and go through salted reducers first.
     """
     src = only_kind(pages, kind, scheme) if kind else pages
-    out = latest_usable(src, ["url"], PAGE_COLUMNS, salt=salt)
-    if kind in (HOUSE_VOTE, SENATE_VOTE):
-        out = out.withColumn("vote_key", vote_key_from_url(F.col("url"), scheme))
-    return out
-
-
-def fetch_counts(pages: DataFrame) -> DataFrame:
-    """Distinct fetch ids per URL, usable or not; exact copies count once.
-
-    ``countDistinct`` plans a (url, fetch_id) pre-aggregation, so the shuffle is
-    keyed by fetch id and a hot URL is spread across reducers.
-    """
-    return pages.groupBy("url").agg(F.countDistinct("fetch_id").alias("fetches"))
-
-
-def page_store(pages: DataFrame, salt: int = 16) -> DataFrame:
-    """One row per URL with a usable fetch: its current page plus its fetch count."""
-    current = latest_usable(pages, ["url"], PAGE_COLUMNS, salt=salt)
-    return (current.join(fetch_counts(pages), "url", "inner")
-            .select("url", "fetch_id", "fetched_at", "http_status", "html", "fetches"))
+    if kind not in (HOUSE_VOTE, SENATE_VOTE):
+        return latest_usable(src, ["url"], PAGE_COLUMNS, salt=salt)
+    key = vote_key_from_url(F.col("url"), scheme)
+    return latest_usable(src.filter(key.isNotNull()), ["url"], PAGE_COLUMNS, salt=1).withColumn("vote_key", key)
 
 
 def html_title(html: Column) -> Column:

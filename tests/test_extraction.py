@@ -112,3 +112,9 @@ def test_bad_pages_do_not_fail(spark):
     assert p.house_roster.count() == 0
     assert p.senate_roster.count() == 0
     assert p.headcount.filter(F.col("counted") == 0).count() == 2
+
+
+def test_urls_with_numbers_too_large_name_no_vote(spark):
+    urls = ["https://clerk.house.example/Votes/202512345678901?Page=2", "https://clerk.house.example/Votes/2025015?Page=2"]
+    got = spark.createDataFrame([(u,) for u in urls], "url string").select(pg.vote_key_from_url(F.col("url"))).collect()
+    assert [r[0] for r in got] == [None, "house_vote_2025_vote_015"]

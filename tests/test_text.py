@@ -28,6 +28,10 @@ def test_fold_is_case_and_accent_invariant(spark):
     assert len(set(one_col(spark, names, tx.ballot_name_key))) == 1
 
 
+def test_fold_removes_combining_marks(spark):
+    assert one_col(spark, ["Luja\u0301n (D-NM)", "\u0130nce", "x\u0323\u0301y"], tx.ballot_name_key) == ["lujan", "ince", "xy"]
+
+
 def test_strip_handles_crlf_and_nbsp(spark):
     assert one_col(spark, ["\r\n  a  b  ", "\tx", "", None], tx.strip) == ["a  b", "x", "", None]
 
