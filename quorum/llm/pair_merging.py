@@ -7,7 +7,7 @@ from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 #: Entries a per-worker cache of pieces may hold before it starts anew.
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 400_000
 
 
 def merge_pairs(size: int, rank: Callable[[int, int, int], int | None]) -> tuple[int, list[int]]:

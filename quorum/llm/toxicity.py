@@ -30,7 +30,7 @@ ORDINARY_TEXTS, ORDINARY_CHARS = 1_000, 20_000  # of them, those that train the
 DICTIONARY_BYTES, TOXIC_WORDS = 65_536, 1_000
 MIN_CONTEXTS, MIN_SHARE, MIN_RATIO = 3, 0.01, 30  # of a toxic word: words it follows, a toxic text, against ordinary texts
 DISTANCES, MOST = 10, 4  # the distances told apart; windows counted at each
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 600_000
 # zstandard looks for no match in a window's last bytes and stores short windows as they are, so each window
 # stands between fixed bytes that both dictionaries hold.
 HEAD, TAIL = b"<<<<the window starts behind this fixed header>>>> ", b" \n\n\n\n\n\n\n\n"
