@@ -111,18 +111,24 @@ def encode(text: str | Column, ranks_path: str) -> Column:
     @arrow_udf("binary")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([ids for some in chunks(texts) for ids in encoder(ranks_path).encode(some)], pa.binary())
+            for some in chunks(texts):  # a result for each chunk keeps little in memory
+                yield pa.array([*encoder(ranks_path).encode(some)], pa.binary())
 
     return token_ids.asNondeterministic()(text_or_empty(text))  # so that it runs once, however often it is used
 
 
+def slices(batch: pa.Array, rows: int = 200) -> Iterator[list]:
+    for i in range(0, len(batch), rows):
+        yield batch.slice(i, rows).to_pylist()
+
+
 def decode(ids: str | Column, ranks_path: str) -> Column:
     """The UTF-8 bytes of the column's token ids; null for null."""
     @arrow_udf("binary")
     def text_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array((None if x is None else decoder(ranks_path).decode(x) for x in batch.to_pylist()),
-                           pa.binary())
+            for some in slices(batch):
+                yield pa.array([None if x is None else decoder(ranks_path).decode(x) for x in some], pa.binary())
 
     return text_bytes(ids)
 
@@ -132,8 +138,8 @@ def token_offsets(ids: str | Column, ranks_path: str) -> Column:
     @arrow_udf("array<long>")
     def ends(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array((None if x is None else decoder(ranks_path).offsets(x) for x in batch.to_pylist()),
-                           pa.list_(pa.int64()))
+            for some in slices(batch):
+                yield pa.array([None if x is None else decoder(ranks_path).offsets(x) for x in some], pa.list_(pa.int64()))
 
     return ends(ids)
 
