@@ -1,8 +1,7 @@
 """Column expressions for page text, names and labels.
 
 Everything here is a ``Column -> Column`` function built from Spark's native
-string functions, so it runs inside whole-stage code generation with no Python
-in the executors.
+string functions, so no Python runs in the executors.
 """
 
 from __future__ import annotations
