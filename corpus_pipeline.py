@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quorum.llm import exact_dedup, length_buckets, near_dedup, toxicity
 from quorum.llm.common import prepare_workers, read_table
-from quorum.llm.queries import HELD_OUT, TOXIC_FROM, tokenizer
+from quorum.llm.queries import TOXIC_FROM, held_out, tokenizer
 from quorum.operators.common import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are likely toxic; the labels in the folder teach what is."""
     prepare_workers(spark)
-    model = toxicity.fit(docs, read_table(spark, folder, "labels").filter(~HELD_OUT))
+    model = toxicity.fit(docs, read_table(spark, folder, "labels").filter(~held_out()))
     return docs.filter(model.score("text") < TOXIC_FROM)
 
 

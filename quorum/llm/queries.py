@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.llm import byte_bpe, exact_dedup, length_buckets, minhash, near_dedup, packed_ids, token_counts, toxicity, warc
@@ -14,10 +14,14 @@ from quorum.operators.common import stored
 from quorum.session import new_work_dir
 
 TOKEN_LIMIT = 512
-HELD_OUT = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3) == 1  # these labels are kept for testing
 TOXIC_FROM = 0.7
 
 
+def held_out() -> Column:
+    """Whether a document's label is kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
 def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -50,8 +54,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learnt from the labels that aren't held out."""
     prepare_workers(spark)
     docs = read_table(spark, folder, "documents")
-    model = toxicity.fit(docs, read_table(spark, folder, "labels").filter(~HELD_OUT))
-    scores = docs.select("doc_id", HELD_OUT.alias("held_out"), model.score("text").alias("score"))
+    model = toxicity.fit(docs, read_table(spark, folder, "labels").filter(~held_out()))
+    scores = docs.select("doc_id", held_out().alias("held_out"), model.score("text").alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
