@@ -2,7 +2,8 @@
 
 Each function takes a session and the folder holding ``fetched_pages``,
 ``vote_manifest`` and ``publish_targets`` (Parquet) and returns one DataFrame
-with the report's published columns. Nothing is collected to the driver.
+with the report's published columns. Only small lists, such as export targets and
+page-store partitions, are collected to the driver.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from quorum.functions.states import state_abbreviation as _abbrev
 from quorum.operators import house as ho
 from quorum.operators import outcome as oc
 from quorum.operators import senate as so
+from quorum.operators.common import stored
 from quorum.plans.rollcall import Rollcall
 from quorum.sources import house as hs
 from quorum.sources import manifest as mf
@@ -34,8 +36,6 @@ def rollcall_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def manifest_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Requests that cannot name a vote, written to a quarantine table."""
-    from quorum.operators.common import stored
-
     _, bad = mf.manifest_validation(load_tables(spark, folder).manifest)
     return stored(bad, "request-quarantine")
 
@@ -170,10 +170,9 @@ def roster_miss_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def party_switchers(spark: SparkSession, folder: str) -> DataFrame:
     b = _plan(spark, folder).house_ballots.filter(F.col("id").isNotNull() & F.col("party").isNotNull())
-    per_vote = b.groupBy("id", "vote_key").agg(F.collect_set(tx.party_letter(F.col("party"))).alias("s"))
-    return (per_vote.groupBy("id")
-            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("s")))).alias("parties"),
-                 F.count(F.lit(1)).alias("votes"))
+    per_party = b.select("id", "vote_key", tx.party_letter(F.col("party")).alias("letter"))
+    return (per_party.groupBy("id")
+            .agg(F.array_sort(F.collect_set("letter")).alias("parties"), F.count_distinct("vote_key").alias("votes"))
             .filter(F.size("parties") >= 2))
 
 
@@ -320,7 +319,7 @@ def page_validation(spark: SparkSession, folder: str) -> DataFrame:
     from quorum.session import new_work_dir
     from quorum.sources.validation import page_validation as validate, quarantine_pages
 
-    result = validate(load_tables(spark, folder).pages)
+    result = stored(validate(load_tables(spark, folder).pages), "page-validation")
     quarantine_pages(result, new_work_dir(spark, "quarantine"))
     return result
 
@@ -359,9 +358,8 @@ def congress_rollcall_job(spark: SparkSession, folder: str) -> DataFrame:
     from quorum.session import new_work_dir
 
     work = new_work_dir(spark, "congress-job")
-    rows = jobs.congress_rollcall(load_tables(spark, folder))
-    jobs.write_congress_files(rows, f"{work}/votes")
-    jobs.congress_size_check(rows).write.parquet(f"{work}/size_check")
+    rows, sizes = jobs.run_congress_job(load_tables(spark, folder), rebase=_rebase_under(work))
+    sizes.write.parquet(f"{work}/size_check")
     return rows.select(*jobs.CONGRESS_COLUMNS)
 
 
@@ -371,9 +369,9 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     from quorum.session import new_work_dir
     from quorum.sinks import files
 
-    out = jobs.run_chamber_job(spark, load_tables(spark, folder), "house", write=False)
+    roll_call = _plan(spark, folder, requested_only=True).house_roll_call
     target = f"{new_work_dir(spark, 'export-csv')}/house"
-    files.write_csv_per_stem(out.roll_call, "vote_key", ["ballot_pos", "Representative", "District"],
+    files.write_csv_per_stem(roll_call, "vote_key", ["ballot_pos", "Representative", "District"],
                              jobs.HOUSE_ROLL_CALL_COLUMNS, target)
     return files.read_csv_per_stem(spark, target, jobs.HOUSE_ROLL_CALL_COLUMNS)
 
@@ -386,9 +384,9 @@ def export_json(spark: SparkSession, folder: str) -> DataFrame:
     from quorum.session import new_work_dir
     from quorum.sinks import files
 
-    out = jobs.run_chamber_job(spark, load_tables(spark, folder), "senate", write=False)
+    roll_call = jobs.senate_roll_call(_plan(spark, folder, requested_only=True))
     target = f"{new_work_dir(spark, 'export-json')}/senate"
-    files.write_json_per_stem(out.roll_call, "vote_key", ["ballot_pos", "roster_pos"],
+    files.write_json_per_stem(roll_call, "vote_key", ["ballot_pos", "roster_pos"],
                               jobs.SENATE_ROLL_CALL_COLUMNS, target)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in jobs.SENATE_ROLL_CALL_COLUMNS])
     return files.read_json_per_stem(spark, target, schema)
@@ -405,6 +403,11 @@ def rollcall_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- members ----------------------------------------------------------------------------
 
+def _stored_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Members' positions, parsed once for reports that read them several times."""
+    return stored(_plan(spark, folder).positions, "positions")
+
+
 def member_vote_record(spark: SparkSession, folder: str) -> DataFrame:
     from quorum.operators import members as mb
     return mb.member_vote_record(_plan(spark, folder).positions)
@@ -427,12 +430,12 @@ def member_party_loyalty(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_pair_agreement(spark: SparkSession, folder: str) -> DataFrame:
     from quorum.operators import members as mb
-    return mb.member_pair_agreement(_plan(spark, folder).positions)
+    return mb.member_pair_agreement(_stored_positions(spark, folder))
 
 
 def member_similarity_components(spark: SparkSession, folder: str, threshold: float = 0.95) -> DataFrame:
     from quorum.operators import members as mb
-    pos = _plan(spark, folder).positions
+    pos = _stored_positions(spark, folder)
     pairs = mb.member_pair_agreement(pos).filter(F.col("agreement") >= threshold)
     nodes = mb.member_vote_record(pos).select("chamber", "id")
     return mb.similarity_components(nodes, pairs)
@@ -440,7 +443,7 @@ def member_similarity_components(spark: SparkSession, folder: str, threshold: fl
 
 def member_ideal_points(spark: SparkSession, folder: str) -> DataFrame:
     from quorum.operators import members as mb
-    return mb.member_ideal_points(_plan(spark, folder).positions)
+    return mb.member_ideal_points(_stored_positions(spark, folder))
 
 
 # --- crawl history -----------------------------------------------------------------------
@@ -472,28 +475,23 @@ def roster_changes(spark: SparkSession, folder: str) -> DataFrame:
     from quorum.sources import senate as ss
 
     pages = load_tables(spark, folder).pages
-    snaps = {}
-    members = []
+    snapshots = []
     for chamber, kind in (("house", pg.HOUSE_ROSTER), ("senate", pg.SENATE_ROSTER)):
-        # Every stored copy is parsed where it lies; copies yield identical members and
-        # collapse in the narrow (fetch_id, id) result, so page bodies never shuffle.
+        # Pages are parsed where they lie; only a snapshot's ids, a chamber's worth, are shuffled.
         usable = pg.only_kind(pages, kind).filter(pg.is_usable())
-        snaps[chamber] = usable.select("fetch_id", "fetched_at", F.lit(chamber).alias("chamber")).dropDuplicates(
-            ["fetch_id"])
         parsed = (hs.house_roster(usable, carry=("fetch_id",)) if chamber == "house"
                   else ss.senate_roster(usable, carry=("fetch_id",)))
-        members.append(parsed.filter(F.col("id").isNotNull()).select("fetch_id", "id").distinct())
-    snapshots = snaps["house"].unionByName(snaps["senate"])
-    ids = members[0].unionByName(members[1])
-    pairs = previous_row(snapshots, ["chamber"], "fetched_at", "fetch_id", ["fetch_id"]).filter(
-        F.col("prev_fetch_id").isNotNull())
-    now = ids.join(pairs, "fetch_id")
-    before = ids.withColumnRenamed("fetch_id", "prev_fetch_id").join(pairs, "prev_fetch_id")
-    added = now.join(ids.withColumnRenamed("fetch_id", "prev_fetch_id"), ["prev_fetch_id", "id"], "left_anti")
-    removed = before.join(ids, ["fetch_id", "id"], "left_anti")
-    cols = ["chamber", "fetch_id", "fetched_at", "id"]
-    return (added.select(*cols, F.lit("added").alias("change"))
-            .unionByName(removed.select(*cols, F.lit("removed").alias("change"))))
+        ids = parsed.filter(F.col("id").isNotNull()).groupBy("fetch_id").agg(F.collect_set("id").alias("ids"))
+        fetched = usable.select("fetch_id", "fetched_at", F.lit(chamber).alias("chamber")).dropDuplicates(["fetch_id"])
+        snapshots.append(fetched.join(ids, "fetch_id", "left").withColumn("ids", F.coalesce("ids", F.array().cast("array<string>"))))
+    snapshots = stored(snapshots[0].unionByName(snapshots[1]), "roster-snapshots")
+    changes = previous_row(snapshots, ["chamber"], "fetched_at", "fetch_id", ["ids"]).filter("prev_ids IS NOT NULL")
+
+    def listed(now: str, before: str, change: str) -> DataFrame:
+        return changes.select("chamber", "fetch_id", "fetched_at", F.explode(F.array_except(now, before)).alias("id"),
+                              F.lit(change).alias("change"))
+
+    return listed("ids", "prev_ids", "added").unionByName(listed("prev_ids", "ids", "removed"))
 
 
 def refetch_ballot_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -543,4 +541,4 @@ def partisan_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def voting_bloc_clusters(spark: SparkSession, folder: str, blocs: int = 2) -> DataFrame:
     from quorum.operators import members as mb
-    return mb.voting_bloc_clusters(mb.member_ideal_points(_plan(spark, folder).positions), blocs)
+    return mb.voting_bloc_clusters(mb.member_ideal_points(_stored_positions(spark, folder)), blocs)

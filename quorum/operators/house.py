@@ -9,7 +9,7 @@ groups stay small however large the batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorum.functions import text as tx
@@ -101,33 +101,35 @@ def house_absent_fold(harmonized: DataFrame) -> DataFrame:
     return harmonized.withColumn("not_voting_present", F.col("present") + F.col("not_voting"))
 
 
+MINOR_ROWS = (2, 3)  # row_pos of the rows after the two major parties
+
+
 def house_major_party_rows(rows: DataFrame) -> DataFrame:
     """Drop the third and fourth rows (row_pos 2 and 3) of each totals table."""
-    return rows.filter(~F.col("row_pos").isin(2, 3))
+    return rows.filter(~F.col("row_pos").isin(*MINOR_ROWS))
 
 
-def house_party_transpose(folded: DataFrame, vote_keys: DataFrame) -> DataFrame:
+def house_party_transpose(folded: DataFrame) -> DataFrame:
     """Three rows per vote (Yes, No, Not voting/present) with a column per major party.
 
-    ``folded``: rows of ``house_absent_fold``; ``vote_keys``: the votes to report
-    (pages with a totals table), so a vote whose table kept no rows still gets its
-    three rows, with nulls. Cells are the mean over kept rows of that party.
+    ``folded``: rows of ``house_absent_fold``. A vote whose table has no rows to use,
+    marked by a row without ``row_pos``, still gets its three rows, with nulls. Cells are
+    the mean over kept rows of that party.
     """
-    kept = house_major_party_rows(folded)
+    kept = ~F.col("row_pos").isin(*MINOR_ROWS)
 
     def mean(measure, party):
-        return F.avg(F.when(F.col("party") == party, F.col(measure))).cast("double")
+        return F.avg(F.when(kept & (F.col("party") == party), F.col(measure))).cast("double")
 
-    per_vote = kept.groupBy("vote_key").agg(
+    per_vote = folded.groupBy("vote_key").agg(
         *[mean(m, p).alias(f"{m}_{p}")
           for m in ("yes", "no", "not_voting_present") for p in ("Democratic", "Republican")])
-    rows = vote_keys.select("vote_key").join(per_vote, "vote_key", "left")
     stacked = F.explode(F.array(
         *[F.struct(F.lit(label).alias("Vote"),
                    F.col(f"{m}_Democratic").alias("Democratic"),
                    F.col(f"{m}_Republican").alias("Republican"))
           for label, m in zip(SUMMARY_LABELS, ("yes", "no", "not_voting_present"))]))
-    return rows.select("vote_key", stacked.alias("r")).select("vote_key", "r.*")
+    return per_vote.select("vote_key", stacked.alias("r")).select("vote_key", "r.*")
 
 
 def major_party_total(transposed: DataFrame) -> DataFrame:
@@ -135,9 +137,13 @@ def major_party_total(transposed: DataFrame) -> DataFrame:
     return transposed.withColumn("total", F.col("Democratic") + F.col("Republican"))
 
 
+def major_party_votes() -> Column:
+    return F.coalesce(F.col("Democratic"), F.lit(0.0)) + F.coalesce(F.col("Republican"), F.lit(0.0))
+
+
 def house_winner_inputs(transposed: DataFrame) -> DataFrame:
     """yes_votes and no_votes per vote: D + R of the Yes and No rows, nulls as 0."""
-    both = F.coalesce(F.col("Democratic"), F.lit(0.0)) + F.coalesce(F.col("Republican"), F.lit(0.0))
+    both = major_party_votes()
     return transposed.groupBy("vote_key").agg(
         F.sum(F.when(F.col("Vote") == YES, both).otherwise(0.0)).alias("yes_votes"),
         F.sum(F.when(F.col("Vote") == NO, both).otherwise(0.0)).alias("no_votes"),
@@ -152,15 +158,20 @@ def house_summary_order(summary: DataFrame) -> DataFrame:
     return summary.withColumn("row_order", F.row_number().over(w))
 
 
-def house_partisan_summary(with_total: DataFrame, marks: DataFrame) -> DataFrame:
-    """Published summary: winner's label gets ' ✓', rows ordered by total."""
-    from quorum.operators.outcome import CHECK
-    marked = (with_total.join(marks.select("vote_key", "marked"), "vote_key", "left")
-              .withColumn("Vote", F.when(F.concat(F.col("Vote"), F.lit(CHECK)) == F.col("marked"),
-                                         F.concat(F.col("Vote"), F.lit(CHECK)))
-                          .otherwise(F.col("Vote"))))
-    ordered = house_summary_order(marked)
-    return ordered.select("vote_key", "row_order", "Vote", "Democratic", "Republican", "total")
+def house_partisan_summary(with_total: DataFrame) -> DataFrame:
+    """Published summary: winner's label gets ' ✓', rows ordered by total.
+
+    The three rows of a vote lie together already, so the winner is found among them.
+    """
+    from quorum.operators.outcome import CHECK, winning_label
+
+    def votes(label):
+        return F.sum(F.when(F.col("Vote") == label, major_party_votes()).otherwise(0.0)).over(Window.partitionBy("vote_key"))
+
+    wins = F.col("Vote") == winning_label(votes(YES), votes(NO), F.lit(YES), F.lit(NO), F.lit(True))
+    marked = with_total.withColumn("_wins", wins).withColumn(
+        "Vote", F.when(F.col("_wins"), F.concat(F.col("Vote"), F.lit(CHECK))).otherwise(F.col("Vote")))
+    return house_summary_order(marked).select("vote_key", "row_order", "Vote", "Democratic", "Republican", "total")
 
 
 def house_totals_vs_ballots(harmonized: DataFrame, ballots: DataFrame) -> DataFrame:

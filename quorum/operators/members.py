@@ -155,18 +155,17 @@ def block_shape(pos: DataFrame, target_rows: int, target_members: int) -> tuple[
 
 
 def member_pair_agreement(pos: DataFrame, min_common: int = 10, tiles: int | None = None,
-                          target_rows: int = 2_000_000, target_members: int = 2_000,
-                          min_tiles: int = 4) -> DataFrame:
+                          target_rows: int = 2_000_000, target_members: int = 2_000) -> DataFrame:
     """Agreement of every member pair of a chamber over votes where both voted Yes or No.
 
     Ballots are keyed by (chamber, congress, vote block) and replicated to the
     tile pairs their member belongs to; each group multiplies two member-by-vote
     matrices. Partial counts are then summed per pair. ``tiles`` defaults to the
-    number that keeps each tile near ``target_members`` members, and at least
-    ``min_tiles`` so that even small chambers spread over several tasks.
+    number that keeps each tile near ``target_members`` members. ``pos`` is read twice;
+    pass a stored table.
     """
     blocks, auto_tiles = block_shape(pos, target_rows, target_members)
-    tiles = tiles or max(min_tiles, auto_tiles)
+    tiles = tiles or auto_tiles
     yn = pos.filter(F.col("position").isin("Yes", "No")).select(
         "chamber", "congress", "vote_key", "id",
         F.when(F.col("position") == "Yes", 1.0).otherwise(-1.0).alias("x"),

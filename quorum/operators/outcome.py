@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHECK = " ✓"  # a space and U+2713 CHECK MARK, appended to the winning label
 
 
+def winning_label(yes_votes: Column, no_votes: Column, yes_label: Column, no_label: Column, has_no: Column) -> Column:
+    """The yes label wins only with strictly more votes; otherwise the no label wins when a
+    no row exists; with neither, there is no winner. Ties go to no."""
+    return F.when(yes_votes > no_votes, yes_label).when(F.coalesce(has_no, F.lit(False)), no_label)
+
+
 def mark_winner(winner_inputs: DataFrame) -> DataFrame:
     """The label that receives the check mark, per vote.
 
     Input rows: vote_key, chamber, yes_votes, no_votes, yes_label, no_label, has_no.
-    The yes label wins only with strictly more votes; otherwise the no label is
-    marked when a no row exists; with neither, nothing is marked. Ties go to no.
     """
-    marked = (F.when(F.col("yes_votes") > F.col("no_votes"), F.concat(F.col("yes_label"), F.lit(CHECK)))
-              .when(F.coalesce(F.col("has_no"), F.lit(False)), F.concat(F.col("no_label"), F.lit(CHECK))))
+    marked = F.concat(winning_label(*map(F.col, ("yes_votes", "no_votes", "yes_label", "no_label", "has_no"))), F.lit(CHECK))
     return winner_inputs.select("vote_key", "chamber", "yes_votes", "no_votes", marked.alias("marked"))
 
 
@@ -88,24 +91,21 @@ def party_unity_votes(house_transposed: DataFrame, senate_pivot: DataFrame) -> D
         F.coalesce(dem.isNotNull() & rep.isNotNull() & (dem != rep), F.lit(False)).alias("party_unity"))
 
 
-def headcount_check(house_pages: DataFrame, house_roll_call: DataFrame,
-                    senate_pages: DataFrame, senate_deduped: DataFrame,
-                    house_size: int = 435, senate_size: int = 100) -> DataFrame:
-    """Deduplicated ballot count per vote against the chamber size.
+def _headcount(pages: DataFrame, counts: DataFrame, chamber: str, size: int) -> DataFrame:
+    return pages.select("vote_key").join(counts, "vote_key", "left").select(
+        "vote_key", F.lit(chamber).alias("chamber"),
+        F.coalesce(F.col("counted"), F.lit(0)).cast("bigint").alias("counted"),
+        F.lit(size).cast("bigint").alias("expected"),
+        (F.coalesce(F.col("counted"), F.lit(0)) == size).alias("ok"))
 
-    ``house_pages`` / ``senate_pages``: one row per vote page in scope (vote_key),
-    so a page yielding no ballots still appears with a count of 0.
-    """
-    house_counts = (house_roll_call.select("vote_key", "Name").distinct()
-                    .groupBy("vote_key").agg(F.count(F.lit(1)).alias("counted")))
-    senate_counts = senate_deduped.groupBy("vote_key").agg(F.count(F.lit(1)).alias("counted"))
-
-    def side(pages, counts, chamber, size):
-        return (pages.select("vote_key").join(counts, "vote_key", "left")
-                .select("vote_key", F.lit(chamber).alias("chamber"),
-                        F.coalesce(F.col("counted"), F.lit(0)).cast("bigint").alias("counted"),
-                        F.lit(size).cast("bigint").alias("expected")))
-
-    out = side(house_pages, house_counts, "house", house_size).unionByName(
-        side(senate_pages, senate_counts, "senate", senate_size))
-    return out.withColumn("ok", F.col("counted") == F.col("expected"))
+
+def house_headcount(pages: DataFrame, roll_call: DataFrame, size: int = 435) -> DataFrame:
+    """Names on each House vote page against the chamber size; a page without ballots counts 0."""
+    counts = (roll_call.select("vote_key", "Name").distinct()
+              .groupBy("vote_key").agg(F.count(F.lit(1)).alias("counted")))
+    return _headcount(pages, counts, "house", size)
+
+
+def senate_headcount(pages: DataFrame, deduped: DataFrame, size: int = 100) -> DataFrame:
+    """Deduplicated ballots of each Senate vote page against the chamber size."""
+    return _headcount(pages, deduped.groupBy("vote_key").agg(F.count(F.lit(1)).alias("counted")), "senate", size)

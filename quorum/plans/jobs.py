@@ -11,12 +11,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorum.functions import text as tx
+from quorum.operators import house as ho
+from quorum.operators import outcome as oc
 from quorum.operators import senate as so
+from quorum.operators.common import bounded_broadcast, stored
 from quorum.plans.rollcall import Rollcall
 from quorum.sinks import files
 from quorum.sources import manifest as mf
@@ -45,16 +47,25 @@ class ChamberOutputs:
     unmatched: DataFrame | None = None
 
 
+def senate_roll_call(plan: Rollcall) -> DataFrame:
+    return plan.senate_enriched.select("vote_key", "ballot_pos", "roster_pos", "match_tier", *SENATE_ROLL_CALL_COLUMNS)
+
+
 def house_outputs(plan: Rollcall) -> ChamberOutputs:
-    hc = plan.headcount.filter(F.col("chamber") == "house")
-    return ChamberOutputs(plan.house_roll_call, plan.house_summary, plan.house_headline, hc)
+    """Roll call and summary are written once; the reports read the written roll call."""
+    plan.store_pages("house")
+    roll_call = stored(plan.house_roll_call, "house-roll-call")
+    summary = stored(plan.house_summary, "house-summary")
+    return ChamberOutputs(roll_call, summary, ho.house_headline(roll_call), oc.house_headcount(plan.house_pages, roll_call))
 
 
 def senate_outputs(plan: Rollcall) -> ChamberOutputs:
-    hc = plan.headcount.filter(F.col("chamber") == "senate")
-    roll_call = plan.senate_enriched.select(
-        "vote_key", "ballot_pos", "roster_pos", "match_tier", *SENATE_ROLL_CALL_COLUMNS)
-    return ChamberOutputs(roll_call, plan.senate_summary, so.senate_headline(plan.senate_deduped), hc,
+    """As ``house_outputs``; the summary is tallied from the written ballots too."""
+    plan.store_pages("senate")
+    plan.senate_enriched = stored(plan.senate_enriched, "senate-ballots")
+    summary = stored(plan.senate_summary, "senate-summary")
+    return ChamberOutputs(senate_roll_call(plan), summary, so.senate_headline(plan.senate_deduped),
+                          oc.senate_headcount(plan.senate_available, plan.senate_deduped),
                           so.unmatched_ballots(plan.senate_enriched))
 
 
@@ -87,37 +98,41 @@ def physical_folder(base_uri: str, kind: str, fmt: str,
 
 def write_chamber_files(out: ChamberOutputs, chamber: str, targets: list[Target],
                         rebase: Callable[[str], str] | None = None) -> None:
-    """Write roll call and summary, as CSV and JSON, for every vote to every target."""
+    """Write roll call and summary, as CSV and JSON, for every vote to every target.
+
+    A vote without summary rows gets a summary file without records.
+    """
     if chamber == "house":
         rc_cols, rc_order = HOUSE_ROLL_CALL_COLUMNS, ["ballot_pos", "Representative", "District"]
         sm_cols = HOUSE_SUMMARY_COLUMNS
     else:
         rc_cols, rc_order = SENATE_ROLL_CALL_COLUMNS, ["ballot_pos", "roster_pos"]
         sm_cols = SENATE_SUMMARY_COLUMNS
-    # Both tables feed several writes; keep them so pages are parsed once per job.
-    roll_call = out.roll_call.withColumn("_stem", F.col("vote_key")).persist(StorageLevel.MEMORY_AND_DISK)
-    summary = out.summary.withColumn("_stem", summary_stem(F.col("vote_key"))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for t in targets:
-            for fmt in t.formats:
-                rc_dir = physical_folder(t.base_uri, "roll_call", fmt, rebase)
-                sm_dir = physical_folder(t.base_uri, "summary", fmt, rebase)
-                if fmt == "csv":
-                    files.write_csv_per_stem(roll_call, "_stem", rc_order, rc_cols, rc_dir)
-                    files.write_csv_per_stem(summary, "_stem", ["row_order"], sm_cols, sm_dir)
-                else:
-                    files.write_json_per_stem(roll_call, "_stem", rc_order, rc_cols, rc_dir)
-                    files.write_json_per_stem(summary, "_stem", ["row_order"], sm_cols, sm_dir)
-    finally:
-        roll_call.unpersist()
-        summary.unpersist()
+    roll_call = out.roll_call.withColumn("_stem", F.col("vote_key"))
+    summary = out.summary.withColumn("_stem", summary_stem(F.col("vote_key")))
+    bare = (out.roll_call.select("vote_key").distinct().join(out.summary, "vote_key", "left_anti")
+            .select(summary_stem(F.col("vote_key")).alias("_stem")))
+    has_bare = not bare.isEmpty()
+    for t in targets:
+        for fmt in t.formats:
+            rc_dir = physical_folder(t.base_uri, "roll_call", fmt, rebase)
+            sm_dir = physical_folder(t.base_uri, "summary", fmt, rebase)
+            write = files.write_csv_per_stem if fmt == "csv" else files.write_json_per_stem
+            write(roll_call, "_stem", rc_order, rc_cols, rc_dir)
+            write(summary, "_stem", ["row_order"], sm_cols, sm_dir)
+            if has_bare:
+                files.write_empty_per_stem(bare, "_stem", sm_cols, fmt, sm_dir)
 
 
 def run_chamber_job(spark: SparkSession, tables: Tables, chamber: str,
                     rebase: Callable[[str], str] | None = None, write: bool = True) -> ChamberOutputs:
-    """Run the House or Senate job over every requested vote with a current page."""
+    """Run the House or Senate job over every requested vote with a current page.
+
+    Its tables are written to the shared checkpoint folder once; files and reports read them.
+    """
     plan = Rollcall(tables, requested_only=True)
     out = house_outputs(plan) if chamber == "house" else senate_outputs(plan)
+    plan.release()
     if write:
         write_chamber_files(out, chamber, enabled_targets(tables.targets, chamber), rebase)
     return out
@@ -129,16 +144,13 @@ CONGRESS_COLUMNS = ["vote_key", "chamber", "ballot_pos", "roster_pos", "name", "
                     "cleaned_name", "member_id"]
 
 
-def congress_rollcall(tables: Tables, max_roster_rows: int = 100_000) -> DataFrame:
+def congress_rollcall(plan: Rollcall, max_roster_rows: int = 100_000) -> DataFrame:
     """Both chambers' requested votes, ballots left-joined to the roster on a normalized name.
 
     The normalized name removes parenthesized parts, collapses whitespace, trims,
     lower-cases and strips diacritics, on the ballot and on the roster full name
     (House: the representative; Senate: member_full). Matches fan out.
     """
-    from quorum.operators.common import bounded_broadcast
-
-    plan = Rollcall(tables, requested_only=True)
     key = tx.ballot_name_key
 
     def side(roster, name_col, id_col):
@@ -156,11 +168,13 @@ def congress_rollcall(tables: Tables, max_roster_rows: int = 100_000) -> DataFra
     return house.unionByName(senate)
 
 
-def congress_size_check(rows: DataFrame, house_size: int = 435, senate_size: int = 100) -> DataFrame:
-    """Row count per vote against the chamber size (435 or 100)."""
-    return (rows.groupBy("vote_key", "chamber").agg(F.count(F.lit(1)).alias("rows"))
-            .withColumn("expected", F.when(F.col("chamber") == "house", F.lit(house_size))
-                        .otherwise(F.lit(senate_size)).cast("bigint"))
+def congress_size_check(votes: DataFrame, rows: DataFrame, house_size: int = 435, senate_size: int = 100) -> DataFrame:
+    """Row count of each of ``votes`` (vote_key, chamber) against the chamber size; 0 for a vote without ballots."""
+    counts = rows.groupBy("vote_key").agg(F.count(F.lit(1)).alias("n"))
+    return (votes.join(counts, "vote_key", "left")
+            .select("vote_key", "chamber", F.coalesce("n", F.lit(0).cast("bigint")).alias("rows"),
+                    F.when(F.col("chamber") == "house", F.lit(house_size)).otherwise(F.lit(senate_size))
+                    .cast("bigint").alias("expected"))
             .withColumn("ok", F.col("rows") == F.col("expected")))
 
 
@@ -178,6 +192,26 @@ def write_congress_files(rows: DataFrame, folder: str) -> None:
                              ["name", "vote", "cleaned_name", "member_id"], folder)
 
 
+def run_congress_job(tables: Tables, rebase: Callable[[str], str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both chambers' ballots with their members, and the size check of every vote.
+
+    Each vote's CSV goes to the ``votes`` folder of every enabled target that takes its
+    chamber's CSV files.
+    """
+    plan = Rollcall(tables, requested_only=True)
+    plan.store_pages("house", "senate")
+    rows = stored(congress_rollcall(plan), "congress-rows")
+    plan.release()
+    for chamber in ("house", "senate"):
+        for t in enabled_targets(tables.targets, chamber):
+            if "csv" in t.formats:
+                base = rebase(t.base_uri) if rebase else t.base_uri
+                write_congress_files(rows.filter(F.col("chamber") == chamber), f"{base.rstrip('/')}/votes")
+    votes = (plan.house_pages.select("vote_key", F.lit("house").alias("chamber"))
+             .unionByName(plan.senate_available.select("vote_key", F.lit("senate").alias("chamber"))))
+    return rows, congress_size_check(votes, rows)
+
+
 def write_job_reports(out: ChamberOutputs, folder: str) -> None:
     """Write a chamber job's headline, headcount check and (Senate) unmatched ballots
     as Parquet tables under ``folder``."""

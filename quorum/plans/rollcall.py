@@ -18,6 +18,7 @@ from quorum.operators import house as ho
 from quorum.operators import members as mb
 from quorum.operators import outcome as oc
 from quorum.operators import senate as so
+from quorum.operators.common import stored
 from quorum.sources import house as hs
 from quorum.sources import manifest as mf
 from quorum.sources import pages as pg
@@ -95,14 +96,10 @@ class Rollcall:
     def house_folded(self) -> DataFrame:
         return ho.house_absent_fold(self.house_harmonized)
 
-    @cached_property
-    def house_summary_votes(self) -> DataFrame:
-        """House vote pages that have a totals table."""
-        return self.house_pages.filter(hs.page_table_count(F.col("html")) >= 1).select("vote_key")
-
     @cached_property
     def house_transposed(self) -> DataFrame:
-        return ho.house_party_transpose(self.house_folded, self.house_summary_votes)
+        totals = hs.house_party_totals(self.house_pages, keep_bare=True)
+        return ho.house_party_transpose(ho.house_absent_fold(ho.house_totals_harmonize(totals)))
 
     @cached_property
     def house_with_total(self) -> DataFrame:
@@ -114,7 +111,7 @@ class Rollcall:
 
     @cached_property
     def house_summary(self) -> DataFrame:
-        return ho.house_partisan_summary(self.house_with_total, self.house_marks)
+        return ho.house_partisan_summary(self.house_with_total)
 
     # --- Senate --------------------------------------------------------------
     @cached_property
@@ -189,5 +186,14 @@ class Rollcall:
 
     @cached_property
     def headcount(self) -> DataFrame:
-        return oc.headcount_check(self.house_pages, self.house_roll_call,
-                                  self.senate_available, self.senate_deduped)
+        return oc.house_headcount(self.house_pages, self.house_roll_call).unionByName(
+            oc.senate_headcount(self.senate_available, self.senate_deduped))
+
+    # --- jobs ----------------------------------------------------------------
+    def store_pages(self, *chambers: str) -> None:
+        """Write the chambers' current vote pages to the shared checkpoint folder, for jobs that
+        read several tables from them."""
+        if "house" in chambers:
+            self.house_pages = stored(self.house_pages, "house-pages")
+        if "senate" in chambers:
+            self.senate_available = stored(self.senate_available, "senate-pages")

@@ -99,13 +99,9 @@ def read_json_per_stem(spark: SparkSession, folder: str, schema: T.StructType,
     return parsed.select(stem_alias, F.col("position").cast("int").alias("position"), "r.*")
 
 
-def count_csv_records(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Records per stem of a CSV folder written by ``write_csv_per_stem``."""
-    return (read_csv_per_stem(spark, folder, columns, STEM)
-            .groupBy(STEM).agg(F.count(F.lit(1)).alias("records")))
-
-
-def count_json_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records per stem of a JSON folder written by ``write_json_per_stem``."""
-    raw = spark.read.schema("value string, stem string").option("wholetext", "true").text(folder)
-    return raw.select(STEM, F.json_array_length("value").cast("bigint").alias("records"))
+def write_empty_per_stem(stems: DataFrame, stem: str, columns: list[str], fmt: str, folder: str) -> None:
+    """Files without records: a CSV with its header alone, or an empty JSON array, for each ``stem``."""
+    content = ",".join(columns) if fmt == "csv" else "[]"
+    (stems.select(F.col(stem).alias(STEM), F.lit(content).alias("value"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(STEM).text(folder))

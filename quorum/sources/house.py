@@ -20,12 +20,11 @@ TABLE_RE = r"(?is)<table\b.*?</table>"
 ROW_RE = r"(?is)<tr\b.*?</tr>"
 TD_RE = r"(?is)<td\b[^>]*>(.*?)</td>"
 CELL_RE = r"(?is)<t[hd]\b[^>]*>(.*?)</t[hd]>"
-HREF_RE = r"(?is)<a\b[^>]*?\bhref\s*=\s*\"([^\"]*)\""
-HAS_HREF_RE = r"(?is)<a\b[^>]*?\bhref\s*=\s*\""
-LIBRARY_TABLE_RE = (r"(?is)<table\b[^>]*\bclass\s*=\s*\"(?:[^\"]*\s)?library-table(?:\s[^\"]*)?\"[^>]*>"
+HREF_RE = r"(?is)<a\b[^>]*?\bhref\s*=\s*([\"'])(.*?)\1"
+LIBRARY_TABLE_RE = (r"(?is)<table\b[^>]*\bclass\s*=\s*[\"'](?:[^\"']*\s)?library-table(?:\s[^\"']*)?[\"'][^>]*>"
                     r".*?</table>")
 DATA_NAME_SPAN_RE = r"(?is)<span\b[^>]*\bdata-name\b[^>]*>(.*?)</span>"
-CLASS_NAME_SPAN_RE = r"(?is)<span\b[^>]*\bclass\s*=\s*\"(?:[^\"]*\s)?name(?:\s[^\"]*)?\"[^>]*>(.*?)</span>"
+CLASS_NAME_SPAN_RE = r"(?is)<span\b[^>]*\bclass\s*=\s*[\"'](?:[^\"']*\s)?name(?:\s[^\"']*)?[\"'][^>]*>(.*?)</span>"
 
 BALLOT_LINK_PREFIX = "/Members/"
 ROSTER_LINK_PREFIX = "/members/"
@@ -45,8 +44,8 @@ def rows_after_first(table: Column) -> Column:
 
 def first_href(fragment: Column) -> Column:
     """href of the first link in an HTML fragment, entities decoded; null without a link."""
-    href = F.regexp_extract(fragment, HREF_RE, 1)
-    return F.when(fragment.rlike(HAS_HREF_RE), tx.decode_entities(href))
+    href = F.regexp_extract(fragment, HREF_RE, 2)
+    return F.when(fragment.rlike(HREF_RE), tx.decode_entities(href))
 
 
 def ballot_cells(html: Column) -> Column:
@@ -91,11 +90,12 @@ def ballot_links(current_vote_pages: DataFrame) -> DataFrame:
                            first_href(F.get(F.col("cells"), 0)).alias("href"))
 
 
-def house_party_totals(current_vote_pages: DataFrame) -> DataFrame:
+def house_party_totals(current_vote_pages: DataFrame, keep_bare: bool = False) -> DataFrame:
     """The party totals table (first table) of every House vote page.
 
     Output: vote_key, row_pos, party, cells map<header, bigint>; a cell that is not
-    an integer maps to null, and a repeated header keeps its first column.
+    an integer maps to null, and a repeated header keeps its first column. With
+    ``keep_bare``, a table without data rows gives one row that has only its vote_key.
     """
     first = F.get(tables(F.col("html")), 0)
     all_rows = F.regexp_extract_all(first, F.lit(ROW_RE), F.lit(0))
@@ -104,10 +104,10 @@ def house_party_totals(current_vote_pages: DataFrame) -> DataFrame:
         F.transform(F.regexp_extract_all(F.get(all_rows, 0), F.lit(CELL_RE), F.lit(1)),
                     lambda c: tx.strip(tx.element_text(c))).alias("headers"),
         F.filter(all_rows, lambda r, i: i > 0).alias("data_rows"),
-    ).filter(F.size("data_rows") > 0)
+    ).filter(F.col("data_rows").isNotNull() if keep_bare else F.size("data_rows") > 0)
     rows = parsed.select(
         "vote_key", "headers",
-        F.posexplode("data_rows").alias("row_pos", "row"))
+        (F.posexplode_outer if keep_bare else F.posexplode)("data_rows").alias("row_pos", "row"))
     cells = rows.select(
         "vote_key", "row_pos", "headers",
         F.transform(F.regexp_extract_all(F.col("row"), F.lit(CELL_RE), F.lit(1)),
@@ -182,17 +182,8 @@ def roster_links(current_roster_page: DataFrame) -> DataFrame:
     return raw.select("roster_pos", first_href(F.col("row")).alias("href"))
 
 
-def page_table_count(html: Column) -> Column:
-    return F.size(tables(html))
-
-
-def short_ballot_rows(html: Column) -> Column:
-    """Rows after the first of the second table having fewer than 6 cells."""
-    return short_rows_of_tables(tables(html))
-
-
 def short_rows_of_tables(page_tables: Column) -> Column:
-    """``short_ballot_rows`` from a page's already extracted tables."""
+    """Rows after the first of the second table having fewer than 6 cells."""
     second = F.get(page_tables, 1)
     counts = F.transform(rows_after_first(second),
                          lambda r: F.size(F.regexp_extract_all(r, F.lit(TD_RE), F.lit(1))))

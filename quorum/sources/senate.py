@@ -15,10 +15,10 @@ from quorum.sources import pages as pg
 
 MEMBER_RE = r"(?s)<member(?:\s[^>]*)?>(.*?)</member>"
 BALLOT_BLOCK_RE = (
-    r"(?is)<div\b[^>]*\bclass\s*=\s*\"(?:[^\"]*\s)?newspaperDisplay_3column(?:\s[^\"]*)?\"[^>]*>"
-    r"(?:(?!</div>).)*?"
-    r"<span\b[^>]*\bclass\s*=\s*\"(?:[^\"]*\s)?contenttext(?:\s[^\"]*)?\"[^>]*>(.*?)</span>")
-BALLOT_DIV_RE = r"(?is)<div\b[^>]*\bclass\s*=\s*\"(?:[^\"]*\s)?newspaperDisplay_3column(?:\s[^\"]*)?\""
+    r"(?is)<div\b[^>]*\bclass\s*=\s*[\"'](?:[^\"']*\s)?newspaperDisplay_3column(?:\s[^\"']*)?[\"'][^>]*>"
+    r"(?:<div\b(?:(?!</?div\b).)*+</div>|(?!</div>).)*?"  # a closed inner <div> may come first
+    r"<span\b[^>]*\bclass\s*=\s*[\"'](?:[^\"']*\s)?contenttext(?:\s[^\"']*)?[\"'][^>]*>(.*?)</span>")
+BALLOT_DIV_RE = r"(?is)<div\b[^>]*\bclass\s*=\s*[\"'](?:[^\"']*\s)?newspaperDisplay_3column(?:\s[^\"']*)?[\"']"
 
 SENATE_SIZE = 100
 
@@ -83,7 +83,3 @@ def senate_ballots(available_pages: DataFrame) -> DataFrame:
         tx.strip(F.get(parts, 0)).alias("name"),
         tx.strip(F.get(parts, 1)).alias("vote"),
     )
-
-
-def has_ballot_block(html: Column) -> Column:
-    return html.rlike(BALLOT_BLOCK_RE)

@@ -4,10 +4,12 @@ Layout under ``root``:
 
 * ``data/v=<n>/kind=<kind>/period=<period>/`` holds the current pages (with their
   fetch counts) of one partition, as written by version ``n``;
-* ``ids/v=<n>/kind=<kind>/period=<period>/`` holds the distinct fetch ids seen for
-  that partition's URLs, which keeps counts exact when fetches are delivered again;
-* ``manifest/v=<n>/`` lists, for every partition, the version whose files hold it,
-  and counts only once its ``_COMMITTED`` marker exists. Version numbers are never
+* ``ids/v=<n>/kind=<kind>/period=<period>/`` holds the fetch ids that version ``n``
+  saw first for that partition's URLs. They keep counts exact when fetches are
+  delivered again, and are only ever added to;
+* ``manifest/v=<n>/`` lists, for every partition, the version whose files hold its
+  pages and those that hold its fetch ids, and counts only once its ``_COMMITTED``
+  marker exists. Version numbers are never
   reused, so nothing is ever written over.
 
 A partition is a page kind plus a period (the year of a House vote, the Congress
@@ -24,7 +26,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,7 +46,8 @@ IDS_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("
 PART_COLUMNS = ["kind", "period"]
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("period", T.StringType()),
-    T.StructField("version", T.LongType()), T.StructField("has_pages", T.BooleanType())])
+    T.StructField("version", T.LongType()), T.StructField("has_pages", T.BooleanType()),
+    T.StructField("id_versions", T.ArrayType(T.LongType()))])
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
@@ -95,20 +98,20 @@ class PageStore:
 
         One row per partition (page kind and period), so the list stays small.
         """
+        return [(r["kind"], r["period"], r["version"], r["has_pages"]) for r in self._manifest_rows(version)]
+
+    def _manifest_rows(self, version: int | None) -> list[Row]:
         if version is None:
             return []
-        rows = self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_dir(version)).collect()
-        return [(r["kind"], r["period"], r["version"], r["has_pages"]) for r in rows]
+        return self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_dir(version)).collect()
 
-    def _read(self, dataset: str, schema: T.StructType, parts: list[tuple[str, str, int, bool]]) -> DataFrame:
+    def _read(self, dataset: str, schema: T.StructType, parts: list[tuple[str, str, int]]) -> DataFrame:
+        """The files of a dataset that hold ``parts``: kind, period and the version that wrote them."""
         full = T.StructType(list(schema.fields) + [T.StructField("v", T.StringType()),
                                                    T.StructField("kind", T.StringType()),
                                                    T.StructField("period", T.StringType())])
-        if not parts:
-            return self.spark.createDataFrame([], full)
         base = f"{self.root}/{dataset}"
-        paths = [f"{base}/v={v:08d}/kind={k}/period={p}" for k, p, v, has_pages in parts
-                 if dataset == "ids" or has_pages]
+        paths = [f"{base}/v={v:08d}/kind={k}/period={p}" for k, p, v in parts]
         if not paths:
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).option("basePath", base).parquet(*paths)
@@ -126,7 +129,8 @@ class PageStore:
         kind's files. ``parts`` limits the read to those (kind, period) partitions.
         """
         version = self.latest_version() if version is None else version
-        entries = [e for e in self.manifest(version) if parts is None or (e[0], e[1]) in parts]
+        entries = [(k, p, v) for k, p, v, has_pages in self.manifest(version)
+                   if has_pages and (parts is None or (k, p) in parts)]
         return self._read("data", PAGES_SCHEMA, entries).drop("v")
 
     def changed_parts(self, base: int | None, after: int) -> set[tuple[str, str]]:
@@ -149,46 +153,44 @@ class PageStore:
         """Merge a batch of fetches (the ``fetched_pages`` schema) and commit a new version."""
         version = self.latest_version()
         new = self._next_version()
-        old = {(k, p): (v, has) for k, p, v, has in self.manifest(version)}
+        old = {(r["kind"], r["period"]): r for r in self._manifest_rows(version)}
         batch = fetches.select(*pg.PAGE_COLUMNS).filter(F.col("url").isNotNull()).select(
             "*", pg.page_kind(F.col("url"), self.scheme).alias("kind"),
             page_period(F.col("url"), self.scheme).alias("period"))
         # The partitions a batch touches are few (kinds x periods), so this list is small.
         touched = {(r["kind"], r["period"]) for r in batch.select(*PART_COLUMNS).distinct().collect()}
-        carried = [(k, p, v, has) for (k, p), (v, has) in old.items() if (k, p) in touched]
-        old_pages = self._read("data", PAGES_SCHEMA, carried).select(*pg.PAGE_COLUMNS)
-        ids = (self._read("ids", IDS_SCHEMA, carried).select("url", "fetch_id")
-               .unionByName(batch.select("url", "fetch_id"))
-               .filter(F.col("fetch_id").isNotNull()).distinct())
-        candidates = old_pages.unionByName(batch.select(*pg.PAGE_COLUMNS))
+        carried = [r for key, r in old.items() if key in touched]
+        old_pages = self._read("data", PAGES_SCHEMA, [(r["kind"], r["period"], r["version"]) for r in carried if r["has_pages"]])
+        known = self._read("ids", IDS_SCHEMA, [(r["kind"], r["period"], v) for r in carried for v in r["id_versions"]]).select(
+            "url", "fetch_id")
+        fresh = (batch.select("url", "fetch_id").filter(F.col("fetch_id").isNotNull()).distinct()
+                 .join(known, ["url", "fetch_id"], "left_anti"))
+        candidates = old_pages.select(*pg.PAGE_COLUMNS).unionByName(batch.select(*pg.PAGE_COLUMNS))
         current = pg.latest_usable(candidates, ["url"], pg.PAGE_COLUMNS, salt=self.salt)
-        counts = ids.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))
 
         def with_parts(df: DataFrame) -> DataFrame:
             return df.select("*", pg.page_kind(F.col("url"), self.scheme).alias("kind"),
                              page_period(F.col("url"), self.scheme).alias("period"))
 
-        merged = with_parts(current.join(counts, "url", "inner").select(*STORE_COLUMNS))
-        # Range-partitioning by (kind, period, url) gives each task a contiguous slice
-        # of one or two partitions, so a version writes about one file per task rather
-        # than one file per task and partition.
-        (with_parts(ids).repartitionByRange(*PART_COLUMNS, "url").write.partitionBy(*PART_COLUMNS)
+        # Range-partitioning gives each task a contiguous slice of one or two partitions, so
+        # a version writes about one file per task rather than one per task and partition.
+        # The fetch id is part of the range, so the ids of a URL fetched on every run spread.
+        (with_parts(fresh).repartitionByRange(*PART_COLUMNS, "url", "fetch_id").write.partitionBy(*PART_COLUMNS)
          .parquet(f"{self.root}/ids/v={new:08d}"))
-        (merged.repartitionByRange(*PART_COLUMNS, "url").write.partitionBy(*PART_COLUMNS)
-         .parquet(f"{self.root}/data/v={new:08d}"))
 
         def written(dataset: str, k: str, p: str) -> bool:
             return fs.exists(self.spark, f"{self.root}/{dataset}/v={new:08d}/kind={k}/period={p}")
 
-        rows = []
-        for (k, p), (v, has) in old.items():
-            if (k, p) not in touched:
-                rows.append((k, p, v, has))
-        for k, p in touched:
-            if written("ids", k, p):
-                rows.append((k, p, new, written("data", k, p)))
-            elif (k, p) in old:
-                rows.append((k, p, *old[(k, p)]))
+        id_versions = {(k, p): [*(old[(k, p)]["id_versions"] if (k, p) in old else []), *([new] if written("ids", k, p) else [])]
+                       for k, p in touched}
+        ids = self._read("ids", IDS_SCHEMA, [(k, p, v) for (k, p), versions in id_versions.items() for v in versions])
+        counts = ids.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))
+        merged = with_parts(current.join(counts, "url", "inner").select(*STORE_COLUMNS))
+        (merged.repartitionByRange(*PART_COLUMNS, "url").write.partitionBy(*PART_COLUMNS)
+         .parquet(f"{self.root}/data/v={new:08d}"))
+
+        rows = [tuple(r) for key, r in old.items() if key not in touched]
+        rows += [(k, p, new, written("data", k, p), versions) for (k, p), versions in id_versions.items() if versions]
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
         manifest.coalesce(1).write.json(self._manifest_dir(new))
         fs.write_marker(self.spark, f"{self._manifest_dir(new)}/_COMMITTED", str(new))

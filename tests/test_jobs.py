@@ -21,5 +21,6 @@ def test_summary_stem_replaces_first_vote_only(spark):
 def test_congress_size_check(spark):
     rows = ([("h", "house", i) for i in range(435)] + [("s", "senate", i) for i in range(99)])
     df = spark.createDataFrame(rows, "vote_key string, chamber string, ballot_pos int")
-    got = {r["vote_key"]: (r["rows"], r["expected"], r["ok"]) for r in jobs.congress_size_check(df).collect()}
-    assert got == {"h": (435, 435, True), "s": (99, 100, False)}
+    votes = spark.createDataFrame([("h", "house"), ("s", "senate"), ("no ballots", "house")], "vote_key string, chamber string")
+    got = {r["vote_key"]: (r["rows"], r["expected"], r["ok"]) for r in jobs.congress_size_check(votes, df).collect()}
+    assert got == {"h": (435, 435, True), "s": (99, 100, False), "no ballots": (0, 435, False)}

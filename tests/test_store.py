@@ -57,6 +57,25 @@ def test_upsert_rewrites_only_touched_partitions(spark, sf001, work_dir):
     assert {key for key, v in second.items() if v == 2} == {("senate_roster", "all")}
 
 
+def test_ids_of_one_url_are_spread_and_added_once(spark, work_dir):
+    from pages_fixture import SENATE_ROSTER_URL, fetches
+
+    log = spark.range(20_000).selectExpr("id AS fetch_id").crossJoin(
+        fetches(spark, [(0, SENATE_ROSTER_URL, 0, 200, "<contact_information/>")]).drop("fetch_id"))
+    store = PageStore(spark, f"{work_dir}/store")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so small tables are spread too
+    try:
+        store.upsert(log.filter("fetch_id < 15000"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = spark.read.parquet(f"{work_dir}/store/ids/v=00000001").groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 1 and max(r["count"] for r in files) < 10_000
+    store.upsert(log.filter("fetch_id >= 10000"))
+    store.upsert(log)
+    assert [(r["fetch_id"], r["fetches"]) for r in store.read().collect()] == [(19_999, 20_000)]
+    assert spark.read.parquet(f"{work_dir}/store/ids/v=00000002").count() == 5_000
+
+
 def test_failed_fetches_count_once_a_page_arrives(spark, work_dir):
     from pages_fixture import house_url, house_vote_page, fetches
 
