@@ -8,6 +8,8 @@ page-store partitions, are collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -401,6 +403,39 @@ def rollcall_publish(spark: SparkSession, folder: str) -> DataFrame:
                                     rebase=_rebase_under(new_work_dir(spark, "publish")))
 
 
+def publish_changes_job(spark: SparkSession, folder: str,
+                        cutoff: dt.datetime = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Rewrite the files of votes that changed since ``cutoff``; list those of withdrawn votes for removal."""
+    from quorum.plans.updates import publish_changes
+    from quorum.session import new_work_dir
+
+    work = new_work_dir(spark, "publish-changes")
+    changes, withdrawn = publish_changes(spark, load_tables(spark, folder), cutoff, rebase=_rebase_under(work))
+    withdrawn.write.parquet(f"{work}/withdrawn_files")
+    return changes
+
+
+def ballot_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ballot of both chambers in one table, stored by chamber and Congress."""
+    from quorum.plans import archive
+    from quorum.session import new_work_dir
+
+    work = new_work_dir(spark, "ballot-archive")
+    kept, missing = archive.write_ballot_archive(archive.ballot_archive(_plan(spark, folder)), f"{work}/ballots")
+    missing.write.parquet(f"{work}/ballots_without_id")
+    return kept
+
+
+def vote_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Date, bill, question and result of every stored vote, written as CSV and JSON."""
+    from quorum.plans import archive
+    from quorum.session import new_work_dir
+
+    catalogue = stored(archive.vote_catalogue(_plan(spark, folder)), "vote-catalogue")
+    archive.write_vote_catalogue(catalogue, new_work_dir(spark, "vote-catalogue-files"))
+    return catalogue
+
+
 # --- members ----------------------------------------------------------------------------
 
 def _stored_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,6 +481,21 @@ def member_ideal_points(spark: SparkSession, folder: str) -> DataFrame:
     return mb.member_ideal_points(_stored_positions(spark, folder))
 
 
+def member_ideal_points_2d(spark: SparkSession, folder: str) -> DataFrame:
+    from quorum.operators import members as mb
+    return mb.member_ideal_points_2d(_stored_positions(spark, folder))
+
+
+def member_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A voting profile of every member, written as one JSON object each."""
+    from quorum.plans import archive
+    from quorum.session import new_work_dir
+
+    profiles = stored(archive.member_profiles(_plan(spark, folder)), "member-profiles")
+    profiles.write.option("ignoreNullFields", "false").json(new_work_dir(spark, "member-profiles-files"))
+    return profiles
+
+
 # --- crawl history -----------------------------------------------------------------------
 
 def _usable_fetches(pages: DataFrame, kind: str) -> DataFrame:
@@ -494,6 +544,12 @@ def roster_changes(spark: SparkSession, folder: str) -> DataFrame:
     return listed("ids", "prev_ids", "added").unionByName(listed("prev_ids", "ids", "removed"))
 
 
+def roster_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member's roster entries with the time each was valid."""
+    from quorum.operators import rosters
+    return rosters.roster_history(load_tables(spark, folder).pages)
+
+
 def refetch_ballot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """House ballots whose vote changed between consecutive fetches of the same page."""
     from quorum.operators.temporal import previous_row

@@ -19,7 +19,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,28 +32,36 @@ from quorum.operators.outcome import vote_congress
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def house_positions(house_ballots: DataFrame) -> DataFrame:
+def house_positions(house_ballots: DataFrame, named: bool = False) -> DataFrame:
     """First ballot per vote and member id, position recoded by ``normalize_vote``."""
+    name = ["name"] if named else []
     first = house_ballots.filter(F.col("id").isNotNull()).groupBy("vote_key", "id").agg(
-        F.min_by(F.struct("vote", "party"), F.col("ballot_pos")).alias("b"))
+        F.min_by(F.struct("vote", "party", *name), F.col("ballot_pos")).alias("b"))
     return first.select(F.lit("house").alias("chamber"), "vote_key", "id",
                         tx.normalize_vote(F.col("b.vote")).alias("position"),
-                        tx.party_letter(F.col("b.party")).alias("party"))
+                        tx.party_letter(F.col("b.party")).alias("party"), *[f"b.{c}" for c in name])
 
 
-def senate_positions(deduped: DataFrame) -> DataFrame:
+def senate_positions(deduped: DataFrame, named: bool = False) -> DataFrame:
     """Deduplicated Senate rows with a member id; Yea/Nay become Yes/No."""
     pos = (F.when(F.col("vote") == "Yea", F.lit("Yes"))
            .when(F.col("vote") == "Nay", F.lit("No")).otherwise(F.col("vote")))
     return deduped.filter(F.col("id").isNotNull()).select(
-        F.lit("senate").alias("chamber"), "vote_key", "id", pos.alias("position"), "party")
+        F.lit("senate").alias("chamber"), "vote_key", "id", pos.alias("position"), "party",
+        *([F.col("last_name").alias("name")] if named else []))
 
 
-def positions(house_ballots: DataFrame, senate_deduped: DataFrame) -> DataFrame:
-    both = house_positions(house_ballots).unionByName(senate_positions(senate_deduped))
+def positions(house_ballots: DataFrame, senate_deduped: DataFrame, named: bool = False) -> DataFrame:
+    """Positions of both chambers; ``named`` adds the name on the House ballot or Senate roster."""
+    both = house_positions(house_ballots, named).unionByName(senate_positions(senate_deduped, named))
     return both.withColumn("congress", vote_congress(F.col("vote_key"), F.col("chamber")))
 
 
+def vote_order(vote_key: Column) -> Column:
+    """Sorts a chamber's votes in time: the numbers of the key, (year or Congress and session, vote)."""
+    return F.regexp_extract_all(vote_key, F.lit(r"(\d+)"), F.lit(1)).cast("array<int>")
+
+
 def member_vote_record(pos: DataFrame) -> DataFrame:
     p = F.col("position")
     return pos.groupBy("chamber", "id").agg(
@@ -77,8 +85,8 @@ def approx_members_per_congress(pos: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("id", rsd).cast("double").alias("members_est"))
 
 
-def member_party_loyalty(pos: DataFrame) -> DataFrame:
-    """How often each member votes with the majority side of their own party.
+def with_party_side(pos: DataFrame) -> DataFrame:
+    """Yes and No positions on votes where the member's party has a majority side, with that side.
 
     The party's side is computed with a window over (chamber, vote, party) rather
     than a join back to a side table, so the ballots are shuffled once for the
@@ -89,9 +97,13 @@ def member_party_loyalty(pos: DataFrame) -> DataFrame:
     y = F.count_if(F.col("position") == "Yes").over(w)
     n = F.count_if(F.col("position") == "No").over(w)
     side = F.when(y > n, F.lit("Yes")).when(y < n, F.lit("No"))
-    sided = (pos.filter(F.col("party").isNotNull()).withColumn("side", side)
-             .filter(F.col("position").isin("Yes", "No") & F.col("side").isNotNull()))
-    return (sided.groupBy("chamber", "id").agg(
+    return (pos.filter(F.col("party").isNotNull()).withColumn("side", side)
+            .filter(F.col("position").isin("Yes", "No") & F.col("side").isNotNull()))
+
+
+def member_party_loyalty(pos: DataFrame) -> DataFrame:
+    """How often each member votes with the majority side of their own party."""
+    return (with_party_side(pos).groupBy("chamber", "id").agg(
         F.count(F.lit(1)).alias("counted"),
         F.count_if(F.col("position") == F.col("side")).alias("with_party"))
         .withColumn("loyalty", F.col("with_party") / F.col("counted")))
@@ -183,6 +195,14 @@ def member_pair_agreement(pos: DataFrame, min_common: int = 10, tiles: int | Non
             .withColumn("agreement", F.col("agree") / F.col("common")))
 
 
+def closest_members(pairs: DataFrame) -> DataFrame:
+    """Each member's colleague of highest agreement, then most common votes, then smallest id."""
+    both = pairs.select("chamber", F.col("id_a").alias("id"), F.col("id_b").alias("other"), "agreement", "common").unionByName(
+        pairs.select("chamber", F.col("id_b").alias("id"), F.col("id_a").alias("other"), "agreement", "common"))
+    return both.groupBy("chamber", "id").agg(
+        F.min_by("other", F.struct(-F.col("agreement"), -F.col("common"), "other")).alias("closest_id"))
+
+
 # --- connected groups of strongly agreeing members -----------------------------
 
 def similarity_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -217,7 +237,7 @@ def similarity_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select("chamber", "id", F.col("label").alias("component"), "size"))
 
 
-# --- one-dimensional ideal points -----------------------------------------------------
+# --- ideal points -----------------------------------------------------
 
 GRAM_SCHEMA = T.StructType([
     T.StructField("chamber", T.StringType()), T.StructField("congress", T.IntegerType()),
@@ -225,7 +245,8 @@ GRAM_SCHEMA = T.StructType([
 
 SCORE_SCHEMA = T.StructType([
     T.StructField("chamber", T.StringType()), T.StructField("congress", T.IntegerType()),
-    T.StructField("idx", T.IntegerType()), T.StructField("score", T.DoubleType())])
+    T.StructField("idx", T.IntegerType()), T.StructField("dim1", T.DoubleType()),
+    T.StructField("dim2", T.DoubleType()), T.StructField("rank", T.IntegerType())])
 
 
 def _gram_block(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -240,28 +261,38 @@ def _gram_block(pdf: pd.DataFrame) -> pd.DataFrame:
                          "gram": [g.tobytes()]})
 
 
-def _leading_vector(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sum the partial Gram matrices of one group and return its leading eigenvector."""
+def _leading_vectors(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Sum the partial Gram matrices of one group and return its two leading eigenvectors.
+
+    Each vector's largest entry is positive (near ties: that of the first member).
+    ``rank`` says how many of the two carry any variation.
+    """
     total = None
     for blob in pdf["gram"]:
         g = np.frombuffer(blob, dtype=np.float64)
         total = g.copy() if total is None else total + g
     m = int(round(math.sqrt(total.size)))
     vals, vecs = np.linalg.eigh(total.reshape(m, m))
-    v = vecs[:, -1]
+    vals, vecs = vals[::-1][:2], vecs[:, ::-1][:, :2]
+    if m == 1:
+        vals, vecs = np.append(vals, 0.0), np.hstack([vecs, np.zeros((1, 1))])
+    size = np.abs(vecs)
+    lead = np.argmax(size > size.max(axis=0) - 1e-9, axis=0)
+    vecs = vecs * np.where(vecs[lead, [0, 1]] < 0, -1.0, 1.0)
+    rank = int((vals > max(vals[0] * 1e-11, 1e-9)).sum())
     return pd.DataFrame({"chamber": pdf["chamber"].iat[0], "congress": int(pdf["congress"].iat[0]),
-                         "idx": np.arange(m, dtype=np.int32), "score": v / np.linalg.norm(v)})
+                         "idx": np.arange(m, dtype=np.int32), "dim1": vecs[:, 0], "dim2": vecs[:, 1], "rank": rank})
 
 
-def member_ideal_points(pos: DataFrame, target_rows: int = 2_000_000) -> DataFrame:
-    """Leading left singular vector of the column-centered Yes/No matrix, per chamber and congress.
+def _singular_points(pos: DataFrame, target_rows: int) -> DataFrame:
+    """First two left singular vectors of the column-centered Yes/No matrix, per chamber and congress.
 
     M[i, v] is 1 for Yes, -1 for No, 0 otherwise, over the members with any
     position in the group. M M^T is accumulated from vote blocks (each a dense
-    members-by-votes matrix) and its top eigenvector, the leading left singular
-    vector of M, is taken per group; a group's matrix is members by members, so
+    members-by-votes matrix) and its top eigenvectors, the leading left singular
+    vectors of M, are taken per group; a group's matrix is members by members, so
     its size is bounded by the chamber's membership, not by the number of votes.
-    Signs are fixed so that members whose most frequent party is 'R' score
+    The first is signed so that members whose most frequent party is 'R' score
     positive on average.
     """
     members = pos.select("chamber", "congress", "id").distinct()
@@ -274,19 +305,32 @@ def member_ideal_points(pos: DataFrame, target_rows: int = 2_000_000) -> DataFra
         "chamber", "congress", "vote_key", "idx", "members", x.alias("x"),
         F.pmod(F.xxhash64("vote_key"), F.lit(blocks)).alias("vblock"))
     grams = cells.groupBy("chamber", "congress", "vblock").applyInPandas(_gram_block, GRAM_SCHEMA)
-    scores = grams.groupBy("chamber", "congress").applyInPandas(_leading_vector, SCORE_SCHEMA)
-    scored = scores.join(indexed, ["chamber", "congress", "idx"]).select("chamber", "congress", "id", "score")
+    points = grams.groupBy("chamber", "congress").applyInPandas(_leading_vectors, SCORE_SCHEMA)
+    named = points.join(indexed, ["chamber", "congress", "idx"]).select("chamber", "congress", "id", "dim1", "dim2", "rank")
     party = (pos.filter(F.col("party").isNotNull())
              .groupBy("chamber", "congress", "id", "party").count()
              .groupBy("chamber", "congress", "id")
              .agg(F.min_by("party", F.struct(-F.col("count"), F.col("party"))).alias("party")))
-    sign = (scored.join(party, ["chamber", "congress", "id"], "left")
+    sign = (named.join(party, ["chamber", "congress", "id"], "left")
             .groupBy("chamber", "congress")
-            .agg(F.avg(F.when(F.col("party") == "R", F.col("score"))).alias("r_mean"))
+            .agg(F.avg(F.when(F.col("party") == "R", F.col("dim1"))).alias("r_mean"))
             .select("chamber", "congress",
-                    F.when(F.col("r_mean") < 0, F.lit(-1.0)).otherwise(F.lit(1.0)).alias("sign")))
-    return (scored.join(sign, ["chamber", "congress"])
-            .select("chamber", "congress", "id", (F.col("score") * F.col("sign")).alias("score")))
+                    F.when(F.col("r_mean") < -1e-12, F.lit(-1.0)).otherwise(F.lit(1.0)).alias("sign")))
+    return named.join(sign, ["chamber", "congress"]).withColumn("dim1", F.col("dim1") * F.col("sign")).drop("sign")
+
+
+def member_ideal_points(pos: DataFrame, target_rows: int = 2_000_000) -> DataFrame:
+    """Each member's place on one left-right scale per chamber and congress (see ``_singular_points``)."""
+    return _singular_points(pos, target_rows).select("chamber", "congress", "id", F.col("dim1").alias("score"))
+
+
+def member_ideal_points_2d(pos: DataFrame, target_rows: int = 2_000_000) -> DataFrame:
+    """As ``member_ideal_points`` with a second, orthogonal dimension; a dimension without variation is 0."""
+    def dim(i: int) -> Column:
+        c = F.col(f"dim{i}")
+        return F.when((F.col("rank") >= i) & (F.abs(c) >= 1e-9), c).otherwise(0.0).alias(f"dim{i}")
+
+    return _singular_points(pos, target_rows).select("chamber", "congress", "id", dim(1), dim(2))
 
 
 # --- voting blocs --------------------------------------------------------------------

@@ -71,3 +71,14 @@ def previous_row(rows: DataFrame, by: list[str], ts: str, tiebreak: str, payload
     carried = last_in_bucket.withColumn("_prev", F.lag("_last").over(earlier)).select(*by, "_bucket", "_prev")
     out = r.join(carried, [*by, "_bucket"], "left").withColumn("_match", F.coalesce("_lag", "_prev"))
     return out.select(*rows.columns, *[F.col(f"_match.{c}").alias(f"prev_{c}") for c in payload])
+
+
+def numbered(rows: DataFrame, by: list[str], ts: str, tiebreak: str, name: str, width_seconds: int = 3600) -> DataFrame:
+    """``rows`` with their 1-based place in (ts, tiebreak) order within the ``by`` key as column ``name``."""
+    r = rows.withColumn("_bucket", _bucket(F.col(ts), width_seconds))
+    earlier = (Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    before = (r.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+              .select(*by, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    place = F.row_number().over(Window.partitionBy(*by, "_bucket").orderBy(ts, tiebreak))
+    return (r.withColumn("_place", place).join(before, [*by, "_bucket"])
+            .select(*rows.columns, (F.col("_place") + F.col("_before")).alias(name)))
