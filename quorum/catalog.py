@@ -591,7 +591,7 @@ def partisan_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
     from quorum.streaming.pages import SummaryStream
 
     work = new_work_dir(spark, "summary-stream")
-    stream = SummaryStream(spark, f"{work}/state", load_tables(spark, folder).manifest)
+    stream = SummaryStream(spark, f"{work}/state")
     return stream.run(folder, f"{work}/checkpoint")
 
 
