@@ -2,8 +2,8 @@
 
 Universal hash functions permute the shingle hashes of a text, all at once in arrays; the
 least value under each gives the signature, of which 16 bits are kept. The share of equal
-places estimates the Jaccard similarity of two texts. ``similar_documents`` joins bands of
-signatures and verifies the pairs on full shingle sets.
+places estimates the Jaccard similarity of two texts. ``similar_documents`` compares the
+documents that share a band of signatures and verifies links on full shingle sets.
 
 For signatures, a text has four blanks before its first word, so even short texts have
 a shingle for every word. Null counts as empty. Texts without words have the same
@@ -24,9 +24,10 @@ from pyspark.sql.functions import arrow_udf
 from xxhash import xxh3_64_intdigest
 
 from quorum.llm.common import text_or_empty
-from quorum.llm.shingles import FACTORS, WORDS, components, mixed, verified_links
+from quorum.llm.near_dedup import near_duplicates
+from quorum.llm.shingles import FACTORS, WORDS, mixed
 
-PERMUTATIONS, BANDS = 128, 32
+PERMUTATIONS = 128
 _random = np.random.default_rng(128)
 MULTIPLY = _random.integers(1, 1 << 63, (PERMUTATIONS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 ADD = _random.integers(0, 1 << 63, (PERMUTATIONS, 1), dtype=np.uint64)
@@ -39,10 +40,15 @@ def signature(text: str) -> np.ndarray:
     hashes = np.zeros(len(words) + WORDS - 1, dtype=np.uint64)
     hashes[WORDS - 1:] = np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
     shingles = mixed(sum(hashes[i:len(words) + i] * FACTORS[i] for i in range(WORDS)))
+    return (least_values(shingles) >> np.uint64(16)).astype(">u2")
+
+
+def least_values(shingles: np.ndarray) -> np.ndarray:
+    """The least value of the shingle hashes under each permutation."""
     least = np.full(PERMUTATIONS, (1 << 64) - 1, dtype=np.uint64)
     for i in range(0, len(shingles), BLOCK):
         np.minimum(least, (shingles[i:i + BLOCK] * MULTIPLY + ADD).min(axis=1), out=least)
-    return (least >> np.uint64(16)).astype(">u2")
+    return least
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> float:
@@ -58,19 +64,18 @@ def fingerprints(text: str | Column) -> Column:
     return signatures.asNondeterministic()(text_or_empty(text))  # so that it runs once, however often it is used
 
 
+def signature_registers(hashes: np.ndarray) -> np.ndarray:
+    """The signature of a set of shingle hashes, 32 bits of each place."""
+    return np.maximum(least_values(hashes) >> np.uint64(32), np.uint64(1)).astype("<u4")
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
-    """Groups of similar documents: doc_id, component. Only documents in a group have a row.
+    """One row per document: doc_id, n_shingles, component_id (smallest doc_id it is linked to over any path), kept.
 
-    Documents with one fingerprint count once; a band links its documents to the
-    smallest id in it, and links hold if the full shingle sets are similar.
+    Documents that share a band of signatures are compared, and links hold if the full
+    shingle sets are similar. Bands of any size are compared whole, in tiles.
     """
-    prints = docs.select("doc_id", fingerprints("text").alias("fingerprint"))
-    width = 4 * PERMUTATIONS // BANDS
-    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("fingerprint", i * width + 1, F.lit(width)))))
-    banded = prints.select("doc_id", band.alias("band"))
-    heads = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).filter("n > 1")
-    pairs = banded.join(heads, "band").filter("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    return components(verified_links(docs, pairs)).select(F.col("id").alias("doc_id"), "component")
+    return near_duplicates(docs, signature_registers)
 
 
 def with_next(docs: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ an id count as copies of it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -49,8 +51,11 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def sketch(text: str | Column) -> Column:
-    """Size of the shingle set, a 128-bit digest of it, and its registers; the last two are null without shingles."""
+def sketch(text: str | Column, registers: Callable[[np.ndarray], np.ndarray] = registers) -> Column:
+    """Size of the shingle set, a 128-bit digest of it, and its registers; the last two are null without shingles.
+
+    ``registers`` makes ``BUCKETS`` numbers of 32 bits from the sorted hashes of the set.
+    """
     @arrow_udf(SKETCH)
     def sketches(texts: pa.Array) -> pa.Array:
         sizes, digests, kept = [], [], []
@@ -163,9 +168,9 @@ def tiled(banded: DataFrame, sketches: DataFrame) -> DataFrame:
                     "tile", "id", "n_shingles", "registers"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, registers: Callable[[np.ndarray], np.ndarray] = registers) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest doc_id it is linked to over any path), kept."""
-    prints = stored(docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"), "sketches")
+    prints = stored(docs.select("doc_id", sketch("text", registers).alias("s")).select("doc_id", "s.*"), "sketches")
     classes = prints.filter("shingle_set IS NOT NULL").groupBy("shingle_set").agg(F.min("doc_id").alias("id"))
     sketches = prints.join(classes.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi").select(
         F.col("doc_id").alias("id"), "n_shingles", "registers")

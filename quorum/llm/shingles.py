@@ -53,15 +53,6 @@ def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
                   .select(F.col("doc_id").alias("id"), sets(text_or_empty("text")).alias("shingles")), "shingle-sets")
 
 
-def verified_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose full shingle sets are similar enough."""
-    known = shingle_sets(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    both = pairs.join(known.toDF("a", "own_a"), "a").join(known.toDF("b", "own_b"), "b")
-    shared = F.size(F.array_intersect("own_a", "own_b"))
-    union = F.size("own_a") + F.size("own_b") - shared
-    return both.filter((union > 0) & (100 * shared >= SIMILAR_PERCENT * union)).select("a", "b")
-
-
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id reaches: id, component.
 

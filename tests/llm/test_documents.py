@@ -78,11 +78,9 @@ def test_near_duplicates(docs, monkeypatch):
     assert near_dedup.near_duplicates(docs.filter("doc_id < 0")).count() == 0
 
 
-def test_similar_documents_are_linked(docs):
-    _, lowest = brute_force(docs)
-    found = {r.doc_id: r.component for r in minhash.similar_documents(docs).collect()}
-    assert all(lowest[i] == lowest[c] for i, c in found.items())
-    assert len(found) >= 0.9 * sum([*lowest.values()].count(c) > 1 for c in lowest.values())
+def test_similar_documents(docs):
+    sets, lowest = brute_force(docs)
+    assert {tuple(r) for r in minhash.similar_documents(docs).collect()} == {(i, len(s), lowest[i], lowest[i] == i) for i, s in sets.items()}
 
 
 def test_components_of_a_long_chain(spark):
