@@ -2,7 +2,8 @@
 
 List entries are dated: an ``add`` puts a domain or page on a list, a ``remove`` takes it
 off. They become validity intervals, cut into months, and each capture is joined to those
-that hold when it was fetched. An entry for a domain also covers its subdomains.
+that hold when it was fetched. An entry for a domain also covers its subdomains. Case,
+slashes at the end and dots after the host make no difference, in entries as in URLs.
 
 Null or malformed URLs match nothing and are allowed, as is a capture without a fetch
 time. Repeated entries change nothing; an entry added and removed on one day is off.
@@ -15,13 +16,19 @@ from pyspark.sql import functions as F
 
 HOST = r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@]+)"
 PAGE = r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^?#]+)"
+HOST_DOTS = r"^([^/:]*[^/:.])\.+(?![^/:])"
 LONGEST_HOST = 253  # characters, as the domain name system allows
 
 
+def plain(name: Column) -> Column:
+    """A domain or page in the one form that entries and URLs are compared in."""
+    return F.regexp_replace(F.rtrim(F.lower(F.trim(name)), F.lit("/")), HOST_DOTS, "$1")
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """When each entry holds: list, entry, since, until (null: still). ``entries``: list, entry, action, dated (date)."""
     days = (entries.filter("entry IS NOT NULL AND dated IS NOT NULL AND action IN ('add', 'remove')")
-            .groupBy("list", F.lower("entry").alias("entry"), "dated").agg(F.max("action").alias("action")))
+            .groupBy("list", plain(F.col("entry")).alias("entry"), "dated").agg(F.max("action").alias("action")))
     history = Window.partitionBy("list", "entry").orderBy("dated")
     return days.withColumn("until", F.lead("dated").over(history)).filter("action = 'add'").select(
         "list", "entry", F.col("dated").alias("since"), "until")
@@ -33,7 +40,7 @@ def url_keys(url: Column) -> Column:
     host = F.rtrim(F.regexp_extract(url, HOST, 1), F.lit("."))
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    page = F.rtrim(F.regexp_extract(url, PAGE, 1), F.lit("/"))
+    page = plain(F.regexp_extract(url, PAGE, 1))
     known = (host != "") & (F.length(host) <= LONGEST_HOST)
     return F.when(known, F.array_distinct(F.concat(domains, F.array(page))))
 

@@ -165,3 +165,18 @@ def test_url_filters_follow_the_lists_of_the_day(spark):
         n = (at - dt.datetime(2024, 1, 1, 12)).days if at else -1
         blocked = url in urls[:2] and (10 <= n < 50 or n >= 90) or url == urls[3] and n >= 0
         assert got[i] == (not blocked), (url, n)
+
+
+def test_url_entries_match_however_they_are_written(spark):
+    day = dt.date(2024, 1, 1)
+    entries = [("pages", "ok.example/fr/4200/", "add", day), ("ads", " Bad.example/", "add", day), ("ads", "dot.example.", "add", day),
+               ("pages", "ok.example./two", "add", day), ("pages", "ok.example/off/", "add", day),
+               ("pages", "ok.example/off", "remove", day + dt.timedelta(days=1))]
+    blocked = ["https://ok.example/fr/4200/", "https://ok.example/fr/4200?x=1", "https://www.bad.example/x", "https://dot.example/",
+               "https://ok.example/two", "https://ok.example./two/"]
+    allowed = ["https://ok.example/fr/", "https://ok.example/fr/4200/more", "https://ok.example/off/", "https://ok.example/"]
+    captures = [(i, u, dt.datetime(2024, 1, 9)) for i, u in enumerate(blocked + allowed)]
+    got = url_filters.filter_urls(
+        spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
+        spark.createDataFrame(entries, "list string, entry string, action string, dated date")).collect()
+    assert {r.url for r in got if r.allowed} == set(allowed)
