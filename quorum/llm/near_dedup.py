@@ -11,8 +11,9 @@ the data. Pairs never become rows: a group first names the partners that look si
 each member, then gets the full sets of those alone, and gives links that join what isn't
 joined yet. Every likely pair is either joined already or compared on full sets.
 
-With 32 bands of 4 registers, a pair at the threshold shares no band once in 200,000
-times. Null and empty texts have no shingles and are linked with nothing. Rows that share
+With 32 bands of 4 registers, a pair at the threshold shares no band once in 190,000
+times, and once in 48,000 if it has 3 and 4 shingles. The estimate loses a pair once in 8
+million times at most. Null and empty texts have no shingles and are linked with nothing. Rows that share
 an id count as copies of it.
 """
 
@@ -34,7 +35,7 @@ from quorum.operators.common import stored
 BUCKET_BITS, BANDS = 7, 32
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 26
-LIKELY = 0.6  # estimates from here on are verified: four standard deviations below the threshold
+LIKELY = 0.49  # estimates from here on are verified: just under the half that sets of 3 and 4 shingles can get
 TILE, TILE_SHINGLES = 2_000, 2_000_000  # members of a band, and shingles in them, that a tile holds, about
 SKETCH = "struct<n_shingles:long,shingle_set:binary,registers:binary>"
 

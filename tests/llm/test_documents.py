@@ -78,6 +78,14 @@ def test_near_duplicates(docs, monkeypatch):
     assert near_dedup.near_duplicates(docs.filter("doc_id < 0")).count() == 0
 
 
+def test_near_duplicates_with_a_low_estimate(spark):
+    """The three shingles that these made-up texts share fall into one bucket, so half of their registers are equal."""
+    prepare_workers(spark)
+    texts = ["we met at the 1506 street market", "we met at the 1506 street market today"]
+    got = near_dedup.near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(0, 0), (1, 0)}
+
+
 def test_similar_documents(docs):
     sets, lowest = brute_force(docs)
     assert {tuple(r) for r in minhash.similar_documents(docs).collect()} == {(i, len(s), lowest[i], lowest[i] == i) for i, s in sets.items()}
