@@ -1,9 +1,8 @@
 """Batches documents of similar length, with as little padding as possible.
 
-One histogram of all lengths goes to the driver: lengths of 64 and more are rounded up
-to one of 32 steps between powers of two, so it has under 2,000 entries for any input.
-Dynamic programming over it finds the bucket lengths with the least padding. Inside each
-bucket, documents are numbered across partitions and cut into batches that fill the
+One histogram of all lengths goes to the driver. It grows far slower than the input: n
+different lengths take at least n * n / 2 tokens. Dynamic programming over it finds the
+bucket lengths with the least padding. Inside each bucket, documents are numbered across partitions and cut into batches that fill the
 token budget.
 
 Documents without tokens (null or empty text) get no bucket and no batch. A document
@@ -13,7 +12,7 @@ longer than the budget is a batch of its own. Repeated rows count one by one.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorum.llm.tokens import token_lengths
@@ -22,32 +21,47 @@ from quorum.operators.common import stored
 SLOT_ROWS = 20_000  # about so many documents are numbered together
 
 
-def rounded_length(n: str) -> Column:
-    """The length, rounded up to six significant bits."""
-    step = F.expr(f"shiftleft(1L, greatest(0, length(bin({n})) - 6))")
-    return (F.ceil(F.col(n) / step) * step).cast("long")
+def last_starts(before: np.ndarray, number: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each length j, the start i <= j of its bucket with the least before[i] - number[i] * lengths[j].
+
+    The start never falls as j rises, so those of every second length bound the search for
+    the ones between them.
+    """
+    n = len(lengths)
+    starts = np.zeros(n, dtype=np.int64)
+    step = 1 << (n.bit_length() - 1)
+    while step:
+        j = np.arange(step - 1, n, 2 * step)
+        low = np.where(j >= step, starts[j - step], 0)
+        high = np.minimum(j, np.where(j + step < n, starts[np.minimum(j + step, n - 1)], n))
+        size = high - low + 1
+        first = np.cumsum(size) - size
+        i = np.arange(size.sum()) + np.repeat(low - first, size)
+        padding = before[i] - number[i] * np.repeat(lengths[j], size)
+        least = np.flatnonzero(padding == np.repeat(np.minimum.reduceat(padding, first), size))
+        starts[j] = i[least[np.searchsorted(least, first)]]
+        step //= 2
+    return starts
 
 
 def best_buckets(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """The bucket lengths, of ``lengths`` in rising order, that pad ``counts`` documents least."""
-    n, buckets = len(lengths), min(buckets, len(lengths))
+    n = len(lengths)
     if not n:
         return []
-    number = np.concatenate(([0], np.cumsum(counts, dtype=float)))
-    tokens = np.concatenate(([0], np.cumsum(counts * lengths.astype(float))))
-    # padding[i, j]: of lengths i to j in one bucket
-    padding = (number[None, 1:] - number[:-1, None]) * lengths - (tokens[None, 1:] - tokens[:-1, None])
-    padding[np.tril_indices(n, -1)] = np.inf
-    best, cuts = padding[0], []
-    for _ in range(buckets - 1):
-        before = np.concatenate(([np.inf], best[:-1]))[:, None] + padding
-        cuts.append(before.argmin(axis=0))
-        best = before.min(axis=0)
-    chosen, end = [], n - 1
+    number = np.concatenate(([0], np.cumsum(counts)))
+    tokens = np.concatenate(([0], np.cumsum(counts * lengths)))
+    whole = lengths * number[1:] - tokens[1:]  # padding of all lengths up to j in one bucket
+    best, cuts = whole, []
+    for _ in range(min(buckets, n) - 1):
+        before = np.concatenate(([0], best)) + tokens
+        cuts.append(last_starts(before, number, lengths))
+        best = whole + before[cuts[-1]] - number[cuts[-1]] * lengths
+    chosen, end = [int(lengths[-1])], n - 1
     for cut in reversed(cuts):
-        chosen.append(int(lengths[end]))
         end = cut[end] - 1
-    return [int(lengths[end]), *reversed(chosen)]
+        chosen.append(int(lengths[end]))
+    return chosen[::-1]
 
 
 def bucket_batches(docs: DataFrame, ranks_path: str, buckets: int = 16, token_budget: int = 65_536) -> DataFrame:
@@ -56,11 +70,11 @@ def bucket_batches(docs: DataFrame, ranks_path: str, buckets: int = 16, token_bu
     ``batch`` counts the batches of a bucket, ``place`` the documents of a batch.
     """
     sized = stored(docs.select("doc_id", token_lengths("text", ranks_path).alias("n_tokens")), "lengths")
-    sized = sized.withColumn("length", rounded_length("n_tokens"))
-    histogram = sized.filter("n_tokens > 0").groupBy("length").count().orderBy("length").collect()
-    bounds = best_buckets(np.array([r.length for r in histogram], dtype=np.int64), np.array([r["count"] for r in histogram]), buckets)
-    bucket = F.array_min(F.filter(F.array(*map(F.lit, bounds)).cast("array<long>"), lambda b: b >= F.col("length")))
-    slots = 1 + sum(r["count"] for r in histogram) // SLOT_ROWS
+    histogram = sized.filter("n_tokens > 0").groupBy(F.col("n_tokens").cast("long").alias("n_tokens")).count().toArrow().sort_by("n_tokens")
+    lengths, counts = (histogram[c].to_numpy() for c in ("n_tokens", "count"))
+    bounds = best_buckets(lengths, counts, buckets)
+    bucket = F.array_min(F.filter(F.array(*map(F.lit, bounds)).cast("array<long>"), lambda b: b >= F.col("n_tokens")))
+    slots = 1 + int(counts.sum()) // SLOT_ROWS
     placed = sized.withColumn("bucket_tokens", F.when(F.col("n_tokens") > 0, bucket)).withColumn(
         "slot", F.pmod(F.xxhash64("doc_id"), F.lit(slots)))
     order = Window.partitionBy("bucket_tokens", "slot").orderBy("doc_id")

@@ -111,3 +111,11 @@ def test_batches_keep_the_budget_and_all_rows(spark, folder):
     size = full.groupby(["bucket_tokens", "batch"]).place.agg(["count", "max"]).reset_index()
     assert (size["count"] == size["max"] + 1).all()
     assert ((size["count"] * size.bucket_tokens <= 256) | (size["count"] == 1)).all()
+
+
+def test_as_many_buckets_as_lengths_pad_nothing(spark, folder):
+    rows = [(i, "word " * n) for i, n in enumerate((65, 67, 131, 131, 301))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = length_buckets.bucket_batches(docs, f"{folder}/byte_bpe_50k.tiktoken", 4).collect()
+    assert len({r.n_tokens for r in got}) == 4 and all(r.bucket_tokens == r.n_tokens for r in got)
+    assert length_buckets.bucket_batches(docs.filter("doc_id < 0"), f"{folder}/byte_bpe_50k.tiktoken").count() == 0
