@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quorum.llm import byte_bpe, exact_dedup, length_buckets, minhash, near_dedup, packed_ids, token_counts, toxicity, warc
+from quorum.llm import alignment, byte_bpe, exact_dedup, length_buckets, minhash, near_dedup, packed_ids, secrets, token_counts, toxicity, warc, whitening
 from quorum.llm.common import prepare_workers, read_table, text_or_empty
 from quorum.operators.common import stored
 from quorum.session import new_work_dir
@@ -91,3 +91,24 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of which."""
     prepare_workers(spark)
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest 32 components of every embedding, uncorrelated and with variance one."""
+    prepare_workers(spark)
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    prepare_workers(spark)
+    return alignment.align_tokenizers(read_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds passwords, keys and random strings."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    kinds = [kind for kind, *_ in secrets.PATTERNS]
+    return found.select("doc_id", *(F.size(secrets.of_kind("spans", kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+                        F.sha2(secrets.written(secrets.of_kind("spans", *kinds)), 256).alias("base_sha256"),
+                        secrets.written(F.col("spans")).alias("spans"))
