@@ -21,6 +21,7 @@ token, so they take no more memory than others. Repeated rows count one by one.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -106,6 +107,7 @@ def token_table(ids: pa.ListArray, tokens: pa.Array, side: str) -> pa.Table:
 
 @lru_cache(1)
 def tokenizer_pair(a_path: str, b_path: str) -> TokenizerPair:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return TokenizerPair(a_path, b_path)
 
 
@@ -152,7 +154,7 @@ def aligned_documents(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in chunks(batch.column(1), 1_000_000):
+            for texts in chunks(batch.column(1), 250_000):
                 found = align_texts(tokenizer_pair(a_path, b_path), texts)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), *found.columns], ["doc_id", *found.schema.names])
                 done += len(texts)
