@@ -436,6 +436,47 @@ def vote_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue
 
 
+def _archive(plan: Rollcall) -> DataFrame:
+    """Every ballot of both chambers, parsed once for reports that read them several times."""
+    from quorum.plans import archive
+    return stored(archive.ballot_archive(plan), "archive")
+
+
+def tallies_at_every_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions by Congress, party and state, and by every combination of them."""
+    from quorum.operators.tallies import tallies_at_every_level as tallies
+    from quorum.plans import archive
+    return tallies(archive.ballot_archive(_plan(spark, folder)))
+
+
+def missing_id_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely members for ballot names without a member id."""
+    from quorum.operators.missing_ids import missing_id_candidates as candidates
+    return candidates(_archive(_plan(spark, folder)))
+
+
+def vote_search_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A search index over the words of every vote's bill and question."""
+    from quorum.plans import archive, search
+    from quorum.session import new_work_dir
+
+    target = new_work_dir(spark, "vote-search-index")
+    search.write_index(search.search_index(stored(archive.vote_catalogue(_plan(spark, folder)), "vote-catalogue")), target)
+    return search.read_index(spark, target).drop("shelf")
+
+
+def delegation_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How every state's delegation voted, written as one report per state and week."""
+    from quorum.plans import archive, delegations
+    from quorum.session import new_work_dir
+
+    plan = _plan(spark, folder)
+    catalogue = archive.vote_catalogue(plan)
+    votes = stored(delegations.delegation_votes(_archive(plan), catalogue), "delegation-votes")
+    delegations.write_delegation_reports(votes, new_work_dir(spark, "delegation-reports"))
+    return votes
+
+
 # --- members ----------------------------------------------------------------------------
 
 def _stored_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -486,6 +527,28 @@ def member_ideal_points_2d(spark: SparkSession, folder: str) -> DataFrame:
     return mb.member_ideal_points_2d(_stored_positions(spark, folder))
 
 
+def loyalty_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each member's loyalty to their party changed, and by how much."""
+    from quorum.operators import careers
+    return careers.loyalty_shifts(_plan(spark, folder).positions)
+
+
+def member_tenure_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How long members stay in office, counting those who still serve."""
+    from quorum.operators import careers
+    return careers.tenure_curve(_archive(_plan(spark, folder)))
+
+
+def party_bridges(spark: SparkSession, folder: str) -> DataFrame:
+    """The members whom the other party's members side with most."""
+    from quorum.operators import members as mb
+    from quorum.operators.bridges import party_bridges as bridges
+
+    pos = _stored_positions(spark, folder)
+    last = pos.groupBy("chamber", "id").agg(F.max_by("party", mb.vote_order(F.col("vote_key"))).alias("party"))
+    return bridges(last, stored(mb.member_pair_agreement(pos), "agreement"))
+
+
 def member_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
     """A voting profile of every member, written as one JSON object each."""
     from quorum.plans import archive
@@ -519,6 +582,12 @@ def crawl_run_freshness(spark: SparkSession, folder: str) -> DataFrame:
                           lag.cast("bigint").alias("lag_seconds"))
 
 
+def crawl_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which the crawler got nothing from a site, and the pages still to be fetched again."""
+    from quorum.operators.outages import crawl_outages as outages
+    return outages(load_tables(spark, folder).pages)
+
+
 def roster_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Members added to or removed from each chamber roster between consecutive snapshots."""
     from quorum.operators.temporal import previous_row

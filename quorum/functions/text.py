@@ -115,8 +115,9 @@ def _fold_table() -> tuple[str, str]:
 
     Built from Unicode decomposition data rather than typed in: a code point in the
     Latin-1 Supplement, Latin Extended-A/B or Latin Extended Additional blocks whose
-    canonical decomposition starts with an ASCII letter followed only by combining
-    marks folds to that letter.
+    canonical decomposition starts with a plain letter followed only by combining
+    marks folds to that letter. Plain are ASCII letters and the special ones above;
+    ligatures lose their marks here and are spelt out later.
     """
     src, dst = [], []
     blocks = [(0x00C0, 0x0250), (0x1E00, 0x1F00)]
@@ -125,10 +126,10 @@ def _fold_table() -> tuple[str, str]:
             ch = chr(cp)
             decomposed = unicodedata.normalize("NFD", ch)
             base, marks = decomposed[0], decomposed[1:]
-            if (len(decomposed) > 1 and base.isascii() and base.isalpha()
-                    and all(unicodedata.combining(m) for m in marks)):
+            plain = base.isascii() and base.isalpha() or base in _SPECIAL_FOLDS or base in _MULTI_FOLDS
+            if len(decomposed) > 1 and plain and all(unicodedata.combining(m) for m in marks):
                 src.append(ch)
-                dst.append(base)
+                dst.append(_SPECIAL_FOLDS.get(base, base))
     for ch, base in _SPECIAL_FOLDS.items():
         src.append(ch)
         dst.append(base)

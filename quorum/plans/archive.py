@@ -83,7 +83,7 @@ def vote_catalogue(plan: Rollcall) -> DataFrame:
 
 def write_vote_catalogue(catalogue: DataFrame, folder: str) -> None:
     """CSV and JSON lines under ``folder``, latest vote first; part files are in order too."""
-    ordered = catalogue.orderBy(F.col("vote_date").desc_nulls_last(), F.col("vote_key").desc())
+    ordered = catalogue.orderBy(F.col("vote_date").desc_nulls_last(), "chamber", mb.vote_order(F.col("vote_key")).desc())
     ordered.write.options(**CSV_WRITE_OPTIONS).csv(f"{folder}/csv")
     ordered.write.option("ignoreNullFields", "false").json(f"{folder}/json")
 
