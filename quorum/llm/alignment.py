@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from quorum.llm.common import chunks, text_or_empty
+from quorum.llm.common import chunks, parts_at_spaces, text_or_empty
 from quorum.llm.token_counts import printable_bytes
 from quorum.operators.common import stored
 
@@ -111,23 +111,10 @@ def tokenizer_pair(a_path: str, b_path: str) -> TokenizerPair:
     return TokenizerPair(a_path, b_path)
 
 
-def text_parts(text: str) -> list[str]:
-    """The text cut at single spaces that follow other characters; joined by spaces, the parts give the text."""
-    parts, start = [], 0
-    while len(text) - start > PART_CHARS:
-        at = text.find(" ", start + PART_CHARS)
-        while at > 0 and text[at - 1].isspace():
-            at = text.find(" ", at + 1)
-        if at < 0 or at == len(text) - 1:
-            break
-        parts.append(text[start:at])
-        start = at + 1
-    return [*parts, text[start:]]
-
-
 def align_texts(pair: TokenizerPair, texts: list[str]) -> pa.RecordBatch:
     """The ``ALIGNED`` columns of the texts."""
-    parts = [text_parts(x) if x else [] for x in texts]
+    # B adds a space before each part, so those after the first go without their own.
+    parts = [[part[i > 0:] for i, part in enumerate(parts_at_spaces(x, PART_CHARS))] if x else [] for x in texts]
     flat = iter([x for own in parts for x in own])
     short = all(len(own) < 2 for own in parts)
     found = iter(pair.align([*flat])) if short else (pair.align([x])[0] for x in flat)

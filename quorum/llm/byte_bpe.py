@@ -21,11 +21,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from quorum.llm.common import chunks, text_or_empty
+from quorum.llm.common import chunks, parts_at_spaces, text_or_empty
 from quorum.llm.pair_merging import CACHE_ENTRIES, merge_pairs
 from quorum.llm.pretokens import split_pieces
 
 
+PART_CHARS = 1_000_000  # longer texts are split in parts, to keep little in memory
 SHORT = 100  # bytes up to which looking through all pairs is faster than a heap
 
 
@@ -62,6 +63,9 @@ class Encoder(dict):
         return found
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
+        if len(texts) == 1 and len(texts[0]) > PART_CHARS:  # pieces never reach across the cuts
+            yield b"".join(self[piece] for part in parts_at_spaces(texts[0], PART_CHARS) for piece in next(split_pieces([part])))
+            return
         for pieces in split_pieces(texts):
             yield b"".join(map(self.__getitem__, pieces))
 

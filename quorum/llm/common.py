@@ -42,5 +42,23 @@ def chunks(texts: pa.Array, max_bytes: int = 2_000_000) -> Iterator[list[str]]:
         start, done = stop, int(ends[stop - 1])
 
 
+def parts_at_spaces(text: str, about: int) -> Iterator[str]:
+    """The text in parts of ``about`` so many characters, each but the first with a space at its start.
+
+    Cuts are at spaces that follow other characters than white space and aren't the text's
+    last character. Where there are none for long, a part is longer.
+    """
+    start = 0
+    while len(text) - start > about:
+        at = text.find(" ", start + about)
+        while at > 0 and text[at - 1].isspace():
+            at = text.find(" ", at + 1)
+        if at < 0 or at == len(text) - 1:
+            break
+        yield text[start:at]
+        start = at
+    yield text[start:]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quorum.llm.common import text_or_empty
 from quorum.llm.storage import new_file, open_storage
-from quorum.llm.tokens import encoding
+from quorum.llm.tokens import encoding, token_ids
 
 SHARD_TOKENS = 1 << 23  # tokens a task holds before it packs and writes them
 OUTPUT = "doc_id long, part int, n_tokens int, shard string, row int, start int"
@@ -103,8 +103,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, folder: str, context: int =
     twice. Each attempt names its files anew; those that the result names are whole.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks_path)
-        kind = np.uint16 if max(encode.max_token_value, padding) < 1 << 16 else np.uint32
+        kind = np.uint16 if max(encoding(ranks_path).max_token_value, padding) < 1 << 16 else np.uint32
         known, segments, held = [], [], 0
 
         def shard() -> pa.RecordBatch:
@@ -117,7 +116,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, folder: str, context: int =
         for batch in batches:
             empty = []
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids = np.array(encode.encode_ordinary(text.as_py()), dtype=kind)
+                ids = token_ids(text.as_py(), ranks_path).astype(kind)
                 if not len(ids):
                     empty.append((doc_id.as_py(), 0, 0, None, None, None))
                 for part, start in enumerate(range(0, len(ids), context)):

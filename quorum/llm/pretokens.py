@@ -12,12 +12,12 @@ the state at each position comes from a blocked prefix scan over whole arrays.
 from __future__ import annotations
 
 import sys
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
+import tiktoken
 
 # Classes of code points. END stands between texts; ONE, E, RV and L are the letters
 # that can follow an apostrophe in a contraction.
@@ -64,14 +64,20 @@ def _step(state: int, kind: int) -> tuple[int, int]:
     return _begin(kind), CUT_HERE
 
 
+def matched(pattern: str) -> np.ndarray:
+    """All code points that the pattern matches in the tokenizer library, whose Unicode version may not be Python's."""
+    ranks = {bytes([b]): b for b in range(256)}
+    found = tiktoken.Encoding("matched", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    return np.frombuffer(found.decode_bytes(found.encode_ordinary(every)).decode().encode("utf-32-le"), dtype=np.uint32)
+
+
 @lru_cache(1)
 def _tables() -> tuple[np.ndarray, ...]:
     """Classes by code point; functions by class; compositions; results from START; cuts."""
     kinds = np.full(sys.maxunicode + 1, OTHER, dtype=np.uint8)
-    for point in range(sys.maxunicode + 1):
-        major = unicodedata.category(chr(point))[0]
-        if major in "LN":
-            kinds[point] = LETTER if major == "L" else NUMBER
+    kinds[matched(r"\p{L}")] = LETTER
+    kinds[matched(r"\p{N}")] = NUMBER
     kinds[WHITE_SPACE] = WHITE
     for letters, kind in ((" ", SPACE), ("'", QUOTE), ("stmd", ONE), ("e", E), ("rv", RV), ("l", L)):
         kinds[[ord(x) for x in letters]] = kind

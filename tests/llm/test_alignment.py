@@ -9,7 +9,7 @@ from itertools import accumulate
 import pytest
 
 from quorum.llm import alignment
-from quorum.llm.common import prepare_workers
+from quorum.llm.common import parts_at_spaces, prepare_workers
 
 SIGNS = [*"  ,.'\n\t0aéß漢\U0001f600\x00", "▁", " the ", "tokenizer", "<|endoftext|>", "<s>", "  \n", "Straße ", "1999"]
 
@@ -64,5 +64,5 @@ def test_cutting_long_texts_changes_nothing(paths, texts, monkeypatch):
     known = [x or "" for x in texts] + [" " * 3000, "word " * 2000]
     whole = alignment.align_texts(pair, known).to_pylist()
     monkeypatch.setattr(alignment, "PART_CHARS", 20)
-    assert any(len(alignment.text_parts(x)) > 1 for x in known)
+    assert any(len([*parts_at_spaces(x, 20)]) > 1 for x in known)
     assert alignment.align_texts(pair, known).to_pylist() == whole

@@ -8,9 +8,9 @@ import pytest
 import tiktoken
 import tokenizers
 
-from quorum.llm import byte_bpe, length_buckets, packed_ids, token_counts
+from quorum.llm import byte_bpe, length_buckets, packed_ids, token_counts, tokens
 from quorum.llm.pretokens import split_pieces
-from quorum.llm.tokens import PATTERN
+from quorum.llm.tokens import PATTERN, token_ids
 
 SIGNS = list("  '  '\n\t\r 　stmdrevelalllxyzAB019²½,.!-_é漢字Ä\U0001f600́​\x00\x1c\x85")
 
@@ -119,3 +119,26 @@ def test_as_many_buckets_as_lengths_pad_nothing(spark, folder):
     got = length_buckets.bucket_batches(docs, f"{folder}/byte_bpe_50k.tiktoken", 4).collect()
     assert len({r.n_tokens for r in got}) == 4 and all(r.bucket_tokens == r.n_tokens for r in got)
     assert length_buckets.bucket_batches(docs.filter("doc_id < 0"), f"{folder}/byte_bpe_50k.tiktoken").count() == 0
+
+
+def test_letters_of_every_unicode_version(folder):
+    """All code points, each behind a letter and a space, are cut as the library cuts them."""
+    path = f"{folder}/byte_bpe_multi_50k.tiktoken"
+    known = tiktoken.Encoding("known", pat_str=PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
+    points = [x for x in range(0x110000) if not 0xD800 <= x < 0xE000]
+    texts = ["".join(f"a{chr(x)}1 {chr(x)}" for x in points[i:i + 20_000]) for i in range(0, len(points), 20_000)]
+    for text in texts:
+        assert np.frombuffer(next(byte_bpe.encoder(path).encode([text])), "<u4").tolist() == known.encode_ordinary(text)
+
+
+def test_long_texts(folder, monkeypatch, texts):
+    path = f"{folder}/byte_bpe_50k.tiktoken"
+    spaces = token_ids(" " * 2_000_000 + "word", path)
+    assert byte_bpe.decoder(path).decode(spaces.astype("<u4").tobytes()) == b" " * 2_000_000 + b"word"
+    known = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    assert len(spaces) == len(known.encode(" " * 2_000_000 + "word").ids)
+    joined = " and ".join(texts)
+    whole = token_ids(joined, path).tolist()
+    monkeypatch.setattr(tokens, "PART_CHARS", 50)
+    monkeypatch.setattr(byte_bpe, "PART_CHARS", 50)
+    assert token_ids(joined, path).tolist() == np.frombuffer(next(byte_bpe.encoder(path).encode([joined])), "<u4").tolist() == whole
