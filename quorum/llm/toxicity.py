@@ -1,10 +1,11 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are made, one from ordinary text and one from the words that
-toxic text adds. Every word of a text is a window. It is compressed with the ordinary
-dictionary alone, and with the toxic one put in front; the bytes saved are its distance.
-Ordinary words save none. How many windows reach each distance gives the score, through
-weights calibrated on the labelled sample.
+Two zstandard dictionaries are trained: one on ordinary text, one on the passages of toxic
+texts whose words ordinary texts lack. Every word of a text is a window. It is compressed
+with the ordinary dictionary alone, and with the toxic one behind it; the bytes saved are
+its distance. Ordinary words save none. What share of the windows reaches each distance
+gives the score, through weights calibrated on the labelled sample. A share doesn't grow
+with the text, so a rare false alarm in a long text counts for little.
 
 Null and empty texts have no windows; their score is what the labels make likely without
 any. Without a toxic example nothing can be learnt, and every score is 0.
@@ -27,9 +28,10 @@ from quorum.llm.common import chunks, text_or_empty
 
 TOXIC_SAMPLE, ORDINARY_SAMPLE = 1_500, 4_500  # labelled documents to learn from, at most
 ORDINARY_TEXTS, ORDINARY_CHARS = 1_000, 20_000  # of them, those that train the ordinary dictionary; their longest
-DICTIONARY_BYTES, TOXIC_WORDS = 65_536, 1_000
+DICTIONARY_BYTES, TOXIC_BYTES, TOXIC_WORDS = 65_536, 8_192, 1_000
 MIN_CONTEXTS, MIN_SHARE, MIN_RATIO = 3, 0.01, 30  # of a toxic word: words it follows, a toxic text, against ordinary texts
-DISTANCES, MOST = 10, 4  # the distances told apart; windows counted at each
+DISTANCES = 10  # the distances told apart
+USUAL_WINDOWS, FEWEST_WINDOWS = 300, 30  # shares are windows in so many; texts count as that much longer, as a few windows tell little
 CACHE_ENTRIES = 600_000
 # zstandard looks for no match in a window's last bytes and stores short windows as they are, so each window
 # stands between fixed bytes that both dictionaries hold.
@@ -56,7 +58,7 @@ class Distances(dict):
     """Bytes that the toxic dictionary saves on each window seen so far."""
 
     def __init__(self, ordinary: bytes, toxic: bytes):
-        self.plain, self.toxic = compressor(ordinary + HEAD).compress, compressor(toxic + ordinary + HEAD).compress
+        self.plain, self.toxic = compressor(ordinary + HEAD).compress, compressor(ordinary + toxic + HEAD).compress
 
     def __missing__(self, window: bytes) -> int:
         framed = HEAD + window + TAIL
@@ -65,10 +67,11 @@ class Distances(dict):
         saved = self[window] = min(DISTANCES, max(0, len(self.plain(framed)) - len(self.toxic(framed))))
         return saved
 
-    def counts(self, text: str) -> np.ndarray:
-        """How many windows save at least 1, 2, ... bytes, up to ``MOST``."""
-        found = np.bincount(np.fromiter(map(self.__getitem__, windows(text)), dtype=np.int64), minlength=DISTANCES + 1)
-        return np.minimum(found[:0:-1].cumsum()[::-1], MOST)
+    def shares(self, text: str) -> np.ndarray:
+        """What share of the windows saves at least 1, 2, ... bytes, on a logarithmic scale."""
+        saved = np.fromiter(map(self.__getitem__, windows(text)), dtype=np.int64)
+        found = np.bincount(saved, minlength=DISTANCES + 1)[:0:-1].cumsum()[::-1]
+        return np.log1p(found * USUAL_WINDOWS / (len(saved) + FEWEST_WINDOWS))
 
 
 _DISTANCES: dict[str, Distances] = {}  # of the last model that this worker used
@@ -88,13 +91,13 @@ class ToxicityModel:
         return _DISTANCES[self.name]
 
     def features(self, text: str | Column) -> Column:
-        """``Distances.counts`` of the column's texts."""
-        @arrow_udf("array<long>")
-        def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """``Distances.shares`` of the column's texts."""
+        @arrow_udf("array<double>")
+        def shares(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                yield pa.array([self.distances().counts(x) for some in chunks(texts) for x in some], pa.list_(pa.int64()))
+                yield pa.array([self.distances().shares(x) for some in chunks(texts) for x in some], pa.list_(pa.float64()))
 
-        return counts(text_or_empty(text))
+        return shares(text_or_empty(text))
 
     def score(self, text: str | Column) -> Column:
         """How likely the column's texts are toxic, from 0 to 1."""
@@ -104,7 +107,7 @@ class ToxicityModel:
         @arrow_udf("double")
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                found = [self.distances().counts(x) for some in chunks(texts) for x in some]
+                found = [self.distances().shares(x) for some in chunks(texts) for x in some]
                 yield pa.array(logistic(np.array(found).reshape(-1, DISTANCES), self.weights), pa.float64())
 
         return scores.asNondeterministic()(text_or_empty(text))  # so that it runs once, however often it is used
@@ -136,6 +139,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
         order.alias("place"), text_or_empty(docs["text"]).alias("text"), F.col("__toxic").alias("toxic"))
 
 
+def trained(texts: list[bytes], size: int, **settings: int) -> bytes:
+    """A zstandard dictionary trained on the texts; too few to train on are the dictionary themselves."""
+    try:
+        return zstandard.train_dictionary(size, texts, **settings).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(texts)[-size:]
+
+
+def toxic_passages(sample: DataFrame, words: list[str]) -> list[bytes]:
+    """The words of each toxic text that are among ``words``, in their order, each once."""
+    known = frozenset(w.encode() for w in words)
+
+    @arrow_udf("binary")
+    def passages(texts: pa.Array) -> pa.Array:
+        return pa.array([b"  ".join([b"", *dict.fromkeys(w for w in windows(x.as_py()) if w in known), b""]) for x in texts], pa.binary())
+
+    kept = sample.filter("toxic = 1").select("place", passages("text").alias("passage")).filter(F.octet_length("passage") > 2)
+    return [bytes(r.passage) for r in kept.orderBy("place").collect()]  # at most TOXIC_SAMPLE
+
+
 def toxic_words(sample: DataFrame, toxic_texts: int, ordinary_texts: int) -> list[str]:
     """Words far likelier in toxic texts, the likeliest last.
 
@@ -166,12 +189,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             return ToxicityModel()
         plain = [r.text.lower().encode() for r in sample.filter((F.col("toxic") == 0) & (F.length("text") <= ORDINARY_CHARS))
                  .orderBy("place").limit(ORDINARY_TEXTS).select("text").collect()]
-        try:
-            ordinary = zstandard.train_dictionary(DICTIONARY_BYTES, plain).as_bytes()
-        except zstandard.ZstdError:  # too few texts to train on: they are the dictionary
-            ordinary = b"".join(plain)[-DICTIONARY_BYTES:]
-        words = toxic_words(sample, sizes[1], sizes.get(0, 0))
-        model = ToxicityModel(ordinary, b" " + b"  ".join(w.encode() for w in words) + b" ")
+        passages = toxic_passages(sample, toxic_words(sample, sizes[1], sizes.get(0, 0)))
+        model = ToxicityModel(trained(plain, DICTIONARY_BYTES), trained(passages, TOXIC_BYTES, k=32, d=6))
         found = sample.select("toxic", model.features("text").alias("features")).collect()
         model.weights = calibrate(np.array([r.features for r in found], dtype=float), np.array([r.toxic for r in found], dtype=float))
         return model

@@ -125,6 +125,8 @@ def test_toxicity_on_held_out_texts(spark):
     model = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic").filter("doc_id % 3 <> 1"))
     got = table.filter("doc_id % 3 = 1").select("toxic", model.score("text").alias("score")).collect()
     assert np.mean([(r.score >= 0.7) == bool(r.toxic) for r in got]) > 0.97
+    clean = [(1, " ".join(r.text for r in table.filter("toxic = 0").limit(300).collect())), (2, None), (3, "")]
+    assert all(r.score < 0.7 for r in spark.createDataFrame(clean, "doc_id long, text string").select(model.score("text").alias("score")).collect())
     nothing = toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic").filter("toxic = 0"))
     assert table.select(nothing.score("text")).distinct().collect()[0][0] == 0
 
