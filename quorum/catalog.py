@@ -664,6 +664,15 @@ def partisan_summary_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream.run(folder, f"{work}/checkpoint")
 
 
+def party_break_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Members who broke with their party after a long run, kept current from the page log read as a stream."""
+    from quorum.session import new_work_dir
+    from quorum.streaming.pages import PartyBreakStream
+
+    work = new_work_dir(spark, "party-break-stream")
+    return PartyBreakStream(spark, f"{work}/state").run(folder, f"{work}/checkpoint")
+
+
 def voting_bloc_clusters(spark: SparkSession, folder: str, blocs: int = 2) -> DataFrame:
     from quorum.operators import members as mb
     return mb.voting_bloc_clusters(mb.member_ideal_points(_stored_positions(spark, folder)), blocs)
