@@ -141,7 +141,7 @@ def aligned_documents(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in chunks(batch.column(1), 250_000):
+            for texts in chunks(batch.column(1), 100_000):
                 found = align_texts(tokenizer_pair(a_path, b_path), texts)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), *found.columns], ["doc_id", *found.schema.names])
                 done += len(texts)
@@ -150,11 +150,17 @@ def aligned_documents(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     return docs.select("doc_id", text_or_empty("text").alias("text")).mapInArrow(align, f"doc_id {kind}, {ALIGNED}")
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """How often each pair is linked in all documents: pair, links."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
-        for batch in batches:
+        for batch in small_batches(batches):
             own = pa.table({"pair": pc.list_flatten(batch.column(0))}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
             own = own.rename_columns(["pair", "links"])
             total = own if total is None else pa.concat_tables([total, own]).group_by("pair", use_threads=False).aggregate(
@@ -181,7 +187,7 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = known.value
-        for batch in batches:
+        for batch in small_batches(batches):
             own = batch.column("links")
             sizes = pc.list_value_length(own).to_numpy()
             at = np.searchsorted(pairs, pc.list_flatten(own).to_numpy())
