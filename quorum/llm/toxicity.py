@@ -32,7 +32,7 @@ DICTIONARY_BYTES, TOXIC_BYTES, TOXIC_WORDS = 65_536, 8_192, 1_000
 MIN_CONTEXTS, MIN_SHARE, MIN_RATIO = 3, 0.01, 30  # of a toxic word: words it follows, a toxic text, against ordinary texts
 DISTANCES = 10  # the distances told apart
 USUAL_WINDOWS, FEWEST_WINDOWS = 300, 30  # shares are windows in so many; texts count as that much longer, as a few windows tell little
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 200_000
 # zstandard looks for no match in a window's last bytes and stores short windows as they are, so each window
 # stands between fixed bytes that both dictionaries hold.
 HEAD, TAIL = b"<<<<the window starts behind this fixed header>>>> ", b" \n\n\n\n\n\n\n\n"
