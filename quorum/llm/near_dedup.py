@@ -11,6 +11,10 @@ the data. Pairs never become rows: a group first names the partners that look si
 each member, then gets the full sets of those alone, and gives links that join what isn't
 joined yet. Every likely pair is either joined already or compared on full sets.
 
+Bands too large for one tile are first compared with a few of their members, the heads.
+Members that this joins get tiles of their own, which aren't compared with each other. So
+the work for a large group of near copies grows with its size, not with the square of it.
+
 With 32 bands of 4 registers, a pair at the threshold shares no band once in 190,000
 times, and once in 48,000 if it has 3 and 4 shingles. The estimate loses a pair once in 8
 million times at most. Null and empty texts have no shingles and are linked with nothing. Rows that share
@@ -37,6 +41,8 @@ BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 26
 LIKELY = 0.49  # estimates from here on are verified: just under the half that sets of 3 and 4 shingles can get
 TILE, TILE_SHINGLES = 2_000, 2_000_000  # members of a band, and shingles in them, that a tile holds, about
+HEADS = 3  # members of a large band that all others are compared with first
+GROUPED = "band long, one long, other long, id long, partners array<long>"
 SKETCH = "struct<n_shingles:long,shingle_set:binary,registers:binary>"
 
 
@@ -132,7 +138,7 @@ def likely_partners(members: DataFrame) -> DataFrame:
         return pa.table([*group, pa.array(ids[named]), pa.array([p for p, n in zip(partners, named, strict=True) if n], pa.list_(pa.int64()))],
                         names=["band", "one", "other", "id", "partners"])
 
-    return members.groupBy("band", "one", "other").applyInArrow(compare, "band long, one long, other long, id long, partners array<long>")
+    return members.groupBy("band", "one", "other").applyInArrow(compare, GROUPED)
 
 
 def confirmed_links(named: DataFrame) -> DataFrame:
@@ -158,15 +164,74 @@ def confirmed_links(named: DataFrame) -> DataFrame:
     return named.groupBy("band", "one", "other").applyInArrow(confirm, "a long, b long")
 
 
-def tiled(banded: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The members (band, id, n_shingles) of bands that have several, for each pair of tiles they are in, with their registers."""
-    tiles = F.ceil(F.greatest(F.count("*") / TILE, F.sum("n_shingles") / TILE_SHINGLES))
-    groups = banded.groupBy("band").agg(F.count("*").alias("size"), tiles.alias("tiles")).filter("size > 1")
-    return (banded.join(groups, "band").withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")))
-            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-            .join(sketches.select("id", "registers"), "id")
-            .select("band", F.least("tile", "with").alias("one"), F.greatest("tile", "with").alias("other"),
-                    "tile", "id", "n_shingles", "registers"))
+def tiles() -> Column:
+    """How many tiles the members of a group need."""
+    return F.ceil(F.greatest(F.count("*") / TILE, F.sum("n_shingles") / TILE_SHINGLES))
+
+
+def likely_copies(crowded: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The members of large bands that look similar to a head of their band, in the form of ``likely_partners``.
+
+    A group has the members of one tile, and the head that they are compared with.
+    """
+    heads = crowded.groupBy("band").agg(F.array(*(F.min_by("id", F.xxhash64("id", F.lit(i))) for i in range(HEADS))).alias("heads"))
+    asked = (crowded.join(heads, "band").select("id", "n_shingles", F.explode("heads").alias("band"))
+             .filter("id <> band").distinct())
+    sizes = asked.groupBy("band").agg(tiles().alias("tiles"))
+    members = asked.join(sizes, "band").select("band", F.pmod(F.xxhash64("id"), F.col("tiles")).alias("one"), "id")
+    own = sizes.select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("one"), F.col("band").alias("id"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, sizes, matrix = table["id"].to_numpy(), table["n_shingles"].to_numpy(), as_matrix(table["registers"])
+        head, tile = table["band"][0].as_py(), table["one"][0].as_py()
+        at = int(np.flatnonzero(ids == head)[0])
+        likely = ids[(estimated_jaccard(matrix[at], matrix, sizes[at], sizes) >= LIKELY) & (ids != head)].tolist()
+        named = [head, *likely] if likely else []
+        group = [pa.array([x] * len(named), pa.int64()) for x in (head, tile, tile)]
+        return pa.table([*group, pa.array(named, pa.int64()), pa.array([[head] if x != head else [] for x in named], pa.list_(pa.int64()))],
+                        names=["band", "one", "other", "id", "partners"])
+
+    return members.union(own).join(sketches, "id").groupBy("band", "one").applyInArrow(compare, GROUPED)
+
+
+def tiles_apart(crowded: DataFrame, joined: DataFrame) -> DataFrame:
+    """The members of large bands for each pair of tiles they are in, without pairs that ``joined`` (id, component) settles.
+
+    A component that fills several tiles of a band is a part of its own; the band's other
+    members are the part null. Tiles are compared across parts, and within the part null.
+    """
+    known = crowded.join(joined, "id", "left")
+    large = known.filter("component IS NOT NULL").groupBy("band", "component").agg(tiles().alias("own")).filter("own > 1")
+    placed = known.join(large, ["band", "component"], "left").select(
+        "band", "id", "n_shingles", F.when(F.col("own").isNotNull(), F.col("component")).alias("part"))
+    parts = placed.groupBy("band", "part").agg(tiles().alias("tiles"))
+    others = parts.select(F.col("band").alias("b"), F.col("part").alias("with"), F.col("tiles").alias("with_tiles"))
+    both = parts.join(others, (F.col("band") == F.col("b")) & (F.col("part").isNull() | ~F.col("part").eqNullSafe(F.col("with"))))
+    both = both.select("b", F.col("part").alias("p"), "tiles", "with", "with_tiles")
+    tile, other = F.xxhash64("part", F.pmod(F.xxhash64("id"), F.col("tiles"))), F.xxhash64("with", "with_tile")
+    return (placed.join(both, (F.col("band") == F.col("b")) & F.col("part").eqNullSafe(F.col("p")))
+            .withColumn("with_tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col("with_tiles") - 1)))
+            .select("band", F.least(tile, other).alias("one"), F.greatest(tile, other).alias("other"), tile.alias("tile"), "id", "n_shingles"))
+
+
+def similar_links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links a, b that connect all similar texts among ``sketches`` (id, n_shingles, registers)."""
+    def confirmed(named: DataFrame) -> DataFrame:
+        named = stored(named, "partners")
+        return confirmed_links(named.join(shingle_sets(docs, named.select("id").distinct()), "id"))
+
+    banded = stored(sketches.select("id", "n_shingles", F.explode(bands("registers")).alias("band")), "bands")
+    sizes = stored(banded.groupBy("band").agg(F.count("*").alias("size"), tiles().alias("tiles")).filter("size > 1"), "band-sizes")
+    zero, registers = F.lit(0).cast("long"), sketches.select("id", "registers")
+    members = banded.join(sizes.filter("tiles = 1"), "band").select(
+        "band", zero.alias("one"), zero.alias("other"), zero.alias("tile"), "id", "n_shingles")
+    large = sizes.filter("tiles > 1").select("band")
+    if large.isEmpty():
+        return confirmed(likely_partners(members.join(registers, "id")))
+    crowded = stored(banded.join(large, "band"), "large-bands")
+    copies = stored(confirmed(likely_copies(crowded, sketches)), "copies")
+    apart = tiles_apart(crowded, components(copies))
+    return confirmed(likely_partners(members.unionByName(apart).join(registers, "id"))).union(copies)
 
 
 def near_duplicates(docs: DataFrame, registers: Callable[[np.ndarray], np.ndarray] = registers) -> DataFrame:
@@ -175,10 +240,7 @@ def near_duplicates(docs: DataFrame, registers: Callable[[np.ndarray], np.ndarra
     classes = prints.filter("shingle_set IS NOT NULL").groupBy("shingle_set").agg(F.min("doc_id").alias("id"))
     sketches = prints.join(classes.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi").select(
         F.col("doc_id").alias("id"), "n_shingles", "registers")
-    banded = stored(sketches.select("id", "n_shingles", F.explode(bands("registers")).alias("band")), "bands")
-    named = stored(likely_partners(tiled(banded, sketches)), "partners")
-    sets = shingle_sets(docs, named.select("id").distinct())
-    found = components(confirmed_links(named.join(sets, "id")))
+    found = components(similar_links(docs, sketches))
     labels = classes.join(found, "id", "left").select(
         F.col("shingle_set").alias("own_set"), F.coalesce("component", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")

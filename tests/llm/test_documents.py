@@ -78,6 +78,21 @@ def test_near_duplicates(docs, monkeypatch):
     assert near_dedup.near_duplicates(docs.filter("doc_id < 0")).count() == 0
 
 
+def test_large_groups_of_near_copies_take_linear_work(spark, monkeypatch):
+    """Made-up near copies of one text, and a few others in the same bands."""
+    prepare_workers(spark)
+    monkeypatch.setattr(near_dedup, "TILE", 20)
+    compared, likely = [], near_dedup.likely_partners
+    monkeypatch.setattr(near_dedup, "likely_partners", lambda members: compared.append(members.count()) or likely(members))
+    words = [f"w{i}" for i in range(300)]
+    for n in (200, 800):
+        texts = [" ".join([*words[:i % 290], f"changed{i}", *words[i % 290 + 1:]]) for i in range(n)]
+        texts += [" ".join(words[:150] + [f"x{k}y{i}" for i in range(150)]) for k in range(5)]
+        got = near_dedup.near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+        assert {r.doc_id: r.component_id for r in got} == dict.fromkeys(range(n), 0) | {i: i for i in range(n, n + 5)}
+    assert compared[1] < 8 * compared[0]
+
+
 def test_near_duplicates_with_a_low_estimate(spark):
     """The three shingles that these made-up texts share fall into one bucket, so half of their registers are equal."""
     prepare_workers(spark)
