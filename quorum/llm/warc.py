@@ -8,7 +8,8 @@ lie, and reads ranges of whole records. Nothing is extracted.
 Records are written as each task meets them. A file is named anew for each attempt, and
 only files that finished tasks report are read.
 
-Null payloads and URLs count as empty; repeated rows become a record each.
+Null payloads and URLs count as empty. Repeated rows become a record each; where the page
+that keeps a payload is repeated, the further rows refer to the first.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from quorum.llm.storage import new_file, open_storage
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.bin"
 ARCHIVE_BYTES = 1 << 28  # of records in an archive, about; the index is kept in memory
 RANGE_BYTES = 1 << 22  # of records read at once, about
+TASK_BYTES = 1 << 26  # of records that a task reads, about
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "<urn:page:{}>"
 READ_SCHEMA = ("page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string")
@@ -45,12 +47,18 @@ def plan_records(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
     html = text_or_empty("html")
     known = pages.select("page_id", text_or_empty("url").alias("url"), html.alias("payload"),
                          F.octet_length(html).cast("long").alias("payload_bytes"), F.sha1(html.cast("binary")).alias("payload_digest"))
-    shared = (known.filter(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
-              .agg(F.max("page_id").alias("response"), F.count("*").alias("copies")).filter("copies > 1").drop("copies"))
-    revisit = F.col("response") != F.col("page_id")
-    return known.join(shared, "payload_digest", "left").select(
-        "page_id", "url", F.when(~F.coalesce(revisit, F.lit(False)), F.col("payload")).alias("payload"),
-        "payload_bytes", "payload_digest", F.when(revisit, F.col("response")).alias("refers_to"))
+    small, large = (known.filter(F.col("payload_bytes") < min_bytes), known.filter(F.col("payload_bytes") >= min_bytes))
+    # Each task passes on one payload of each digest, so copies of a payload never meet in one task.
+    owner = F.struct("page_id", "url")
+    responses = large.groupBy("payload_digest").agg(F.max(F.struct("page_id", "url", "payload", "payload_bytes")).alias("r"))
+    rows = large.groupBy("payload_digest", "page_id", "url", "payload_bytes").agg(F.count("*").cast("int").alias("rows"))
+    owners = rows.groupBy("payload_digest").agg(F.max(owner).alias("owner"), F.sum("rows").alias("copies")).filter("copies > 1")
+    further = F.col("rows") - (F.col("owner") == owner).cast("int")
+    revisits = rows.join(owners, "payload_digest").withColumn("row", F.explode(F.array_repeat(F.lit(0), further)))
+    columns = ["page_id", "url", "payload", "payload_bytes", "payload_digest"]
+    nothing = F.lit(None).cast("long").alias("refers_to")
+    return (small.select(*columns, nothing).union(responses.select("r.*", "payload_digest", nothing)).union(
+        revisits.select("page_id", "url", F.lit(None).cast("string").alias("payload"), "payload_bytes", "payload_digest", "owner.page_id")))
 
 
 def warc_record(page_id: int, url: str, payload: bytes | None, size: int, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -65,7 +73,7 @@ def warc_record(page_id: int, url: str, payload: bytes | None, size: int, digest
 
 
 def write_archives(records: DataFrame, folder: str, date: str) -> DataFrame:
-    """Write the records of ``plan_records`` under ``folder``; gives each archive and its number of records.
+    """Write the records of ``plan_records`` under ``folder``; gives each archive, its number of records and their bytes.
 
     Rows are written whenever the result is computed, so store it before using it twice.
     """
@@ -87,10 +95,10 @@ def write_archives(records: DataFrame, folder: str, date: str) -> DataFrame:
                         size += len(record)
                         row = next(rows, None)
                 archive.writestr(INDEX, np.array(lengths, dtype="<i8").tobytes())
-            yield pa.RecordBatch.from_pydict({"archive": [path], "records": [len(lengths)]})
+            yield pa.RecordBatch.from_pydict({"archive": [path], "records": [len(lengths)], "bytes": [size]})
 
     return records.select("page_id", "url", "payload", "payload_bytes", "payload_digest", "refers_to").mapInArrow(
-        write, "archive string, records long")
+        write, "archive string, records long, bytes long")
 
 
 def stored_members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
@@ -164,7 +172,7 @@ def parse_record(record: bytes) -> dict:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Every record of the archives: page_id, payload_bytes, payload_digest, record_type, refers_to, url."""
+    """Every record of the archives (archive, bytes): page_id, payload_bytes, payload_digest, record_type, refers_to, url."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (x for batch in batches for x in batch.to_pylist()):
             system, place = open_storage(part["archive"])
@@ -177,5 +185,6 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string())])
-    ranges = record_ranges(archives)
-    return ranges.repartition(F.xxhash64("archive", "start")).mapInArrow(read, READ_SCHEMA)
+    size = archives.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(archives.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    return record_ranges(archives).repartition(tasks, F.xxhash64("archive", "start")).mapInArrow(read, READ_SCHEMA)
