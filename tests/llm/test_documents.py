@@ -160,6 +160,14 @@ def test_archives_give_back_every_page(spark, work_dir, monkeypatch):
     assert {i: r.refers_to for i, r in got.items() if r.record_type == "revisit"} == {1: 9, 2: 9}
 
 
+def test_records_of_repeated_rows_and_of_no_rows(spark):
+    same, schema = "x" * 1000, "page_id long, url string, html string, payload string"
+    rows = [(1, "u", same, "y"), (1, "u", same, "y"), (7, "u", same, "y"), (7, "u", same, "y"), (8, None, None, "y"), (8, None, None, "y")]
+    got = [(r.page_id, r.payload, r.refers_to) for r in warc.plan_records(spark.createDataFrame(rows, schema)).collect()]
+    assert sorted(got, key=str) == sorted([(1, None, 7), (1, None, 7), (7, same, None), (7, None, 7), (8, "", None), (8, "", None)], key=str)
+    assert warc.plan_records(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_stored_members_of_64_bit_archives():
     data = io.BytesIO()
     with zipfile.ZipFile(data, "w") as archive:
@@ -192,6 +200,16 @@ def test_url_filters_follow_the_lists_of_the_day(spark):
         assert got[i] == (not blocked), (url, n)
 
 
+def test_url_filters_with_top_level_domains_or_no_entries(spark):
+    captures = spark.createDataFrame([(i, f"https://a{i}.example/", dt.datetime(2024, 1, 2)) for i in range(40)],
+                                     "page_id long, url string, fetched_at timestamp")
+    schema = "list string, entry string, action string, dated date"
+    every = spark.createDataFrame([("ads", "example", "add", dt.date(2024, 1, 1))], schema)
+    assert {(r.allowed, r.entry) for r in url_filters.filter_urls(captures, every).collect()} == {(False, "example")}
+    assert {r.allowed for r in url_filters.filter_urls(captures, every.limit(0)).collect()} == {True}
+    assert url_filters.filter_urls(captures.limit(0), every).count() == 0
+
+
 def test_url_entries_match_however_they_are_written(spark):
     day = dt.date(2024, 1, 1)
     entries = [("pages", "ok.example/fr/4200/", "add", day), ("ads", " Bad.example/", "add", day), ("ads", "dot.example.", "add", day),
