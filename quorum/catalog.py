@@ -561,21 +561,17 @@ def member_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- crawl history -----------------------------------------------------------------------
 
-def _usable_fetches(pages: DataFrame, kind: str) -> DataFrame:
-    """Distinct usable fetches of one page kind (narrow columns; copies dropped)."""
-    return (pg.only_kind(pages, kind).filter(pg.is_usable())
-            .select("fetch_id", "url", "fetched_at").dropDuplicates(["fetch_id"]))
-
-
 def crawl_run_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """For each vote page fetch, the latest roster snapshot of its chamber not after it."""
     from quorum.operators.temporal import asof_latest
 
-    pages = load_tables(spark, folder).pages
-    probes = (_usable_fetches(pages, pg.HOUSE_VOTE).withColumn("chamber", F.lit("house"))
-              .unionByName(_usable_fetches(pages, pg.SENATE_VOTE).withColumn("chamber", F.lit("senate"))))
-    snaps = (_usable_fetches(pages, pg.HOUSE_ROSTER).withColumn("chamber", F.lit("house"))
-             .unionByName(_usable_fetches(pages, pg.SENATE_ROSTER).withColumn("chamber", F.lit("senate"))))
+    # Page bodies are read once, to tell usable fetches; the lookup reads a table without them.
+    kind = pg.page_kind(F.col("url"))
+    usable = (load_tables(spark, folder).pages.filter(pg.is_usable()).select("fetch_id", "url", "fetched_at", kind.alias("kind"))
+              .filter(F.col("kind") != pg.OTHER).dropDuplicates(["fetch_id"]))
+    usable = stored(usable.withColumn("chamber", F.substring_index("kind", "_", 1)), "usable-fetches")
+    probes = usable.filter(F.col("kind").isin(pg.HOUSE_VOTE, pg.SENATE_VOTE)).drop("kind")
+    snaps = usable.filter(F.col("kind").isin(pg.HOUSE_ROSTER, pg.SENATE_ROSTER)).drop("kind")
     matched = asof_latest(probes, snaps, ["chamber"], "fetched_at", "fetch_id", ["fetch_id", "fetched_at"])
     lag = F.floor((F.unix_micros("fetched_at") - F.unix_micros("snap_fetched_at")) / 1_000_000)
     return matched.select("fetch_id", "url", F.col("snap_fetch_id").alias("roster_fetch_id"),
