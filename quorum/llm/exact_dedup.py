@@ -5,7 +5,8 @@ fingerprints, cut into blocks by their leading bits. The blocks of all partition
 without loss, since each holds its remainders in order. Fingerprints counted more than
 once go on to verification by a SHA-256 over all bytes of the normalised text; the other
 texts are unique already. Each partition sends a group of copies as one counter, so
-large groups cost no more than small ones.
+large groups cost no more than small ones. The few texts that make up a good share of all
+rows are then looked up where their rows lie, so their copies never meet in one task.
 
 Texts are equal when identical without the white space of ``[\\x20\\x09-\\x0D]``. Null
 counts as empty; empty texts are copies of each other.
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from quorum.llm.common import text_or_empty
-from quorum.operators.common import stored
+from quorum.operators.common import bounded_broadcast, stored
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 BLOCK_FINGERPRINTS = 1 << 16  # about so many fingerprints share a block of the merged filter
+FREQUENT = 1000  # a text is frequent from this part of all rows on, so there are fewer such texts than this
 BUFFERED = 1 << 22  # fingerprints a task holds before it writes their filter
 
 
@@ -148,10 +150,17 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         F.col(id_column).alias("doc_id"), F.length(text_or_empty(text_column)).alias("n_chars"),
         normalised_sha256(text_column).alias("text_sha256")), "digests")
     digests = digests.withColumn("fingerprint", F.xxhash64("text_sha256"))
-    repeated = repeated_fingerprints(digests.select("fingerprint"))
-    groups = (digests.join(repeated, "fingerprint", "left_semi").groupBy("text_sha256")
-              .agg(F.min(F.struct(-F.col("n_chars"), "doc_id"))["doc_id"].alias("keep_id"), F.count("*").alias("group_size")))
-    return digests.join(groups, "text_sha256", "left").select(
+    repeated = stored(repeated_fingerprints(digests.select("fingerprint")), "repeated-fingerprints")
+    frequent = F.broadcast(repeated.filter(F.col("copies") * FREQUENT > digests.count()).select("fingerprint"))
+
+    def groups(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("text_sha256").agg(
+            F.min(F.struct(-F.col("n_chars"), "doc_id"))["doc_id"].alias("keep_id"), F.count("*").alias("group_size"))
+
+    many, few = digests.join(frequent, "fingerprint", "left_semi"), digests.join(frequent, "fingerprint", "left_anti")
+    found = many.join(bounded_broadcast(groups(many), 10 * FREQUENT), "text_sha256").unionByName(
+        few.join(groups(few.join(repeated, "fingerprint", "left_semi")), "text_sha256", "left"))
+    return found.select(
         F.col("doc_id").alias(id_column), F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
         F.coalesce(F.col("keep_id") == F.col("doc_id"), F.lit(True)).alias("kept"), "text_sha256")

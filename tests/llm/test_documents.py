@@ -43,7 +43,9 @@ def test_quotient_filters_merge_without_loss():
     assert (merged.fingerprints == want).all() and (merged.counts == counts).all()
 
 
-def test_exact_duplicates(docs):
+@pytest.mark.parametrize("frequent", [1000, 20, 1])  # all, some and none of the repeated texts are frequent
+def test_exact_duplicates(docs, monkeypatch, frequent):
+    monkeypatch.setattr(exact_dedup, "FREQUENT", frequent)
     groups = {}
     rows = [(r.doc_id, r.text or "") for r in docs.collect()]
     for i, text in rows:
