@@ -17,7 +17,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Write ``df`` as Parquet under the session's shared checkpoint folder and read it back.
 
     Cuts the lineage of iterative or reused results, like ``checkpoint()``, but as a
@@ -27,5 +27,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     from quorum.session import new_work_dir
 
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

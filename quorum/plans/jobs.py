@@ -47,24 +47,32 @@ class ChamberOutputs:
     unmatched: DataFrame | None = None
 
 
-def senate_roll_call(plan: Rollcall) -> DataFrame:
-    return plan.senate_enriched.select("vote_key", "ballot_pos", "roster_pos", "match_tier", *SENATE_ROLL_CALL_COLUMNS)
+def senate_roll_call(plan: Rollcall, *more: str) -> DataFrame:
+    return plan.senate_enriched.select("vote_key", "ballot_pos", "roster_pos", "match_tier", *SENATE_ROLL_CALL_COLUMNS, *more)
 
 
-def house_outputs(plan: Rollcall) -> ChamberOutputs:
+def stored_votes(rows: DataFrame, purpose: str, batches: int | None) -> DataFrame:
+    """Store rows of votes; given ``batches``, in a folder for each ``batch`` of votes, to read one without the others."""
+    if batches is None:
+        return stored(rows, purpose)
+    batch = F.pmod(F.xxhash64("vote_key"), F.lit(batches)).cast("int")
+    return stored(rows.withColumn("batch", batch).repartitionByRange("batch", "vote_key"), purpose, "batch")
+
+
+def house_outputs(plan: Rollcall, batches: int | None = None) -> ChamberOutputs:
     """Roll call and summary are written once; the reports read the written roll call."""
     plan.store_pages("house")
-    roll_call = stored(plan.house_roll_call, "house-roll-call")
-    summary = stored(plan.house_summary, "house-summary")
+    roll_call = stored_votes(plan.house_roll_call, "house-roll-call", batches)
+    summary = stored_votes(plan.house_summary, "house-summary", batches)
     return ChamberOutputs(roll_call, summary, ho.house_headline(roll_call), oc.house_headcount(plan.house_pages, roll_call))
 
 
-def senate_outputs(plan: Rollcall) -> ChamberOutputs:
+def senate_outputs(plan: Rollcall, batches: int | None = None) -> ChamberOutputs:
     """As ``house_outputs``; the summary is tallied from the written ballots too."""
     plan.store_pages("senate")
-    plan.senate_enriched = stored(plan.senate_enriched, "senate-ballots")
-    summary = stored(plan.senate_summary, "senate-summary")
-    return ChamberOutputs(senate_roll_call(plan), summary, so.senate_headline(plan.senate_deduped),
+    plan.senate_enriched = stored_votes(plan.senate_enriched, "senate-ballots", batches)
+    summary = stored_votes(plan.senate_summary, "senate-summary", batches)
+    return ChamberOutputs(senate_roll_call(plan, *(["batch"] if batches else [])), summary, so.senate_headline(plan.senate_deduped),
                           oc.senate_headcount(plan.senate_available, plan.senate_deduped),
                           so.unmatched_ballots(plan.senate_enriched))
 
@@ -125,13 +133,18 @@ def write_chamber_files(out: ChamberOutputs, chamber: str, targets: list[Target]
 
 
 def run_chamber_job(spark: SparkSession, tables: Tables, chamber: str,
-                    rebase: Callable[[str], str] | None = None, write: bool = True) -> ChamberOutputs:
+                    rebase: Callable[[str], str] | None = None, write: bool = True,
+                    choose: Callable[[DataFrame], DataFrame] = lambda votes: votes,
+                    batches: int | None = None) -> ChamberOutputs:
     """Run the House or Senate job over every requested vote with a current page.
 
     Its tables are written to the shared checkpoint folder once; files and reports read them.
+    ``choose`` may filter the requested votes (vote_key, url); pages of others aren't parsed.
+    With ``batches``, roll call and summary have a ``batch`` column and a folder for each batch.
     """
     plan = Rollcall(tables, requested_only=True)
-    out = house_outputs(plan) if chamber == "house" else senate_outputs(plan)
+    plan.votes = choose(plan.votes)
+    out = (house_outputs if chamber == "house" else senate_outputs)(plan, batches)
     plan.release()
     if write:
         write_chamber_files(out, chamber, enabled_targets(tables.targets, chamber), rebase)
