@@ -1,37 +1,25 @@
 """A keyed page table: one current page per URL, maintained by idempotent upserts.
 
-Layout under ``root``:
-
-* ``data/v=<n>/kind=<kind>/period=<period>/`` holds the current pages (with their
-  fetch counts) of one partition, as written by version ``n``;
-* ``ids/v=<n>/kind=<kind>/period=<period>/`` holds the fetch ids that version ``n``
-  saw first for that partition's URLs. They keep counts exact when fetches are
-  delivered again, and are only ever added to;
-* ``manifest/v=<n>/`` lists, for every partition, the version whose files hold its
-  pages and those that hold its fetch ids, and counts only once its ``_COMMITTED``
-  marker exists. Version numbers are never
-  reused, so nothing is ever written over.
-
-A partition is a page kind plus a period (the year of a House vote, the Congress
-of a Senate vote, one period for each roster), so a batch of new fetches touches
-the few partitions of recent votes and the rosters. An upsert reads and rewrites
-only the partitions its batch touches and carries the others over by reference,
-and a run that dies before its manifest is committed leaves the previous version
-in force. The merge keeps the maximum (fetched_at, fetch_id) among usable fetches
-per URL and a set of fetch ids, so applying the same fetches twice, late, out of
-order or split into any batches gives the same table.
+``pages`` holds the current pages with their fetch counts, partitioned by page kind and
+period (the year of a House vote, the Congress of a Senate vote, one for each roster); see
+``quorum.sources.copies``. ``ids`` is a Parquet table of the fetch ids seen, which is only
+added to. It keeps counts exact when fetches are delivered again.
+
+A batch of new fetches touches the few partitions of recent votes and the rosters, and only
+those are read and written. The merge keeps the maximum (fetched_at, fetch_id) among usable
+fetches per URL and a set of fetch ids, so applying the same fetches twice, late, out of
+order or split into any batches gives the same table, also after a run that died.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quorum.sources import fs
 from quorum.sources import pages as pg
+from quorum.sources.copies import PARTS, CurrentCopies
 
 STORE_COLUMNS = ["url", "fetch_id", "fetched_at", "http_status", "html", "fetches"]
 PAGES_SCHEMA = T.StructType([
@@ -42,13 +30,7 @@ PAGES_SCHEMA = T.StructType([
     T.StructField("html", T.StringType()),
     T.StructField("fetches", T.LongType()),
 ])
-IDS_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("fetch_id", T.LongType())])
-PART_COLUMNS = ["kind", "period"]
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("period", T.StringType()),
-    T.StructField("version", T.LongType()), T.StructField("has_pages", T.BooleanType()),
-    T.StructField("id_versions", T.ArrayType(T.LongType()))])
-_VERSION = re.compile(r"^v=(\d+)$")
+IDS_SCHEMA = "url string, fetch_id long, kind string, period string"
 
 
 def page_period(url: Column, scheme: pg.UrlScheme = pg.DEFAULT_SCHEME) -> Column:
@@ -61,7 +43,7 @@ def page_period(url: Column, scheme: pg.UrlScheme = pg.DEFAULT_SCHEME) -> Column
 
 
 class PageStore:
-    """Partitioned, versioned page table rooted at a shared folder (any Hadoop URI)."""
+    """The page table under a shared folder (any Hadoop URI)."""
 
     def __init__(self, spark: SparkSession, root: str, salt: int = 16,
                  scheme: pg.UrlScheme = pg.DEFAULT_SCHEME):
@@ -69,54 +51,11 @@ class PageStore:
         self.root = root.rstrip("/")
         self.salt = salt
         self.scheme = scheme
-
-    # --- versions and manifests --------------------------------------------------
-    def _manifest_dir(self, version: int) -> str:
-        return f"{self.root}/manifest/v={version:08d}"
+        self.copies = CurrentCopies(spark, f"{self.root}/pages", PAGES_SCHEMA, "url")
 
     def latest_version(self) -> int | None:
-        versions = []
-        for name in fs.list_dirs(self.spark, f"{self.root}/manifest"):
-            m = _VERSION.match(name)
-            if m and fs.exists(self.spark, f"{self.root}/manifest/{name}/_COMMITTED"):
-                versions.append(int(m.group(1)))
-        return max(versions) if versions else None
-
-    def _next_version(self) -> int:
-        """One past every version folder present, committed or left by a run that died,
-        so a new version never writes into an existing folder."""
-        seen = [0]
-        for dataset in ("manifest", "data", "ids"):
-            for name in fs.list_dirs(self.spark, f"{self.root}/{dataset}"):
-                m = _VERSION.match(name)
-                if m:
-                    seen.append(int(m.group(1)))
-        return max(seen) + 1
-
-    def manifest(self, version: int | None) -> list[tuple[str, str, int, bool]]:
-        """(kind, period, version holding it, whether it has usable pages) per partition.
-
-        One row per partition (page kind and period), so the list stays small.
-        """
-        return [(r["kind"], r["period"], r["version"], r["has_pages"]) for r in self._manifest_rows(version)]
-
-    def _manifest_rows(self, version: int | None) -> list[Row]:
-        if version is None:
-            return []
-        return self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_dir(version)).collect()
-
-    def _read(self, dataset: str, schema: T.StructType, parts: list[tuple[str, str, int]]) -> DataFrame:
-        """The files of a dataset that hold ``parts``: kind, period and the version that wrote them."""
-        full = T.StructType(list(schema.fields) + [T.StructField("v", T.StringType()),
-                                                   T.StructField("kind", T.StringType()),
-                                                   T.StructField("period", T.StringType())])
-        base = f"{self.root}/{dataset}"
-        paths = [f"{base}/v={v:08d}/kind={k}/period={p}" for k, p, v in parts]
-        if not paths:
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).option("basePath", base).parquet(*paths)
-
-    # --- reading -----------------------------------------------------------------
+        return self.copies.latest_version()
+
     def read(self, version: int | None = None) -> DataFrame:
         """The current table (url, fetch_id, fetched_at, http_status, html, fetches)."""
         return self.pages(version).select(*STORE_COLUMNS)
@@ -128,15 +67,12 @@ class PageStore:
         (``quorum.sources.pages.only_kind``) filters on ``kind`` and reads only that
         kind's files. ``parts`` limits the read to those (kind, period) partitions.
         """
-        version = self.latest_version() if version is None else version
-        entries = [(k, p, v) for k, p, v, has_pages in self.manifest(version)
-                   if has_pages and (parts is None or (k, p) in parts)]
-        return self._read("data", PAGES_SCHEMA, entries).drop("v")
+        return self.copies.read(version, parts)
 
     def changed_parts(self, base: int | None, after: int) -> set[tuple[str, str]]:
         """Partitions whose files differ between two versions (new ones included)."""
-        before = {(k, p): v for k, p, v, _ in self.manifest(base)}
-        return {(k, p) for k, p, v, _ in self.manifest(after) if before.get((k, p)) != v}
+        before = self.copies.named(base)
+        return {part for part, copy in self.copies.named(after).items() if before.get(part) != copy}
 
     def changed_urls(self, base: int | None, after: int) -> DataFrame:
         """URLs whose current page differs between two versions, reading only changed partitions."""
@@ -148,50 +84,30 @@ class PageStore:
         return (new.join(old, "url", "left")
                 .filter(F.col("_old").isNull() | (F.col("_old") != F.col("fetch_id"))).select("url"))
 
-    # --- writing -----------------------------------------------------------------
-    def upsert(self, fetches: DataFrame) -> int:
-        """Merge a batch of fetches (the ``fetched_pages`` schema) and commit a new version."""
-        version = self.latest_version()
-        new = self._next_version()
-        old = {(r["kind"], r["period"]): r for r in self._manifest_rows(version)}
-        batch = fetches.select(*pg.PAGE_COLUMNS).filter(F.col("url").isNotNull()).select(
-            "*", pg.page_kind(F.col("url"), self.scheme).alias("kind"),
-            page_period(F.col("url"), self.scheme).alias("period"))
-        # The partitions a batch touches are few (kinds x periods), so this list is small.
-        touched = {(r["kind"], r["period"]) for r in batch.select(*PART_COLUMNS).distinct().collect()}
-        carried = [r for key, r in old.items() if key in touched]
-        old_pages = self._read("data", PAGES_SCHEMA, [(r["kind"], r["period"], r["version"]) for r in carried if r["has_pages"]])
-        known = self._read("ids", IDS_SCHEMA, [(r["kind"], r["period"], v) for r in carried for v in r["id_versions"]]).select(
-            "url", "fetch_id")
-        fresh = (batch.select("url", "fetch_id").filter(F.col("fetch_id").isNotNull()).distinct()
-                 .join(known, ["url", "fetch_id"], "left_anti"))
-        candidates = old_pages.select(*pg.PAGE_COLUMNS).unionByName(batch.select(*pg.PAGE_COLUMNS))
-        current = pg.latest_usable(candidates, ["url"], pg.PAGE_COLUMNS, salt=self.salt)
+    def _ids(self, parts: set[tuple[str, str]]) -> DataFrame:
+        """url and fetch_id of the fetches seen, of these partitions at least."""
+        folder = f"{self.root}/ids"
+        if not fs.exists(self.spark, folder):
+            return self.spark.createDataFrame([], IDS_SCHEMA).select("url", "fetch_id")
+        kinds, periods = ({part[i] for part in parts} for i in (0, 1))
+        return (self.spark.read.schema(IDS_SCHEMA).parquet(folder)
+                .filter(F.col("kind").isin(kinds) & F.col("period").isin(periods)).select("url", "fetch_id"))
 
+    def upsert(self, fetches: DataFrame) -> int:
+        """Merge a batch of fetches (the ``fetched_pages`` schema); gives the new version's number."""
         def with_parts(df: DataFrame) -> DataFrame:
             return df.select("*", pg.page_kind(F.col("url"), self.scheme).alias("kind"),
                              page_period(F.col("url"), self.scheme).alias("period"))
 
-        # Range-partitioning gives each task a contiguous slice of one or two partitions, so
-        # a version writes about one file per task rather than one per task and partition.
+        batch = fetches.select(*pg.PAGE_COLUMNS).filter(F.col("url").isNotNull())
+        # The partitions a batch touches are few (kinds x periods), so this list is small.
+        touched = {(r["kind"], r["period"]) for r in with_parts(batch.select("url")).select(*PARTS).distinct().collect()}
+        fresh = (batch.select("url", "fetch_id").filter(F.col("fetch_id").isNotNull()).distinct()
+                 .join(self._ids(touched), ["url", "fetch_id"], "left_anti"))
         # The fetch id is part of the range, so the ids of a URL fetched on every run spread.
-        (with_parts(fresh).repartitionByRange(*PART_COLUMNS, "url", "fetch_id").write.partitionBy(*PART_COLUMNS)
-         .parquet(f"{self.root}/ids/v={new:08d}"))
-
-        def written(dataset: str, k: str, p: str) -> bool:
-            return fs.exists(self.spark, f"{self.root}/{dataset}/v={new:08d}/kind={k}/period={p}")
-
-        id_versions = {(k, p): [*(old[(k, p)]["id_versions"] if (k, p) in old else []), *([new] if written("ids", k, p) else [])]
-                       for k, p in touched}
-        ids = self._read("ids", IDS_SCHEMA, [(k, p, v) for (k, p), versions in id_versions.items() for v in versions])
-        counts = ids.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))
-        merged = with_parts(current.join(counts, "url", "inner").select(*STORE_COLUMNS))
-        (merged.repartitionByRange(*PART_COLUMNS, "url").write.partitionBy(*PART_COLUMNS)
-         .parquet(f"{self.root}/data/v={new:08d}"))
-
-        rows = [tuple(r) for key, r in old.items() if key not in touched]
-        rows += [(k, p, new, written("data", k, p), versions) for (k, p), versions in id_versions.items() if versions]
-        manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
-        manifest.coalesce(1).write.json(self._manifest_dir(new))
-        fs.write_marker(self.spark, f"{self._manifest_dir(new)}/_COMMITTED", str(new))
-        return new
+        (with_parts(fresh).repartitionByRange(*PARTS, "url", "fetch_id").write.mode("append").partitionBy(*PARTS)
+         .parquet(f"{self.root}/ids"))
+        counts = self._ids(touched).groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))
+        candidates = self.pages(parts=touched).select(*pg.PAGE_COLUMNS).unionByName(batch)
+        current = pg.latest_usable(candidates, ["url"], pg.PAGE_COLUMNS, salt=self.salt)
+        return self.copies.replace(with_parts(current.join(counts, "url")), touched)

@@ -38,9 +38,10 @@ def test_uncommitted_version_is_ignored(spark, sf001, work_dir):
     pages = read_fetched_pages(spark, f"{sf001}/fetched_pages.parquet")
     store.upsert(pages.limit(5))
     before = rows(store.read())
-    spark.createDataFrame([("house_vote", "1999", 2, True)], "kind string, period string, version long, "
-                          "has_pages boolean").write.json(f"{work_dir}/store/manifest/v=00000002")
-    assert not fs.exists(spark, f"{work_dir}/store/manifest/v=00000002/_COMMITTED")
+    unfinished = f"{work_dir}/store/pages/current/copy=00000002"
+    (spark.createDataFrame([("house_vote", "1999", 2)], "kind string, period string, copy long").write
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").json(unfinished))
+    assert fs.exists(spark, unfinished) and not fs.exists(spark, f"{unfinished}/_SUCCESS")
     assert store.latest_version() == 1
     assert rows(store.read()) == before
 
@@ -49,10 +50,10 @@ def test_upsert_rewrites_only_touched_partitions(spark, sf001, work_dir):
     pages = read_fetched_pages(spark, f"{sf001}/fetched_pages.parquet")
     store = PageStore(spark, f"{work_dir}/store")
     store.upsert(pages)
-    first = {(k, p): v for k, p, v, _ in store.manifest(1)}
+    first = store.copies.named(1)
     roster = pages.filter(F.col("url").endswith("senators_cfm.xml"))
     store.upsert(roster)
-    second = {(k, p): v for k, p, v, _ in store.manifest(2)}
+    second = store.copies.named(2)
     assert set(first) == set(second)
     assert {key for key, v in second.items() if v == 2} == {("senate_roster", "all")}
 
@@ -68,12 +69,12 @@ def test_ids_of_one_url_are_spread_and_added_once(spark, work_dir):
         store.upsert(log.filter("fetch_id < 15000"))
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    files = spark.read.parquet(f"{work_dir}/store/ids/v=00000001").groupBy(F.input_file_name()).count().collect()
+    files = spark.read.parquet(f"{work_dir}/store/ids").groupBy(F.input_file_name()).count().collect()
     assert len(files) > 1 and max(r["count"] for r in files) < 10_000
     store.upsert(log.filter("fetch_id >= 10000"))
     store.upsert(log)
     assert [(r["fetch_id"], r["fetches"]) for r in store.read().collect()] == [(19_999, 20_000)]
-    assert spark.read.parquet(f"{work_dir}/store/ids/v=00000002").count() == 5_000
+    assert spark.read.parquet(f"{work_dir}/store/ids").count() == 20_000
 
 
 def test_failed_fetches_count_once_a_page_arrives(spark, work_dir):
