@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 from pages_fixture import (HOUSE_ROSTER_URL, SENATE_ROSTER_URL, ballot, fetches, house_roster_page, house_url,
                            house_vote_page, senate_roster_page, senate_url, senate_vote_page)
+from pyspark.sql import functions as F
 
 from quorum.operators import members as mb
 from quorum.operators.rosters import roster_history
 from quorum.plans import archive, jobs
 from quorum.plans.publish import rebase_under, rollcall_publish
 from quorum.plans.rollcall import Rollcall
-from quorum.plans.updates import publish_changes
+from quorum.plans.updates import publish_changes, votes_to_compare
 from quorum.sources import headers
 from quorum.sources.tables import PUBLISH_TARGETS_SCHEMA, VOTE_MANIFEST_SCHEMA, Tables
 
@@ -142,3 +143,18 @@ def test_updated_files_equal_a_full_publication(spark, work_dir):
 
     for kind in ("roll_call_csv", "roll_call_json", "summary_csv", "summary_json"):
         assert files("updated", kind) == files("full", kind) != set()
+
+
+def test_only_votes_fetched_since_are_compared_unless_the_roster_changed(spark):
+    cutoff, votes = dt.datetime(2025, 1, 5), spark.createDataFrame([(house_url(2024, n),) for n in (1, 2, 3)], "url string")
+    rows = [(1, house_url(2024, 1), 0, 200, "a"), (2, house_url(2024, 2), 0, 200, "a"), (3, house_url(2024, 2), 9, 200, "b"),
+            (4, house_url(2024, 3), 9, 503, None), (5, HOUSE_ROSTER_URL, 0, 200, "members"),
+            (6, HOUSE_ROSTER_URL, 9, 200, "members")]
+
+    def compared(rows):
+        pages = fetches(spark, rows)
+        earlier = pages.filter(F.col("fetched_at") < F.lit(cutoff))
+        return {r["url"] for r in votes_to_compare(earlier, pages, "house", cutoff)(votes).collect()}
+
+    assert compared(rows) == {house_url(2024, 2)}
+    assert len(compared([*rows, (7, HOUSE_ROSTER_URL, 10, 200, "others")])) == 3
