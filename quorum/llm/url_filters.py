@@ -1,12 +1,13 @@
 """Checks captured URLs against the filter lists of their day.
 
 List entries are dated: an ``add`` puts a domain or page on a list, a ``remove`` takes it
-off. They become validity intervals, cut into months, and each capture is joined to those
-that hold when it was fetched. An entry for a domain also covers its subdomains. Case,
+off. They become validity intervals, and each capture is joined to those that hold when it
+was fetched. An entry for a domain also covers its subdomains. Case,
 slashes at the end and dots after the host make no difference, in entries as in URLs.
 
-Keys that many captures share, such as a large host's, are spread over several tasks, and the
-entries go to each. Keys with fewer labels than any entry, such as top-level domains, aren't looked up.
+What holds is looked up once for each key and day, and captures meet the result by both. So the
+captures of a large host are spread over its days, and no entry is repeated for its months or tasks.
+Keys with fewer labels than any entry, such as top-level domains, aren't looked up.
 
 Null or malformed URLs match nothing and are allowed, as is a capture without a fetch
 time. Repeated entries change nothing; an entry added and removed on one day is off.
@@ -21,7 +22,6 @@ HOST = r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@]+)"
 PAGE = r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^?#]+)"
 HOST_DOTS = r"^([^/:]*[^/:.])\.+(?![^/:])"
 LONGEST_HOST = 253  # characters, as the domain name system allows
-SPREAD = 16  # tasks that share a key of one month
 
 
 def plain(name: Column) -> Column:
@@ -52,20 +52,14 @@ def url_keys(url: Column) -> Column:
 def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """``captures`` (page_id, url, fetched_at) with allowed, entries (how many hold) and entry (the longest of them)."""
     captures = captures.select("page_id", "url", "fetched_at")
-    last = captures.agg(F.to_date(F.max("fetched_at")).alias("last")).first()["last"]
-    month = F.trunc("since", "month")
-    end = F.least(F.trunc(F.date_sub("until", 1), "month"), F.lit(last).cast("date"))
-    held = (validity_intervals(entries).filter(F.col("since") <= F.lit(last).cast("date"))
-            .withColumn("month", F.explode(F.sequence(month, F.greatest(month, F.trunc(end, "month")), F.expr("INTERVAL 1 MONTH")))))
-    day, labels = F.to_date("fetched_at"), lambda name: F.size(F.split(name, r"\."))
+    labels = lambda name: F.size(F.split(name, r"\."))
     fewest = entries.agg(F.min(labels(plain(F.col("entry")))).alias("fewest")).first()["fewest"]
-    asked = (captures.distinct().withColumn("key", F.explode(url_keys(F.col("url")))).filter(labels(F.col("key")) >= F.lit(fewest))
-             .withColumns({"day": day, "month": F.trunc(day, "month"), "share": F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)).cast("int")}))
-    spread = held.withColumnRenamed("entry", "key").withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    matches = (asked.join(spread, ["key", "month", "share"])
-               .filter("since <= day AND (until IS NULL OR day < until)")
-               .groupBy("page_id", "url", "fetched_at")
-               .agg(F.count("*").alias("entries"), F.max(F.struct(F.length("key").alias("n"), "key"))["key"].alias("entry")))
+    asked = (captures.filter("fetched_at IS NOT NULL").distinct().withColumn("key", F.explode(url_keys(F.col("url"))))
+             .filter(labels(F.col("key")) >= F.lit(fewest)).withColumn("day", F.to_date("fetched_at")))
+    holding = (asked.select("key", "day").distinct().join(validity_intervals(entries).withColumnRenamed("entry", "key"), "key")
+               .filter("since <= day AND (until IS NULL OR day < until)").groupBy("key", "day").agg(F.count("*").alias("held")))
+    matches = (asked.join(holding, ["key", "day"]).groupBy("page_id", "url", "fetched_at")
+               .agg(F.sum("held").alias("entries"), F.max(F.struct(F.length("key").alias("n"), "key"))["key"].alias("entry")))
     own = {c: F.col(f"m.{c}") for c in ("page_id", "url", "fetched_at")}
     same = [F.col(f"c.{c}").eqNullSafe(x) for c, x in own.items()]
     return captures.alias("c").join(matches.alias("m"), same, "left").select(

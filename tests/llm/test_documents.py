@@ -212,6 +212,19 @@ def test_url_filters_with_top_level_domains_or_no_entries(spark):
     assert url_filters.filter_urls(captures.limit(0), every).count() == 0
 
 
+def test_long_held_url_entries_do_not_grow_before_they_are_broadcast(spark, work_dir):
+    spark.range(20_000).selectExpr("'ads' AS list", "concat('a', id, '.example') AS entry", "'add' AS action",
+                                   "DATE'2022-01-01' AS dated").write.parquet(f"{work_dir}/entries")
+    spark.range(400_000).selectExpr("id AS page_id", "concat('https://a', id, '.example/', uuid()) AS url",
+                                    "TIMESTAMP'2024-01-02' AS fetched_at").write.parquet(f"{work_dir}/captures")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "64MB")
+    try:
+        found = url_filters.filter_urls(spark.read.parquet(f"{work_dir}/captures"), spark.read.parquet(f"{work_dir}/entries"))
+        assert found.filter("NOT allowed").count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_url_entries_match_however_they_are_written(spark):
     day = dt.date(2024, 1, 1)
     entries = [("pages", "ok.example/fr/4200/", "add", day), ("ads", " Bad.example/", "add", day), ("ads", "dot.example.", "add", day),
