@@ -1,5 +1,6 @@
 """Per-vote CSV and JSON files survive a round trip, awkward values included."""
 
+import pytest
 from pyspark.sql import types as T
 
 from quorum.sinks import files
@@ -53,3 +54,36 @@ def test_json_round_trip_keeps_nulls_and_order(spark, work_dir):
         (0, "A1", 'Quo"te', None), (1, None, None, "Yea"), (2, "B1", "Bé", "Nay")]
     raw = spark.read.text(target, wholetext=True).first()["value"]
     assert "Bé" in raw and raw.lstrip().startswith("[")
+
+
+def test_many_small_files_are_written_by_many_tasks_without_leftovers(spark, work_dir):
+    import os
+
+    votes = spark.range(200).selectExpr("concat('v', id) AS vote_key", "0 AS ballot_pos", "'x' AS Name")
+    folders = [f"{work_dir}/a", f"{work_dir}/b"]
+    files.write_csv_per_stem(votes.coalesce(1), "vote_key", ["ballot_pos"], ["Name"], *folders)
+    for folder in folders:
+        assert files.read_csv_per_stem(spark, folder, ["Name"]).count() == 200
+        assert {n for _, _, names in os.walk(folder) for n in names} == {files.OWN_FOLDER, f"{files.PART_FILE}.csv"}
+
+
+def test_folders_begun_by_sparks_writer_stay_with_it(spark, work_dir):
+    rows = spark.createDataFrame([("v1", 0, "old"), ("v2", 0, "keep")], "vote_key string, ballot_pos int, Name string")
+    (rows.selectExpr("vote_key AS stem", "concat('Name\n', Name) AS line").write.partitionBy("stem").text(f"{work_dir}/csv"))
+    files.write_csv_per_stem(rows.filter("vote_key = 'v1'").replace("old", "new"), "vote_key", ["ballot_pos"], ["Name"], f"{work_dir}/csv")
+    back = {(r["vote_key"], r["Name"]) for r in files.read_csv_per_stem(spark, f"{work_dir}/csv", ["Name"]).collect()}
+    assert back == {("v1", "new"), ("v2", "keep")}
+
+
+def test_a_failed_write_raises_and_leaves_the_file_as_it_was(spark, work_dir):
+    import pyarrow as pa
+
+    def lines(*more):
+        yield pa.RecordBatch.from_pydict({"stem": ["v/1"], "line": ["first"]})
+        yield from more
+
+    write = files._file_writer(["stem"], [work_dir], "csv")
+    list(write(lines()))
+    with pytest.raises(AttributeError):
+        list(write(lines(pa.RecordBatch.from_pydict({"stem": ["v/1"], "line": [None]}))))
+    assert [(r.stem, r.value) for r in spark.read.text(work_dir).collect()] == [("v/1", "first")]
