@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quorum.functions import text as tx
 from quorum.operators.members import vote_order
+from quorum.sinks import files
 
 UNDATED = "undated"
 
@@ -35,9 +36,9 @@ def write_delegation_reports(votes: DataFrame, folder: str) -> None:
 
     Votes without a date are in a report of their own, ``week=undated``.
     """
-    tasks = 4 * votes.sparkSession.sparkContext.defaultParallelism  # named, as small files take time whatever their size
     week = F.coalesce(F.date_trunc("week", "vote_date").cast("date").cast("string"), F.lit(UNDATED))
-    (votes.withColumn("week", week).repartition(tasks, "state", "week")
-     .sortWithinPartitions("state", "week", F.desc_nulls_last("vote_date"), vote_order(F.col("vote_key")).desc())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
-     .partitionBy("state", "week").json(folder))
+    kept = [c for c in votes.columns if c != "state"]
+    lines = (votes.withColumn("week", week).repartition(files.writing_tasks(votes.sparkSession), "state", "week")
+             .sortWithinPartitions("state", "week", F.desc_nulls_last("vote_date"), vote_order(F.col("vote_key")).desc())
+             .select("state", "week", F.to_json(F.struct(*kept), {"ignoreNullFields": "false"}).alias(files.LINE)))
+    files.write_lines(lines, ["state", "week"], [folder], "json")
