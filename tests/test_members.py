@@ -112,3 +112,12 @@ def test_one_dimensional_clusters_are_optimal():
     values = np.array([0.1, 0.12, 0.9, 0.95, 0.11, 1.0, -0.5])
     labels = mb._optimal_1d_clusters(values, 3)
     assert list(labels) == [1, 1, 2, 2, 1, 2, 0]
+
+
+def test_groups_of_ballots_stay_small(spark, monkeypatch):
+    pos = spark.range(1_200_000).selectExpr(
+        "'house' AS chamber", "118 AS congress", "concat('v', id div 400) AS vote_key", "concat('m', id % 400) AS id", "'Yes' AS position")
+    monkeypatch.setattr(mb, "_pair_block", lambda group: group.head(1)[["chamber"]].assign(
+        id_a=str(group["vblock"].iat[0]), id_b="", common=len(group), agree=0))
+    sizes = [r.common for r in mb.member_pair_agreement(pos).collect()]
+    assert sum(sizes) == 1_200_000 and max(sizes) < 600_000
