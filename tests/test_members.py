@@ -121,3 +121,18 @@ def test_groups_of_ballots_stay_small(spark, monkeypatch):
         id_a=str(group["vblock"].iat[0]), id_b="", common=len(group), agree=0))
     sizes = [r.common for r in mb.member_pair_agreement(pos).collect()]
     assert sum(sizes) == 1_200_000 and max(sizes) < 600_000
+
+
+def test_ideal_points_are_found_from_small_groups(spark, monkeypatch):
+    pos = spark.range(1_200_000).selectExpr(
+        "'house' AS chamber", "118 AS congress", "concat('v', id div 400) AS vote_key", "concat('m', id % 400) AS id",
+        "if(id % 2 = 0, 'Yes', 'No') AS position", "if(id % 2 = 0, 'R', 'D') AS party")
+    whole = mb._gram_block
+
+    def checked(group):
+        assert len(group) < 600_000
+        return whole(group)
+
+    monkeypatch.setattr(mb, "_gram_block", checked)
+    points = mb.member_ideal_points_2d(pos).collect()
+    assert len(points) == 400 and all((p.dim1 > 0) == (int(p.id[1:]) % 2 == 0) for p in points)
