@@ -6,7 +6,7 @@ from pages_fixture import (HOUSE_ROSTER_URL, SENATE_ROSTER_URL, ballot, fetches,
                            house_url, house_vote_page, senate_roster_page, senate_url, senate_vote_page)
 from quorum.plans.rollcall import Rollcall
 from quorum.sources import pages as pg
-from quorum.sources.tables import Tables
+from quorum.sources.tables import VOTE_MANIFEST_SCHEMA, Tables
 
 
 def plan(spark, rows):
@@ -57,6 +57,26 @@ def test_house_page_with_one_table_has_totals_but_no_ballots(spark):
     assert [(r["counted"], r["ok"]) for r in check] == [(0, False)]
 
 
+def test_jobs_look_for_tables_once_in_many_tasks(spark):
+    from quorum.sinks.files import writing_tasks
+
+    page = house_vote_page([("Democratic", 1, 0, 0, 0), ("Republican", 0, 1, 0, 0)],
+                           [ballot("A1", "Abel &amp; Co", "Democratic", "Texas", "Yea"), ballot("B2", "3 &lt; 4", "Republican", "Ohio", "Nay")])
+    shouted = page.replace("<td>", "<TD class='x'>").replace("</td>", "</TD>").replace("</table>", "</TABLE>").replace("<tr>", "<TR >")
+    vote = {"chamber": "house", "congress": None, "session": None, "requested_at": None, "source": "cli"}
+    requests = spark.createDataFrame([{**vote, "year": 2024, "vote_number": n} for n in (1, 2)], VOTE_MANIFEST_SCHEMA)
+    pages = fetches(spark, [(1, house_url(2024, 1), 0, 200, page), (2, house_url(2024, 2), 0, 200, shouted)])
+    whole, job = [Rollcall(Tables(pages, requests, None), requested_only=True) for _ in range(2)]
+    job.store_pages("house")
+    assert "html" not in job.house_pages.columns
+    assert job.house_ballots_by_vote.rdd.getNumPartitions() == writing_tasks(spark)
+    for name in ("house_ballots_by_vote", "house_summary"):
+        expected, got = [sorted(map(str, getattr(p, name).collect())) for p in (whole, job)]
+        assert got == expected and got
+    names = {(r["vote_key"][-1], r["name"]) for r in job.house_ballots.collect()}
+    assert names == {(n, name) for n in "12" for name in ("Abel & Co", "3 < 4")}
+
+
 def test_house_roster_fields(spark):
     rows = [("A1", '<span data-name="Doe, Jane">Doe,  Jane</span>', "Democratic", "New York (NY)", "1st"),
             ("B2", '<span class="name">Roe, Rick, Jr.</span>', " Republican ", "Guam (GU)", "At Large"),
