@@ -67,6 +67,24 @@ def test_many_small_files_are_written_by_many_tasks_without_leftovers(spark, wor
         assert {n for _, _, names in os.walk(folder) for n in names} == {files.OWN_FOLDER, f"{files.PART_FILE}.csv"}
 
 
+def test_all_formats_are_written_at_once(spark, work_dir):
+    rows = spark.createDataFrame([("v1", 1, "b, c"), ("v1", 0, None), ("v2", 0, "é")], "vote_key string, ballot_pos int, Name string")
+    files.write_per_stem(rows, "vote_key", ["ballot_pos"], ["Name"], {"csv": [f"{work_dir}/a", f"{work_dir}/b"], "json": [f"{work_dir}/j"]})
+    text = {(f, s): open(f"{work_dir}/{f}/stem={s}/{files.PART_FILE}.{'json' if f == 'j' else 'csv'}").read() for f in "abj" for s in ("v1", "v2")}
+    assert text == {("a", "v1"): 'Name\n\n"b, c"\n', ("b", "v1"): 'Name\n\n"b, c"\n', ("a", "v2"): "Name\né\n", ("b", "v2"): "Name\né\n",
+                    ("j", "v1"): '[{"Name":null},{"Name":"b, c"}]\n', ("j", "v2"): '[{"Name":"é"}]\n'}
+
+
+def test_a_failing_file_of_many_fails_the_write(spark, work_dir):
+    import os
+
+    rows = spark.range(50).selectExpr("concat('v', id) AS vote_key", "0 AS ballot_pos", "'x' AS Name")
+    files.write_csv_per_stem(rows.limit(1), "vote_key", ["ballot_pos"], ["Name"], work_dir)
+    open(os.path.join(work_dir, "stem=v30"), "x").close()  # in the way of a folder
+    with pytest.raises(Exception, match="stem=v30"):
+        files.write_csv_per_stem(rows, "vote_key", ["ballot_pos"], ["Name"], work_dir)
+
+
 def test_folders_begun_by_sparks_writer_stay_with_it(spark, work_dir):
     rows = spark.createDataFrame([("v1", 0, "old"), ("v2", 0, "keep")], "vote_key string, ballot_pos int, Name string")
     (rows.selectExpr("vote_key AS stem", "concat('Name\n', Name) AS line").write.partitionBy("stem").text(f"{work_dir}/csv"))
