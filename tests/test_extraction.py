@@ -6,6 +6,7 @@ from pages_fixture import (HOUSE_ROSTER_URL, SENATE_ROSTER_URL, ballot, fetches,
                            house_url, house_vote_page, senate_roster_page, senate_url, senate_vote_page)
 from quorum.plans.rollcall import Rollcall
 from quorum.sources import pages as pg
+from quorum.sources import senate as ss
 from quorum.sources.tables import VOTE_MANIFEST_SCHEMA, Tables
 
 
@@ -110,6 +111,12 @@ def test_senate_ballot_lines(spark):
     assert available == {"senate_vote_119_1_vote_00015", "senate_vote_119_1_vote_00017"}
 
 
+def test_senate_ballots_search_each_page_once(spark):
+    pages = spark.createDataFrame([("v", senate_vote_page(["X (D-CA), Yea"]))], "vote_key string, html string")
+    optimized = ss.senate_ballots(pages)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("newspaperDisplay_3column") == 1
+
+
 def test_senate_roster_xml(spark):
     members = [("B1", "Bimore (R-WI)", "Bimore", "Puk", "R", "WI"),
                ("T2", None, "Tenfield", "Shion", "R", "AR"),

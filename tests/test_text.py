@@ -36,6 +36,18 @@ def test_strip_handles_crlf_and_nbsp(spark):
     assert one_col(spark, ["\r\n  a  b  ", "\tx", "", None], tx.strip) == ["a  b", "x", "", None]
 
 
+def test_strip_removes_what_python_strips(spark):
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    assert one_col(spark, [f"{c}a{c}b{c}{c}" for c in spaces] + ["\u200ba\u200b"], tx.strip) == \
+        [f"a{c}b" for c in spaces] + ["\u200ba\u200b"]
+
+
+def test_name_keys_of_plain_and_other_names(spark):
+    names = [" Van  Hollen ", " Van Hollen ", "Van\tHollen", "Van\u00a0Hollen", "VAN HOLLEN", "Van (x) Hollen", "Van (Hollen", "", " "]
+    assert one_col(spark, names, tx.ballot_name_key) == ["van hollen"] * 6 + ["van (hollen", "", ""]
+    assert one_col(spark, names[4:7], tx.roster_full_key) == ["van hollen", "van (x) hollen", "van (hollen"]
+
+
 def test_normalize_vote_is_whole_value_and_case_sensitive(spark):
     got = one_col(spark, ["Yea", "Aye", "Nay", "No", "Not Voting", "yea", "Present", None], tx.normalize_vote)
     assert got == ["Yes", "Yes", "No", "No", "Not Voting", "yea", "Present", None]
